@@ -64,6 +64,7 @@ class LinearModel:
     intercept: float
     terms: list[dict] = field(default_factory=list)
     model_dt: str | None = None
+    fitted: object | None = None
 
 
 def threshold_label(
@@ -184,7 +185,9 @@ def fit_logistic(
     )
     fitted = lr.fit(data)
     weights = [float(w) for w in fitted.coefficients.toArray()]
-    return LinearModel(float(fitted.intercept), model_terms(spec, weights))
+    model = LinearModel(float(fitted.intercept), model_terms(spec, weights))
+    model.fitted = fitted
+    return model
 
 
 def model_terms(spec: FeatureSpec, weights: Sequence[float]) -> list[dict]:

@@ -164,3 +164,331 @@ def transaction_contract(spark: SparkSession, tables_dir: str, landing_dt: str |
 def contract_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction contract's report for every landing day at once."""
     return publication.contract_by_batch(_raw(spark, tables_dir))
+
+
+# --- batch ingestion --------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure_session(spark)
+    return tables.read_table(spark, tables_dir, "file_lines")
+
+
+def _pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure_session(spark)
+    return tables.read_table(spark, tables_dir, "rest_pulls")
+
+
+def required_fields_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required keys missing from each JSON-lines object."""
+    from txnflow.sources import files
+
+    return files.required_fields_check(_lines(spark, tables_dir))
+
+
+def coerce_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON-lines objects with all keys, coerced to the record types."""
+    from txnflow.sources import files
+
+    return files.coerce_records(_lines(spark, tables_dir))
+
+
+def jsonl_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted JSON-lines records of every batch file."""
+    from txnflow.sources import files
+
+    return files.jsonl_source(_lines(spark, tables_dir))
+
+
+def csv_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted CSV records of every batch file, columns matched by header name."""
+    from txnflow.sources import files
+
+    return files.csv_source(_lines(spark, tables_dir))
+
+
+def file_union(spark: SparkSession, tables_dir: str, landing_dt: str | None = None) -> DataFrame:
+    """Accepted CSV and JSON-lines records of one landing day (default: the latest)."""
+    from txnflow.sources import files
+
+    lines = _lines(spark, tables_dir)
+    day = landing_dt or latest_landing_day(lines)
+    return files.file_union(lines, day)
+
+
+def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object elements of every successful REST body."""
+    from txnflow.sources import rest
+
+    return rest.envelope_unwrap(_pulls(spark, tables_dir))
+
+
+def rest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted, coerced records of every successful REST response."""
+    from txnflow.sources import rest
+
+    return rest.rest_source(_pulls(spark, tables_dir))
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected pull, element and file line with its reason."""
+    from txnflow.sources import files, rest
+
+    return rest.rest_rejects(_pulls(spark, tables_dir)).unionByName(files.file_rejects(_lines(spark, tables_dir)))
+
+
+def _lake(spark: SparkSession, work_dir: str | None):
+    from txnflow.session import shared_work_dir
+    from txnflow.sinks.lake import LakePaths
+
+    return LakePaths.under(work_dir or shared_work_dir(spark))
+
+
+def land_batch_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land all accepted file records in a raw zone and read them back."""
+    from txnflow.plans import ingest
+
+    lake = _lake(spark, work_dir)
+    ingest.land_batch_files(spark, _lines(spark, tables_dir), lake)
+    return ingest.landed(spark, lake, "files")
+
+
+def land_rest_pulls(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land all accepted REST records in a raw zone and read them back."""
+    from txnflow.plans import ingest
+
+    lake = _lake(spark, work_dir)
+    ingest.land_rest_pulls(spark, _pulls(spark, tables_dir), lake)
+    return ingest.landed(spark, lake, "api")
+
+
+# --- processed table, metrics and the model ---------------------------------------------
+
+
+def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed rows derived from the raw table: what the daily runs publish."""
+    return publication.published_rows(_raw(spark, tables_dir))
+
+
+def processed_day_scan(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """Processed rows of one event day (default: the latest event day with rows)."""
+    from txnflow.schema import RECORD_FIELDS
+
+    processed = _processed(spark, tables_dir)
+    day = dt or latest_event_day(processed)
+    rows = tables.processed_day_scan(processed, day)
+    return rows.select(*RECORD_FIELDS, "event_ts", "dt", "landing_dt")
+
+
+def refresh_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily metrics over the whole processed history, each transaction once per event day."""
+    from txnflow.plans.daily import refresh_daily_metrics as refresh
+
+    return refresh(_processed(spark, tables_dir))
+
+
+def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows and high-value labels per event day, and whether the day can be trained on."""
+    from txnflow.operators.model import threshold_label
+    from txnflow.plans.model import day_training_set
+
+    rows = threshold_label(day_training_set(_processed(spark, tables_dir), None))
+    agg = rows.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.sum("is_high_value").cast("bigint").alias("positives")
+    )
+    trainable = (F.col("positives") > 0) & (F.col("positives") < F.col("train_rows"))
+    return agg.select("dt", "train_rows", "positives", trainable.alias("trainable"))
+
+
+def _default_train_day(processed: DataFrame) -> str:
+    """The latest event day whose training rows hold both classes."""
+    from txnflow.operators.model import threshold_label
+    from txnflow.plans.model import day_training_set
+
+    rows = threshold_label(day_training_set(processed, None))
+    agg = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p"))
+    day = agg.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).agg(F.max("dt")).collect()[0][0]
+    if day is None:
+        raise ValueError("no event day holds both classes")
+    return day
+
+
+def _trainable(processed: DataFrame, day: str) -> bool:
+    from txnflow.operators.model import threshold_label as label
+    from txnflow.plans.model import day_training_set
+
+    r = label(day_training_set(processed, day)).agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p")).collect()[0]
+    return bool(r["n"]) and 0 < (r["p"] or 0) < r["n"]
+
+
+def threshold_label(spark: SparkSession, tables_dir: str, dt: str | None = None, threshold: float = 200.0) -> DataFrame:
+    """Training rows of one event day with the high-value label."""
+    from txnflow.operators.model import threshold_label as label
+    from txnflow.plans.model import day_training_set
+
+    processed = _processed(spark, tables_dir)
+    day = dt or _default_train_day(processed)
+    rows = label(day_training_set(processed, day), threshold)
+    return rows.select("transaction_id", "amount", "item_count", "payment_method", "country", "is_high_value")
+
+
+def scale_numeric_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """Population standard deviation of each numeric feature on the training day."""
+    from txnflow.operators.model import numeric_scales
+    from txnflow.plans.model import day_training_set
+
+    processed = _processed(spark, tables_dir)
+    day = dt or _default_train_day(processed)
+    return numeric_scales(day_training_set(processed, day))
+
+
+def one_hot_categories(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """The one-hot slots learned per categorical feature on the training day."""
+    from txnflow.operators.model import category_slots
+    from txnflow.plans.model import day_training_set
+
+    processed = _processed(spark, tables_dir)
+    day = dt or _default_train_day(processed)
+    return category_slots(day_training_set(processed, day)).select("column_name", "category", "slot")
+
+
+def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """Each training row's feature vector on the training day."""
+    from txnflow.operators import model as M
+    from txnflow.plans.model import day_training_set
+
+    processed = _processed(spark, tables_dir)
+    day = dt or _default_train_day(processed)
+    train = day_training_set(processed, day)
+    spec = M.learn_features(train)
+    return M.assemble_features(train, spec)
+
+
+def fit_logistic_model(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """The fitted classifier's intercept and weights for the training day."""
+    from txnflow.operators.model import term_rows
+    from txnflow.plans.model import fit_day
+
+    processed = _processed(spark, tables_dir)
+    day = dt or _default_train_day(processed)
+    model, _ = fit_day(processed, day)
+    return term_rows(spark, model)
+
+
+def train_on_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classifier fitted on every event day's training rows together."""
+    from txnflow.operators.model import term_rows
+    from txnflow.plans.model import fit_day
+
+    model, _ = fit_day(_processed(spark, tables_dir), None)
+    return term_rows(spark, model)
+
+
+def train_high_value_model(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Train on the chosen day (default: the run log's day) and save the model; its metadata row."""
+    from txnflow.plans import model as P
+
+    processed = _processed(spark, tables_dir)
+    if dt is None:
+        # The run log records landing days; when its day has no trainable event
+        # rows, train on the latest event day that holds both classes.
+        markers = tables.read_table(spark, tables_dir, "run_markers")
+        dt = P.choose_run_day(markers).collect()[0]["run_dt"]
+        if not _trainable(processed, dt):
+            dt = _default_train_day(processed)
+    lake = _lake(spark, work_dir)
+    return P.train_high_value_model(spark, processed, lake.models, dt)
+
+
+def choose_run_day(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """The day to train or score: given, else the last recorded run's day, else today."""
+    from txnflow.plans.model import choose_run_day as choose
+
+    configure_session(spark)
+    return choose(tables.read_table(spark, tables_dir, "run_markers"), dt)
+
+
+def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently trained saved model's metadata, or that none is loaded."""
+    from txnflow.plans.model import load_latest_model_report
+
+    configure_session(spark)
+    return load_latest_model_report(tables.read_table(spark, tables_dir, "model_meta"))
+
+
+def score_processed_day(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Score one event day (default: the latest) with the latest model and store the predictions."""
+    from txnflow.plans.model import score_days
+
+    processed = _processed(spark, tables_dir)
+    day = dt or latest_event_day(processed)
+    meta = tables.read_table(spark, tables_dir, "model_meta")
+    return score_days(processed, meta, _lake(spark, work_dir).predictions, day)
+
+
+def score_all_processed_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rescore every processed event day with the latest model, replacing each day's predictions."""
+    from txnflow.plans.model import score_days
+
+    meta = tables.read_table(spark, tables_dir, "model_meta")
+    return score_days(_processed(spark, tables_dir), meta, _lake(spark, work_dir).predictions, None)
+
+
+def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every scoring request with the latest model; invalid ones get a reason."""
+    from txnflow.operators.model import score_requests
+    from txnflow.plans.model import require_model
+
+    configure_session(spark)
+    model = require_model(tables.read_table(spark, tables_dir, "model_meta"))
+    return score_requests(tables.read_table(spark, tables_dir, "score_requests"), model)
+
+
+def publish_transactions(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """One unkeyed JSON message per processed row of an event day (default: the latest)."""
+    from txnflow.sinks.messages import encode_records
+
+    processed = _processed(spark, tables_dir)
+    day = dt or latest_event_day(processed)
+    return encode_records(tables.processed_day_scan(processed, day))
+
+
+# --- daily jobs ---------------------------------------------------------------------------
+
+
+def process_landing_day(spark: SparkSession, tables_dir: str, landing_dt: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Run the daily job for one landing day (default: the latest day whose batch passes).
+
+    Returns the day's snapshot metrics; its outputs land below the work folder.
+    """
+    from txnflow.plans.daily import process_landing_day as run
+
+    raw = _raw(spark, tables_dir)
+    if landing_dt is None:
+        status = publication.publication_status(raw)
+        landing_dt = status.where("published").agg(F.max("landing_dt")).collect()[0][0]
+    return run(spark, raw, landing_dt, _lake(spark, work_dir))
+
+
+def process_all_landing_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Backfill every landing day in order and report which days published."""
+    from txnflow.plans.daily import process_landing_days
+
+    return process_landing_days(spark, _raw(spark, tables_dir), _lake(spark, work_dir))
+
+
+def output_format_choice(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Try each processed-table format name: parquet writes, delta needs its connector, others fail."""
+    from txnflow.sinks.lake import OutputFormatError, write_processed
+
+    raw = _raw(spark, tables_dir)
+    lake = _lake(spark, work_dir)
+    rows = publication.published_rows(raw).withColumn("ingest_ts", F.current_timestamp())
+    results = []
+    for fmt in ("parquet", "delta", "orc"):
+        try:
+            write_processed(rows, f"{lake.processed}_{fmt}", fmt)
+            results.append((fmt, True, None))
+        except (OutputFormatError, RuntimeError) as e:
+            results.append((fmt, False, f"{type(e).__name__}: {e}"))
+    return spark.createDataFrame(results, "format string, written boolean, error string")

@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lenient JSON: of repeated keys in one object the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Partition values such as landing_dt=2026-03-01 stay text when read back.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -37,7 +39,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for intermediate tables"
-        )
+        # Without a checkpoint folder, fall back to the warehouse, which a
+        # cluster also keeps on shared storage.
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_txnflow_work")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(str(root))
     return os.path.join(str(root), "txnflow-" + uuid.uuid4().hex[:12])
