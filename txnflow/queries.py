@@ -492,3 +492,121 @@ def output_format_choice(spark: SparkSession, tables_dir: str, work_dir: str | N
         except (OutputFormatError, RuntimeError) as e:
             results.append((fmt, False, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(results, "format string, written boolean, error string")
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from txnflow.streaming.sources import table_stream
+
+    configure_session(spark)
+    return table_stream(spark, tables_dir, "stream_messages")
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure_session(spark)
+    return tables.read_table(spark, tables_dir, "stream_messages")
+
+
+def _run_materialized(spark: SparkSession, stream: DataFrame, work_dir: str | None, name: str) -> DataFrame:
+    from txnflow.session import shared_work_dir
+    from txnflow.streaming.jobs import materialize, run_to_end
+
+    work = work_dir or shared_work_dir(spark)
+    run_to_end(materialize(stream, f"{work}/{name}", f"{work}/checkpoints/{name}"))
+    return spark.read.parquet(f"{work}/{name}").drop("batch")
+
+
+def stream_decode(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Record messages of the topic (read as a stream): partition, offset, transaction id."""
+    from txnflow.streaming import decode
+
+    return _run_materialized(spark, decode.stream_decode(_messages_stream(spark, tables_dir)), work_dir, "decoded")
+
+
+def stream_rejects(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Topic messages that are not transaction objects, with the reason (read as a stream)."""
+    from txnflow.streaming import decode
+
+    return _run_materialized(spark, decode.stream_rejects(_messages_stream(spark, tables_dir)), work_dir, "rejects")
+
+
+def landing_day_route(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each streamed record's landing day: its UTC event day, or today (read as a stream)."""
+    from txnflow.streaming import decode
+
+    return _run_materialized(spark, decode.landing_day_route(_messages_stream(spark, tables_dir)), work_dir, "routes")
+
+
+def stream_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages redelivered with the same value at another offset, with their original."""
+    from txnflow.streaming import decode
+
+    return decode.stream_redeliveries(_messages(spark, tables_dir))
+
+
+def stream_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: streamed records, late ones and the largest lag."""
+    from txnflow.streaming import decode
+
+    return decode.stream_event_lag(_messages(spark, tables_dir))
+
+
+def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land the topic's record messages in a raw zone with a streaming query; read them back."""
+    from txnflow.session import shared_work_dir
+    from txnflow.streaming import jobs
+
+    work = work_dir or shared_work_dir(spark)
+    q = jobs.land_stream_messages(
+        _messages_stream(spark, tables_dir), f"{work}/raw", f"{work}/stream_rejects", f"{work}/checkpoints/land"
+    )
+    jobs.run_to_end(q)
+    return jobs.read_landed(spark, f"{work}/raw")
+
+
+def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = 500) -> DataFrame:
+    """Land the topic in flushes of at most ``max_records`` records; report each landed file."""
+    from txnflow.session import shared_work_dir
+    from txnflow.sources.tables import read_raw_zone
+    from txnflow.streaming import jobs
+
+    work = work_dir or shared_work_dir(spark)
+    q = jobs.land_stream_messages(
+        _messages_stream(spark, tables_dir), f"{work}/raw", f"{work}/stream_rejects", f"{work}/checkpoints/land",
+        max_records=max_records,
+    )
+    jobs.run_to_end(q)
+    landed = read_raw_zone(spark, f"{work}/raw").withColumn("file", F.input_file_name())
+    return landed.groupBy("landing_dt", "batch", "file").agg(F.count(F.lit(1)).alias("records"))
+
+
+def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Daily metrics kept current by a streaming query over the topic; the final table."""
+    from txnflow.session import shared_work_dir
+    from txnflow.streaming import jobs
+
+    work = work_dir or shared_work_dir(spark)
+    q = jobs.stream_daily_metrics(
+        _messages_stream(spark, tables_dir), f"{work}/stream_clean", f"{work}/stream_metrics", f"{work}/checkpoints/metrics"
+    )
+    jobs.run_to_end(q)
+    cols = ["dt", "country", "payment_method", "txn_count", "total_amount", "avg_amount", "total_items"]
+    return spark.read.parquet(f"{work}/stream_metrics").select(*cols)
+
+
+def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Score the requests table read as a stream with the model chosen at start; the final scores."""
+    from txnflow.plans.model import require_model
+    from txnflow.session import shared_work_dir
+    from txnflow.streaming import jobs
+    from txnflow.streaming.sources import table_stream
+
+    configure_session(spark)
+    work = work_dir or shared_work_dir(spark)
+    model = require_model(tables.read_table(spark, tables_dir, "model_meta"))
+    requests = table_stream(spark, tables_dir, "score_requests")
+    q = jobs.score_request_stream(requests, model, f"{work}/scores", f"{work}/score_rejects", f"{work}/checkpoints/scores")
+    jobs.run_to_end(q)
+    return spark.read.parquet(f"{work}/scores").drop("batch")
