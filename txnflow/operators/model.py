@@ -214,8 +214,9 @@ def term_rows(spark, model: LinearModel) -> DataFrame:
 
 def latest_model_row(model_meta: DataFrame) -> DataFrame:
     """The model row with the latest ``trained_at`` (compared as instants), as a one-row frame."""
+    tie = F.col("model_id") if "model_id" in model_meta.columns else F.col("model_dt")
     ranked = model_meta.select(
-        F.max_by(F.struct(*model_meta.columns), F.struct(parse_instant("trained_at"), F.col("model_id"))).alias("m")
+        F.max_by(F.struct(*model_meta.columns), F.struct(parse_instant("trained_at"), tie)).alias("m")
     )
     return ranked.select("m.*")
 
@@ -223,7 +224,7 @@ def latest_model_row(model_meta: DataFrame) -> DataFrame:
 def load_latest_model(model_meta: DataFrame) -> LinearModel | None:
     """Bring the latest model's terms to the driver (one bounded row); None when there is none."""
     row = latest_model_row(model_meta).collect()[0]
-    if row["model_id"] is None and row["trained_at"] is None:
+    if row["trained_at"] is None:
         return None
     return model_from_row(row)
 

@@ -610,3 +610,16 @@ def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     q = jobs.score_request_stream(requests, model, f"{work}/scores", f"{work}/score_rejects", f"{work}/checkpoints/scores")
     jobs.run_to_end(q)
     return spark.read.parquet(f"{work}/scores").drop("batch")
+
+
+def daily_end_to_end(spark: SparkSession, tables_dir: str, landing_dt: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """The whole daily run: land REST and file batches and the topic's records,
+    process the landing days (one day, or every pending day), train and score;
+    returns the stored predictions of the scored day.
+    """
+    from txnflow.plans.end_to_end import daily_run
+
+    pulls = _pulls(spark, tables_dir)
+    lines = _lines(spark, tables_dir)
+    stream_landed = _raw(spark, tables_dir).where(F.col("source") == "kafka")
+    return daily_run(spark, pulls, lines, stream_landed, _lake(spark, work_dir), landing_dt)
