@@ -39,10 +39,23 @@ def _not_blank() -> Column:
     return ~F.col("line").rlike(BLANK_REGEX)
 
 
+# A quoted field, with "" standing for a quote inside it.
+_QUOTED_FIELD = r'"([^"]|"")*"'
+
+
 def _csv_cells(line: Column, width: int = MAX_CSV_COLUMNS) -> Column:
+    """The fields of one CSV line as an array; an empty field is an empty string.
+
+    Spark's CSV parser reads an unquoted empty field as null, so the line's own
+    field count (separators outside quotes, plus one) tells an empty field inside
+    the line from a field the line does not have.
+    """
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    count = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, "q"), ",", -1))
+    return F.array(
+        *[F.when(F.lit(i) < count, F.coalesce(parsed[f"c{i}"], F.lit(""))) for i in range(width)]
+    )
 
 
 def jsonl_checked(file_lines: DataFrame) -> DataFrame:
