@@ -125,3 +125,11 @@ def test_mean_rounding_is_exact_near_half_cents(spark):
 
     expected = float((Decimal(got.s) / Decimal(got.n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     assert got.m == expected
+
+
+def test_reading_the_raw_zone_leaves_the_record_schema_alone(spark, scratch_dir):
+    from txnflow.schema import RECORD_FIELDS, RECORD_SCHEMA
+    from txnflow.sources.tables import read_raw_zone
+
+    read_raw_zone(spark, scratch_dir)
+    assert RECORD_SCHEMA.fieldNames() == RECORD_FIELDS

@@ -50,9 +50,16 @@ def fit_day(
     processed: DataFrame, day: str | None, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> tuple[M.LinearModel, M.FeatureSpec]:
     """Label, learn the features and fit the classifier on one event day (or all days)."""
-    train = M.threshold_label(day_training_set(processed, day), threshold)
-    spec = M.learn_features(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, label=LABEL_COLUMN)
-    return M.fit_logistic(train, spec), spec
+    from pyspark import StorageLevel
+
+    # The rows feed three passes (statistics, categories, the fit): keep them
+    # for the duration of the fit instead of recomputing them from the raw zone.
+    train = M.threshold_label(day_training_set(processed, day), threshold).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spec = M.learn_features(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, label=LABEL_COLUMN)
+        return M.fit_logistic(train, spec), spec
+    finally:
+        train.unpersist()
 
 
 def model_meta_row(spark: SparkSession, model: M.LinearModel, day: str, threshold: float, trained_at: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnflow.schema import RECORD_SCHEMA
 
@@ -47,17 +48,17 @@ def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     gives null, and a value of the wrong JSON type gives null for that field only.
     Partition values stay text.
     """
-    schema = RECORD_SCHEMA.add("landing_dt", "string").add("source", "string").add("batch", "string")
+    schema = T.StructType(
+        list(RECORD_SCHEMA.fields)
+        + [T.StructField(c, T.StringType()) for c in ("landing_dt", "source", "batch")]
+    )
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(root)
 
 
 def read_processed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The processed table, partitioned by ``landing_dt`` then ``dt``."""
-    from txnflow.schema import RECORD_SCHEMA as R
-    from pyspark.sql import types as T
-
     schema = T.StructType(
-        list(R.fields)
+        list(RECORD_SCHEMA.fields)
         + [
             T.StructField("event_ts", T.TimestampType()),
             T.StructField("ingest_ts", T.TimestampType()),
