@@ -66,9 +66,12 @@ def missing_keys(v: Column, required: list[str] = RECORD_FIELDS) -> Column:
     return F.filter(F.array(*flags), lambda k: k.isNotNull())
 
 
-def coerce_text(m: Column) -> Column:
-    """A JSON string as is; JSON null (or absent) as null; any other value as its JSON text."""
-    t = variant_type(m)
+def coerce_text(m: Column, t: Column | None = None) -> Column:
+    """A JSON string as is; JSON null (or absent) as null; any other value as its JSON text.
+
+    ``t`` is the member's JSON type when already computed.
+    """
+    t = variant_type(m) if t is None else t
     return (
         F.when(m.isNull() | (t == "VOID"), F.lit(None).cast("string"))
         .when(t == "STRING", F.try_variant_get(m, "$", "string"))
@@ -76,9 +79,9 @@ def coerce_text(m: Column) -> Column:
     )
 
 
-def coerce_amount(m: Column) -> tuple[Column, Column]:
+def coerce_amount(m: Column, t: Column | None = None) -> tuple[Column, Column]:
     """(value, ok) for an amount: numbers as doubles, numeric text parsed, null kept."""
-    t = variant_type(m)
+    t = variant_type(m) if t is None else t
     as_text = F.try_variant_get(m, "$", "string")
     numeric = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL") | t.isin(*_INTEGER_TYPES)
     value = (
@@ -89,10 +92,10 @@ def coerce_amount(m: Column) -> tuple[Column, Column]:
     return value, ok
 
 
-def coerce_count(m: Column) -> tuple[Column, Column]:
+def coerce_count(m: Column, t: Column | None = None) -> tuple[Column, Column]:
     """(value, ok) for an item count: integers as is, fractions truncated toward zero,
     text of optionally signed digits parsed; text such as ``"2.7"`` fails."""
-    t = variant_type(m)
+    t = variant_type(m) if t is None else t
     as_text = F.try_variant_get(m, "$", "string")
     fractional = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
     value = (

@@ -43,19 +43,22 @@ def _not_blank() -> Column:
 _QUOTED_FIELD = r'"([^"]|"")*"'
 
 
-def _csv_cells(line: Column, width: int = MAX_CSV_COLUMNS) -> Column:
-    """The fields of one CSV line as an array; an empty field is an empty string.
+def _with_cells(df: DataFrame, out: str, width: int = MAX_CSV_COLUMNS) -> DataFrame:
+    """Add ``out``: the fields of the CSV ``line`` as an array; an empty field is an empty string.
 
     Spark's CSV parser reads an unquoted empty field as null, so the line's own
     field count (separators outside quotes, plus one) tells an empty field inside
-    the line from a field the line does not have.
+    the line from a field the line does not have.  The line is parsed once, in
+    its own projection, and the array is sliced to the field count.
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    count = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, "q"), ",", -1))
-    return F.array(
-        *[F.when(F.lit(i) < count, F.coalesce(parsed[f"c{i}"], F.lit(""))) for i in range(width)]
+    parsed = df.select(
+        *df.columns,
+        F.from_csv(F.col("line"), schema, CSV_OPTIONS).alias("_parsed"),
+        F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, "q"), ",", -1)).alias("_count"),
     )
+    cells = F.slice(F.array(*[F.col(f"_parsed.c{i}") for i in range(width)]), 1, F.least("_count", F.lit(width)))
+    return parsed.select(*df.columns, F.transform(cells, lambda c: F.coalesce(c, F.lit(""))).alias(out))
 
 
 def jsonl_checked(file_lines: DataFrame) -> DataFrame:
@@ -92,17 +95,27 @@ def csv_checked(file_lines: DataFrame) -> DataFrame:
     names wins); a header lacking a record field rejects all of its file's lines.
     """
     csv = file_lines.where(F.col("file_format") == "csv")
-    headers = csv.where(F.col("line_no") == 1).select("file_name", _csv_cells(F.col("line")).alias("_names"))
-    data = csv.where((F.col("line_no") > 1) & _not_blank()).select(*LINE_KEYS, _csv_cells(F.col("line")).alias("_cells"))
+    header_lines = csv.where(F.col("line_no") == 1).select("file_name", "line")
+    names = F.col("_names")
+    # Per file, the 1-based position of each record field in the header (the last
+    # of repeated names), or 0 when the header lacks it.  Headers are one row per
+    # file, so this work is done once per file, not once per line.
+    positions = [
+        F.when(F.array_position(F.reverse(names), f) > 0, F.size(names) - F.array_position(F.reverse(names), f) + 1)
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias(f"_pos_{f}")
+        for f in RECORD_FIELDS
+    ]
+    headers = _with_cells(header_lines, "_names").select("file_name", *positions)
+    data = _with_cells(csv.where((F.col("line_no") > 1) & _not_blank()).select(*LINE_KEYS, "line"), "_cells")
     joined = data.join(headers, "file_name", "left")
-    names = F.filter(F.col("_names"), lambda x: x.isNotNull())
     picked = {}
     absent = []
     for f in RECORD_FIELDS:
-        rev = F.array_position(F.reverse(names), f)
-        pos = F.size(names) - rev + 1
-        picked[f] = F.when(rev > 0, F.element_at(F.col("_cells"), pos.cast("int")))
-        absent.append(F.when(F.coalesce(rev, F.lit(0)) == 0, F.lit(f)))
+        pos = F.coalesce(F.col(f"_pos_{f}"), F.lit(0))
+        picked[f] = F.when((pos > 0) & (pos <= F.size("_cells")), F.element_at(F.col("_cells"), pos))
+        absent.append(F.when(pos == 0, F.lit(f)))
     missing = F.array_sort(F.filter(F.array(*absent), lambda x: x.isNotNull()))
     amount_txt = picked["amount"]
     count_txt = picked["item_count"]

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.json import coerce_record, is_object, missing_keys
-from txnflow.schema import RECORD_FIELDS
+from txnflow.functions.json import coerce_amount, coerce_count, coerce_text, is_object, member, variant_type
+from txnflow.schema import RECORD_FIELDS, TEXT_FIELDS
 
 
 def validate_objects(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
@@ -22,18 +22,46 @@ def validate_objects(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     (for a ``missing_keys`` rejection, else null) and the eight coerced fields
     (meaningful when accepted).
     """
-    staged = df.select(*keep, F.col(value).alias("_v"))
-    staged = staged.withColumn("_obj", is_object(F.col("_v")))
-    v2 = F.col("_v")
-    cols2, ok2 = coerce_record(v2)
-    missing2 = missing_keys(v2)
+    # Stage 1: the value, whether it is an object, and each record member once.
+    v = F.col(value)
+    staged = df.select(
+        *keep,
+        v.alias("_v"),
+        is_object(v).alias("_obj"),
+        *[member(v, f).alias(f"_m_{f}") for f in RECORD_FIELDS],
+    )
+    # Stage 2: the JSON type of each member once; coercion reads it several times.
+    staged = staged.select(
+        *keep, "_v", "_obj",
+        *[F.col(f"_m_{f}") for f in RECORD_FIELDS],
+        *[variant_type(F.col(f"_m_{f}")).alias(f"_t_{f}") for f in RECORD_FIELDS],
+    )
+    checks = []
+    fields = []
+    for f in RECORD_FIELDS:
+        m, t = F.col(f"_m_{f}"), F.col(f"_t_{f}")
+        if f in TEXT_FIELDS:
+            fields.append(coerce_text(m, t).alias(f))
+        elif f == "amount":
+            val, ok = coerce_amount(m, t)
+            fields.append(val.alias(f))
+            checks.append(ok)
+        else:
+            val, ok = coerce_count(m, t)
+            fields.append(val.alias(f))
+            checks.append(ok)
+    all_ok = checks[0]
+    for ok in checks[1:]:
+        all_ok = all_ok & ok
+    absent = [F.when(F.col(f"_m_{f}").isNull(), F.lit(f)) for f in sorted(RECORD_FIELDS)]
+    missing2 = F.filter(F.array(*absent), lambda k: k.isNotNull())
     staged = staged.select(
         *keep,
         "_v",
         "_obj",
         F.when(F.col("_obj"), missing2).alias("_missing"),
-        F.when(F.col("_obj"), ok2).alias("_ok"),
-        *[F.when(F.col("_obj"), c).alias(n) for c, n in zip(cols2, RECORD_FIELDS)],
+        F.when(F.col("_obj"), all_ok).alias("_ok"),
+        *[F.when(F.col("_obj"), c).alias(f) for c, f in zip(fields, RECORD_FIELDS)],
     )
     reason = (
         F.when(F.col("_v").isNull(), F.lit("not_json"))
