@@ -86,3 +86,15 @@ def test_scores_match_formula(spark, sf001):
         assert r.high_value_score == pytest.approx(1 / (1 + np.exp(-z)), abs=1e-12)
     reasons = {r.reject_reason for r in scored.select("reject_reason").distinct().collect()}
     assert reasons <= {None, "missing_feature", "amount_out_of_range", "item_count_out_of_range"}
+
+
+def test_drift_report_covers_every_training_row(spark, sf001):
+    from txnflow import queries as q
+    from txnflow.operators.publication import published_rows
+    from txnflow.plans.model import day_training_set
+
+    report = q.model_drift_by_day(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/txn_raw.parquet")
+    assert report.agg(F.sum("rows")).first()[0] == day_training_set(published_rows(raw), None).count()
+    for r in report.collect():
+        assert 0 <= r.decision_rate <= 1 and 0 <= r.label_rate <= 1 and 0 < r.mean_score < 1

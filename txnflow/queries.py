@@ -623,3 +623,24 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str, landing_dt: str | Non
     lines = _lines(spark, tables_dir)
     stream_landed = _raw(spark, tables_dir).where(F.col("source") == "kafka")
     return daily_run(spark, pulls, lines, stream_landed, _lake(spark, work_dir), landing_dt)
+
+
+def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: the latest model's mean score and decision rate next to the day's label rate.
+
+    A widening gap between the decision rate and the share of rows at or above
+    the label threshold shows when the saved model no longer fits the data.
+    """
+    from txnflow.operators.model import threshold_label
+    from txnflow.plans.model import score_days
+
+    meta = tables.read_table(spark, tables_dir, "model_meta")
+    scored = threshold_label(score_days(_processed(spark, tables_dir), meta, None, None))
+    agg = scored.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("high_value_score").alias("mean_score"),
+        F.avg("pred_is_high_value").alias("decision_rate"),
+        F.avg("is_high_value").alias("label_rate"),
+    )
+    return agg.select("dt", "rows", "mean_score", "decision_rate", "label_rate",
+                      (F.col("decision_rate") - F.col("label_rate")).alias("rate_gap"))
