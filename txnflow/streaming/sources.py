@@ -13,19 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+def topic_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting: str = "earliest",
+    max_records_per_batch: int | None = 500,
+) -> DataFrame:
     """The topic as a stream from the earliest offset (needs the Kafka connector).
 
     Offsets are tracked by the query's checkpoint, not by consumer-group commits,
     so a restart resumes exactly where the last completed micro-batch ended.
+    ``max_records_per_batch`` caps the records one micro-batch takes.
     """
-    df = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .load()
     )
+    if max_records_per_batch:
+        reader = reader.option("maxOffsetsPerTrigger", max_records_per_batch)
+    df = reader.load()
     return df.select(
         "topic",
         F.col("partition").alias("kafka_partition"),
