@@ -57,7 +57,8 @@ def test_backfill_resume_equals_uninterrupted(spark, raw, scratch_dir):
     part = LakePaths.under(os.path.join(scratch_dir, "part"))
     days = sorted(r.landing_dt for r in raw.select("landing_dt").distinct().collect())
     daily.process_landing_days(spark, raw, part, days=days[: len(days) // 2])
-    daily.process_landing_days(spark, raw, part)
+    resumed = daily.process_landing_days(spark, raw, part)
+    assert _same(resumed, status)
     cols = ["transaction_id", "event_time", "amount", "landing_dt", "dt"]
     assert _same(read_processed(spark, full.processed).select(*cols), read_processed(spark, part.processed).select(*cols))
     assert _same(spark.read.parquet(full.metrics), spark.read.parquet(part.metrics))

@@ -75,8 +75,10 @@ def process_landing_days(
     fmt = check_format(spark, fmt)
     if days is not None:
         raw = raw.where(F.col("landing_dt").isin(list(days)))
+    done_days: list[str] = []
     if resume:
         done = read_run_log(spark, lake.run_log).select(F.col("last_processed_dt").alias("landing_dt")).distinct()
+        done_days = sorted(r.landing_dt for r in done.collect())
         raw = raw.join(F.broadcast(done), "landing_dt", "left_anti")
 
     clean = clean_batches(raw).persist(StorageLevel.MEMORY_AND_DISK)
@@ -120,7 +122,18 @@ def process_landing_days(
         clean.unpersist()
 
     out = [(d, s["published"], int(s["clean_rows"]), [] if s["published"] else s["failed"]) for d, s in sorted(status.items())]
-    return spark.createDataFrame(out, STATUS_SCHEMA)
+    if done_days:
+        # Days recorded by an earlier run were published then; their clean rows
+        # are the processed rows they wrote (a count over their partitions).
+        counts = (
+            read_processed(spark, lake.processed, fmt)
+            .where(F.col("landing_dt").isin(done_days))
+            .groupBy("landing_dt")
+            .count()
+            .collect()
+        )
+        out += [(r["landing_dt"], True, int(r["count"]), []) for r in counts]
+    return spark.createDataFrame(sorted(out), STATUS_SCHEMA)
 
 
 def snapshot_metrics(spark: SparkSession, lake: LakePaths, landing_dt: str) -> DataFrame:
