@@ -146,3 +146,55 @@ def test_csv_rules(spark, request, which):
     path = request.getfixturevalue(which)
     fl = spark.read.parquet(f"{path}/file_lines.parquet")
     _compare(files.csv_checked(fl).collect(), expected_csv(fl.collect()))
+
+
+def expected_rest(rows):
+    """(accepted {(pull, element): fields}, rejects {(ref, position): reason}) by the REST rules."""
+    accepted, rejects = {}, {}
+    for r in rows:
+        if r.http_status != 200:
+            rejects[(str(r.pull_id), None)] = "http_error"
+            continue
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            body = None
+        if isinstance(body, dict) and isinstance(body.get("data"), list):
+            elements = body["data"]
+        elif isinstance(body, list):
+            elements = body
+        else:
+            rejects[(str(r.pull_id), None)] = "bad_envelope"
+            continue
+        for i, el in enumerate(elements, start=1):
+            if not isinstance(el, dict):
+                continue
+            if any(k not in el for k in RECORD_FIELDS):
+                rejects[(str(r.pull_id), i)] = "missing_keys"
+                continue
+            ok_a, amount = _amount(el["amount"])
+            ok_c, count = _count(el["item_count"])
+            if not (ok_a and ok_c):
+                rejects[(str(r.pull_id), i)] = "bad_type"
+                continue
+            fields = {f: (el[f] if el[f] is None or isinstance(el[f], str) else "<json>") for f in TEXT_FIELDS}
+            fields["amount"], fields["item_count"] = amount, count
+            accepted[(r.pull_id, i)] = fields
+    return accepted, rejects
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_rest_rules(spark, request, which):
+    from txnflow.sources import rest
+
+    path = request.getfixturevalue(which)
+    pulls = spark.read.parquet(f"{path}/rest_pulls.parquet")
+    accepted, rejects = expected_rest(pulls.collect())
+    got = {(r.pull_id, r.element_no): r for r in rest.rest_source(pulls).collect()}
+    assert set(got) == set(accepted)
+    for key, fields in accepted.items():
+        for f, v in fields.items():
+            if v != "<json>":
+                assert _same_value(getattr(got[key], f), v), (key, f)
+    got_rejects = {(r.ref, r.position): r.reason for r in rest.rest_rejects(pulls).collect()}
+    assert got_rejects == rejects
