@@ -27,16 +27,18 @@ def batch_days(raw: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
     return raw.select(batch_col).distinct()
 
 
-def contract_by_batch(raw: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
-    """The transaction contract's report for every landing batch, empty batches included."""
-    return contract_report(
-        clean_batches(raw, batch_col), transaction_contract(), [batch_col], groups=batch_days(raw, batch_col)
-    )
+def contract_by_batch(raw: DataFrame, batch_col: str = BATCH_COL, clean: DataFrame | None = None) -> DataFrame:
+    """The transaction contract's report for every landing batch, empty batches included.
+
+    ``clean`` passes already-derived clean batches so that one plan can share them.
+    """
+    clean = clean_batches(raw, batch_col) if clean is None else clean
+    return contract_report(clean, transaction_contract(), [batch_col], groups=batch_days(raw, batch_col))
 
 
-def publication_status(raw: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
+def publication_status(raw: DataFrame, batch_col: str = BATCH_COL, clean: DataFrame | None = None) -> DataFrame:
     """Per landing batch: published, clean_rows and the names of failed expectations in order."""
-    report = contract_by_batch(raw, batch_col)
+    report = contract_by_batch(raw, batch_col, clean)
     failed = F.when(~F.col("passed"), F.struct("check_no", "expectation"))
     agg = report.groupBy(batch_col).agg(
         F.bool_and("passed").alias("published"),
@@ -55,10 +57,12 @@ def published_rows(raw: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
     """Processed rows: the clean rows of every batch that passes the contract, tagged with it.
 
     The set of passing landing days is bounded by the calendar (one row per day),
-    so it is broadcast to a semi join; the clean rows are not shuffled again.
+    so it is broadcast to a semi join.  The status and the rows come from the
+    same clean-batch plan, so Spark computes that shuffle once and reuses it.
     """
-    passing = publication_status(raw, batch_col).where("published").select(batch_col)
-    rows = clean_batches(raw, batch_col).join(F.broadcast(passing), batch_col, "left_semi")
+    clean = clean_batches(raw, batch_col)
+    passing = publication_status(raw, batch_col, clean).where("published").select(batch_col)
+    rows = clean.join(F.broadcast(passing), batch_col, "left_semi")
     cols = [c for c in rows.columns if c != batch_col] + [batch_col]
     return rows.select(*cols)
 
