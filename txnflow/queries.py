@@ -15,6 +15,25 @@ from pyspark.sql import functions as F
 from txnflow.operators import audit, clean, contracts, metrics, publication
 from txnflow.session import configure_session
 from txnflow.sources import tables
+from txnflow.operators import model as M
+from txnflow.operators.model import category_slots, numeric_scales, score_requests, term_rows
+from txnflow.plans import ingest
+from txnflow.plans import model as P
+from txnflow.plans.daily import process_landing_day as run_landing_day
+from txnflow.plans.daily import process_landing_days
+from txnflow.plans.daily import refresh_daily_metrics as refresh_metrics
+from txnflow.plans.end_to_end import daily_run
+from txnflow.plans.model import choose_run_day as choose_day
+from txnflow.plans.model import day_training_set, fit_day, load_latest_model_report, require_model, score_days
+from txnflow.schema import ALLOWED_CURRENCIES, AMOUNT_MAX, AMOUNT_MIN, RECORD_FIELDS
+from txnflow.session import shared_work_dir
+from txnflow.sinks.lake import LakePaths, OutputFormatError, write_processed
+from txnflow.sinks.messages import encode_records
+from txnflow.sources import files, rest
+from txnflow.sources.tables import read_raw_zone
+from txnflow.streaming import decode, jobs
+from txnflow.streaming.jobs import materialize, run_to_end
+from txnflow.streaming.sources import table_stream
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +71,6 @@ def null_invalid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that are complete after time parsing and invalid-value nulling."""
     rows = clean.row_clean(_raw(spark, tables_dir))
-    from txnflow.schema import RECORD_FIELDS
 
     return rows.select(*RECORD_FIELDS, "event_ts", "dt", "landing_dt", "source", "batch_id")
 
@@ -139,14 +157,12 @@ def _single_check(raw: DataFrame, expectation: contracts.Expectation) -> DataFra
 
 def expect_in_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Currencies outside USD, EUR, GBP, JPY per landing day's clean batch."""
-    from txnflow.schema import ALLOWED_CURRENCIES
 
     return _single_check(_raw(spark, tables_dir), contracts.in_set("currency", ALLOWED_CURRENCIES))
 
 
 def expect_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amounts outside [0.01, 999999] per landing day's clean batch."""
-    from txnflow.schema import AMOUNT_MAX, AMOUNT_MIN
 
     return _single_check(_raw(spark, tables_dir), contracts.between("amount", AMOUNT_MIN, AMOUNT_MAX))
 
@@ -181,35 +197,30 @@ def _pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def required_fields_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required keys missing from each JSON-lines object."""
-    from txnflow.sources import files
 
     return files.required_fields_check(_lines(spark, tables_dir))
 
 
 def coerce_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON-lines objects with all keys, coerced to the record types."""
-    from txnflow.sources import files
 
     return files.coerce_records(_lines(spark, tables_dir))
 
 
 def jsonl_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted JSON-lines records of every batch file."""
-    from txnflow.sources import files
 
     return files.jsonl_source(_lines(spark, tables_dir))
 
 
 def csv_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted CSV records of every batch file, columns matched by header name."""
-    from txnflow.sources import files
 
     return files.csv_source(_lines(spark, tables_dir))
 
 
 def file_union(spark: SparkSession, tables_dir: str, landing_dt: str | None = None) -> DataFrame:
     """Accepted CSV and JSON-lines records of one landing day (default: the latest)."""
-    from txnflow.sources import files
 
     lines = _lines(spark, tables_dir)
     day = landing_dt or latest_landing_day(lines)
@@ -218,35 +229,29 @@ def file_union(spark: SparkSession, tables_dir: str, landing_dt: str | None = No
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object elements of every successful REST body."""
-    from txnflow.sources import rest
 
     return rest.envelope_unwrap(_pulls(spark, tables_dir))
 
 
 def rest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted, coerced records of every successful REST response."""
-    from txnflow.sources import rest
 
     return rest.rest_source(_pulls(spark, tables_dir))
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected pull, element and file line with its reason."""
-    from txnflow.sources import files, rest
 
     return rest.rest_rejects(_pulls(spark, tables_dir)).unionByName(files.file_rejects(_lines(spark, tables_dir)))
 
 
 def _lake(spark: SparkSession, work_dir: str | None):
-    from txnflow.session import shared_work_dir
-    from txnflow.sinks.lake import LakePaths
 
     return LakePaths.under(work_dir or shared_work_dir(spark))
 
 
 def land_batch_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land all accepted file records in a raw zone and read them back."""
-    from txnflow.plans import ingest
 
     lake = _lake(spark, work_dir)
     ingest.land_batch_files(spark, _lines(spark, tables_dir), lake)
@@ -255,7 +260,6 @@ def land_batch_files(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def land_rest_pulls(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land all accepted REST records in a raw zone and read them back."""
-    from txnflow.plans import ingest
 
     lake = _lake(spark, work_dir)
     ingest.land_rest_pulls(spark, _pulls(spark, tables_dir), lake)
@@ -272,7 +276,6 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_day_scan(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Processed rows of one event day (default: the latest event day with rows)."""
-    from txnflow.schema import RECORD_FIELDS
 
     processed = _processed(spark, tables_dir)
     day = dt or latest_event_day(processed)
@@ -282,17 +285,14 @@ def processed_day_scan(spark: SparkSession, tables_dir: str, dt: str | None = No
 
 def refresh_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metrics over the whole processed history, each transaction once per event day."""
-    from txnflow.plans.daily import refresh_daily_metrics as refresh
 
-    return refresh(_processed(spark, tables_dir))
+    return refresh_metrics(_processed(spark, tables_dir))
 
 
 def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows and high-value labels per event day, and whether the day can be trained on."""
-    from txnflow.operators.model import threshold_label
-    from txnflow.plans.model import day_training_set
 
-    rows = threshold_label(day_training_set(_processed(spark, tables_dir), None))
+    rows = M.threshold_label(day_training_set(_processed(spark, tables_dir), None))
     agg = rows.groupBy("dt").agg(
         F.count(F.lit(1)).alias("train_rows"), F.sum("is_high_value").cast("bigint").alias("positives")
     )
@@ -302,10 +302,8 @@ def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _default_train_day(processed: DataFrame) -> str:
     """The latest event day whose training rows hold both classes."""
-    from txnflow.operators.model import threshold_label
-    from txnflow.plans.model import day_training_set
 
-    rows = threshold_label(day_training_set(processed, None))
+    rows = M.threshold_label(day_training_set(processed, None))
     agg = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p"))
     day = agg.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).agg(F.max("dt")).collect()[0][0]
     if day is None:
@@ -314,28 +312,22 @@ def _default_train_day(processed: DataFrame) -> str:
 
 
 def _trainable(processed: DataFrame, day: str) -> bool:
-    from txnflow.operators.model import threshold_label as label
-    from txnflow.plans.model import day_training_set
 
-    r = label(day_training_set(processed, day)).agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p")).collect()[0]
+    r = M.threshold_label(day_training_set(processed, day)).agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p")).collect()[0]
     return bool(r["n"]) and 0 < (r["p"] or 0) < r["n"]
 
 
 def threshold_label(spark: SparkSession, tables_dir: str, dt: str | None = None, threshold: float = 200.0) -> DataFrame:
     """Training rows of one event day with the high-value label."""
-    from txnflow.operators.model import threshold_label as label
-    from txnflow.plans.model import day_training_set
 
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
-    rows = label(day_training_set(processed, day), threshold)
+    rows = M.threshold_label(day_training_set(processed, day), threshold)
     return rows.select("transaction_id", "amount", "item_count", "payment_method", "country", "is_high_value")
 
 
 def scale_numeric_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Population standard deviation of each numeric feature on the training day."""
-    from txnflow.operators.model import numeric_scales
-    from txnflow.plans.model import day_training_set
 
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
@@ -344,8 +336,6 @@ def scale_numeric_features(spark: SparkSession, tables_dir: str, dt: str | None
 
 def one_hot_categories(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The one-hot slots learned per categorical feature on the training day."""
-    from txnflow.operators.model import category_slots
-    from txnflow.plans.model import day_training_set
 
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
@@ -354,8 +344,6 @@ def one_hot_categories(spark: SparkSession, tables_dir: str, dt: str | None = No
 
 def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Each training row's feature vector on the training day."""
-    from txnflow.operators import model as M
-    from txnflow.plans.model import day_training_set
 
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
@@ -366,8 +354,6 @@ def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = Non
 
 def fit_logistic_model(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The fitted classifier's intercept and weights for the training day."""
-    from txnflow.operators.model import term_rows
-    from txnflow.plans.model import fit_day
 
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
@@ -377,8 +363,6 @@ def fit_logistic_model(spark: SparkSession, tables_dir: str, dt: str | None = No
 
 def train_on_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classifier fitted on every event day's training rows together."""
-    from txnflow.operators.model import term_rows
-    from txnflow.plans.model import fit_day
 
     model, _ = fit_day(_processed(spark, tables_dir), None)
     return term_rows(spark, model)
@@ -386,7 +370,6 @@ def train_on_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_high_value_model(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Train on the chosen day (default: the run log's day) and save the model; its metadata row."""
-    from txnflow.plans import model as P
 
     processed = _processed(spark, tables_dir)
     if dt is None:
@@ -402,15 +385,13 @@ def train_high_value_model(spark: SparkSession, tables_dir: str, dt: str | None
 
 def choose_run_day(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The day to train or score: given, else the last recorded run's day, else today."""
-    from txnflow.plans.model import choose_run_day as choose
 
     configure_session(spark)
-    return choose(tables.read_table(spark, tables_dir, "run_markers"), dt)
+    return choose_day(tables.read_table(spark, tables_dir, "run_markers"), dt)
 
 
 def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recently trained saved model's metadata, or that none is loaded."""
-    from txnflow.plans.model import load_latest_model_report
 
     configure_session(spark)
     return load_latest_model_report(tables.read_table(spark, tables_dir, "model_meta"))
@@ -418,7 +399,6 @@ def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_processed_day(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Score one event day (default: the latest) with the latest model and store the predictions."""
-    from txnflow.plans.model import score_days
 
     processed = _processed(spark, tables_dir)
     day = dt or latest_event_day(processed)
@@ -428,7 +408,6 @@ def score_processed_day(spark: SparkSession, tables_dir: str, dt: str | None = N
 
 def score_all_processed_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rescore every processed event day with the latest model, replacing each day's predictions."""
-    from txnflow.plans.model import score_days
 
     meta = tables.read_table(spark, tables_dir, "model_meta")
     return score_days(_processed(spark, tables_dir), meta, _lake(spark, work_dir).predictions, None)
@@ -436,8 +415,6 @@ def score_all_processed_days(spark: SparkSession, tables_dir: str, work_dir: str
 
 def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every scoring request with the latest model; invalid ones get a reason."""
-    from txnflow.operators.model import score_requests
-    from txnflow.plans.model import require_model
 
     configure_session(spark)
     model = require_model(tables.read_table(spark, tables_dir, "model_meta"))
@@ -446,7 +423,6 @@ def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """One unkeyed JSON message per processed row of an event day (default: the latest)."""
-    from txnflow.sinks.messages import encode_records
 
     processed = _processed(spark, tables_dir)
     day = dt or latest_event_day(processed)
@@ -461,25 +437,22 @@ def process_landing_day(spark: SparkSession, tables_dir: str, landing_dt: str |
 
     Returns the day's snapshot metrics; its outputs land below the work folder.
     """
-    from txnflow.plans.daily import process_landing_day as run
 
     raw = _raw(spark, tables_dir)
     if landing_dt is None:
         status = publication.publication_status(raw)
         landing_dt = status.where("published").agg(F.max("landing_dt")).collect()[0][0]
-    return run(spark, raw, landing_dt, _lake(spark, work_dir))
+    return run_landing_day(spark, raw, landing_dt, _lake(spark, work_dir))
 
 
 def process_all_landing_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Backfill every landing day in order and report which days published."""
-    from txnflow.plans.daily import process_landing_days
 
     return process_landing_days(spark, _raw(spark, tables_dir), _lake(spark, work_dir))
 
 
 def output_format_choice(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Try each processed-table format name: parquet writes, delta needs its connector, others fail."""
-    from txnflow.sinks.lake import OutputFormatError, write_processed
 
     raw = _raw(spark, tables_dir)
     lake = _lake(spark, work_dir)
@@ -498,7 +471,6 @@ def output_format_choice(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from txnflow.streaming.sources import table_stream
 
     configure_session(spark)
     return table_stream(spark, tables_dir, "stream_messages")
@@ -510,8 +482,6 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_materialized(spark: SparkSession, stream: DataFrame, work_dir: str | None, name: str) -> DataFrame:
-    from txnflow.session import shared_work_dir
-    from txnflow.streaming.jobs import materialize, run_to_end
 
     work = work_dir or shared_work_dir(spark)
     run_to_end(materialize(stream, f"{work}/{name}", f"{work}/checkpoints/{name}"))
@@ -520,43 +490,36 @@ def _run_materialized(spark: SparkSession, stream: DataFrame, work_dir: str | No
 
 def stream_decode(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record messages of the topic (read as a stream): partition, offset, transaction id."""
-    from txnflow.streaming import decode
 
     return _run_materialized(spark, decode.stream_decode(_messages_stream(spark, tables_dir)), work_dir, "decoded")
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Topic messages that are not transaction objects, with the reason (read as a stream)."""
-    from txnflow.streaming import decode
 
     return _run_materialized(spark, decode.stream_rejects(_messages_stream(spark, tables_dir)), work_dir, "rejects")
 
 
 def landing_day_route(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each streamed record's landing day: its UTC event day, or today (read as a stream)."""
-    from txnflow.streaming import decode
 
     return _run_materialized(spark, decode.landing_day_route(_messages_stream(spark, tables_dir)), work_dir, "routes")
 
 
 def stream_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages redelivered with the same value at another offset, with their original."""
-    from txnflow.streaming import decode
 
     return decode.stream_redeliveries(_messages(spark, tables_dir))
 
 
 def stream_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: streamed records, late ones and the largest lag."""
-    from txnflow.streaming import decode
 
     return decode.stream_event_lag(_messages(spark, tables_dir))
 
 
 def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the topic's record messages in a raw zone with a streaming query; read them back."""
-    from txnflow.session import shared_work_dir
-    from txnflow.streaming import jobs
 
     work = work_dir or shared_work_dir(spark)
     q = jobs.land_stream_messages(
@@ -568,9 +531,6 @@ def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = 500) -> DataFrame:
     """Land the topic in flushes of at most ``max_records`` records; report each landed file."""
-    from txnflow.session import shared_work_dir
-    from txnflow.sources.tables import read_raw_zone
-    from txnflow.streaming import jobs
 
     work = work_dir or shared_work_dir(spark)
     q = jobs.land_stream_messages(
@@ -584,8 +544,6 @@ def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily metrics kept current by a streaming query over the topic; the final table."""
-    from txnflow.session import shared_work_dir
-    from txnflow.streaming import jobs
 
     work = work_dir or shared_work_dir(spark)
     q = jobs.stream_daily_metrics(
@@ -598,10 +556,6 @@ def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score the requests table read as a stream with the model chosen at start; the final scores."""
-    from txnflow.plans.model import require_model
-    from txnflow.session import shared_work_dir
-    from txnflow.streaming import jobs
-    from txnflow.streaming.sources import table_stream
 
     configure_session(spark)
     work = work_dir or shared_work_dir(spark)
@@ -617,7 +571,6 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str, landing_dt: str | Non
     process the landing days (one day, or every pending day), train and score;
     returns the stored predictions of the scored day.
     """
-    from txnflow.plans.end_to_end import daily_run
 
     pulls = _pulls(spark, tables_dir)
     lines = _lines(spark, tables_dir)
@@ -631,11 +584,9 @@ def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     A widening gap between the decision rate and the share of rows at or above
     the label threshold shows when the saved model no longer fits the data.
     """
-    from txnflow.operators.model import threshold_label
-    from txnflow.plans.model import score_days
 
     meta = tables.read_table(spark, tables_dir, "model_meta")
-    scored = threshold_label(score_days(_processed(spark, tables_dir), meta, None, None))
+    scored = M.threshold_label(score_days(_processed(spark, tables_dir), meta, None, None))
     agg = scored.groupBy("dt").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("high_value_score").alias("mean_score"),
