@@ -8,6 +8,8 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from txnflow import queries as q
 from txnflow.schema import RECORD_FIELDS
 
@@ -42,7 +44,9 @@ def _records(spark, tables_dir):
     return out
 
 
-def test_stream_event_lag(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_stream_event_lag(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     expected: dict[str, list] = {}
     for r, obj in _records(spark, sf001):
         ts = _instant(obj.get("event_time"))
@@ -59,7 +63,9 @@ def test_stream_event_lag(spark, sf001):
     assert got == {d: (n, late, math.floor(m / 1_000_000)) for d, (n, late, m) in expected.items()}
 
 
-def test_landing_day_route_and_decode(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_landing_day_route_and_decode(spark, request, which, scratch_dir):
+    sf001 = request.getfixturevalue(which)
     records = _records(spark, sf001)
     routes = {(r.kafka_partition, r.kafka_offset): r for r in q.landing_day_route(spark, sf001, scratch_dir).collect()}
     assert len(routes) == len(records)
