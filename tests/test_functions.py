@@ -133,3 +133,12 @@ def test_reading_the_raw_zone_leaves_the_record_schema_alone(spark, scratch_dir)
 
     read_raw_zone(spark, scratch_dir)
     assert RECORD_SCHEMA.fieldNames() == RECORD_FIELDS
+
+
+def test_amounts_beyond_the_exact_decimal_still_count(spark):
+    from txnflow.operators.metrics import daily_metrics
+
+    df = spark.createDataFrame([("d", "US", "card", 1e25, 1), ("d", "US", "card", 1.0, 1)],
+                               "dt string, country string, payment_method string, amount double, item_count int")
+    row = daily_metrics(df).first()
+    assert row.txn_count == 2 and row.total_amount == pytest.approx(1e25) and row.avg_amount == pytest.approx(5e24)

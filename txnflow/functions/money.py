@@ -19,13 +19,29 @@ def exact_amount(amount: Column) -> Column:
     return F.when(finite, amount.try_cast(AMOUNT_DECIMAL))
 
 
-def rounded_total(exact_sum: Column, pos_inf: Column, neg_inf: Column, places: int = 2) -> Column:
+def too_large(amount: Column) -> Column:
+    """True for a finite amount beyond what the exact decimal holds (about 1e22)."""
+    finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(_POS_INF))
+    return finite & exact_amount(amount).isNull() & amount.isNotNull()
+
+
+def rounded_total(
+    exact_sum: Column,
+    pos_inf: Column,
+    neg_inf: Column,
+    places: int = 2,
+    overflow: Column | None = None,
+    float_sum: Column | None = None,
+) -> Column:
     """The exact sum rounded half away from zero, or an infinity when the group held one.
 
     ``pos_inf`` and ``neg_inf`` count the group's infinite amounts; both present
-    gives NaN, as the float sum would.
+    gives NaN, as the float sum would.  When ``overflow`` counts amounts too large
+    for the exact decimal, the group falls back to ``float_sum``.
     """
     finite = F.round(exact_sum, places).cast("double")
+    if overflow is not None:
+        finite = F.when(overflow > 0, F.round(float_sum, places)).otherwise(finite)
     return (
         F.when((pos_inf > 0) & (neg_inf > 0), F.lit(float("nan")))
         .when(pos_inf > 0, F.lit(_POS_INF))
@@ -34,7 +50,14 @@ def rounded_total(exact_sum: Column, pos_inf: Column, neg_inf: Column, places: i
     )
 
 
-def rounded_mean(exact_sum: Column, n: Column, pos_inf: Column, neg_inf: Column) -> Column:
+def rounded_mean(
+    exact_sum: Column,
+    n: Column,
+    pos_inf: Column,
+    neg_inf: Column,
+    overflow: Column | None = None,
+    float_sum: Column | None = None,
+) -> Column:
     """``exact_sum / n`` rounded half away from zero to 2 places, exactly.
 
     Spark's decimal division rounds the quotient to a fixed scale first, which can
@@ -52,10 +75,12 @@ def rounded_mean(exact_sum: Column, n: Column, pos_inf: Column, neg_inf: Column)
     low = n_dec * (g - half)
     high = n_dec * (g + half)
     fixed = F.when(magnitude < low, g - cent).when(magnitude >= high, g + cent).otherwise(g)
-    signed = F.when(exact_sum < 0, -fixed).otherwise(fixed)
+    signed = F.when(exact_sum < 0, -fixed).otherwise(fixed).cast("double")
+    if overflow is not None:
+        signed = F.when(overflow > 0, F.round(float_sum / n, 2)).otherwise(signed)
     return (
         F.when((pos_inf > 0) & (neg_inf > 0), F.lit(float("nan")))
         .when(pos_inf > 0, F.lit(_POS_INF))
         .when(neg_inf > 0, F.lit(-_POS_INF))
-        .otherwise(signed.cast("double"))
+        .otherwise(signed)
     )
