@@ -110,3 +110,32 @@ def test_stream_metrics_equal_batch(spark, sf001, scratch_dir):
     expected = daily_metrics(clean_transactions(typed_records(record_messages(msgs))))
     got = spark.read.parquet(f"{scratch_dir}/metrics").select(*expected.columns)
     assert _same(got, expected)
+
+
+def test_request_stream_restart_and_side_output(spark, sf001, scratch_dir):
+    from txnflow.operators.model import load_latest_model, score_requests
+    from txnflow.streaming import jobs
+    from txnflow.streaming.sources import table_stream
+
+    meta = spark.read.parquet(f"{sf001}/model_meta.parquet")
+    model = load_latest_model(meta)
+    for _ in range(2):
+        q = jobs.score_request_stream(table_stream(spark, sf001, "score_requests"), model,
+                                      f"{scratch_dir}/scores", f"{scratch_dir}/rejects", f"{scratch_dir}/chk")
+        jobs.run_to_end(q)
+    got = spark.read.parquet(f"{scratch_dir}/scores").drop("batch")
+    expected = score_requests(spark.read.parquet(f"{sf001}/score_requests.parquet"), model)
+    assert _same(got.select(*expected.columns), expected)
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects")
+    assert rejects.count() == expected.where("reject_reason is not null").count()
+
+
+def test_stream_metrics_restart_keeps_the_result(spark, sf001, scratch_dir):
+    from txnflow.streaming import jobs
+    from txnflow.streaming.sources import table_stream
+
+    paths = (f"{scratch_dir}/clean", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
+    jobs.run_to_end(jobs.stream_daily_metrics(table_stream(spark, sf001, "stream_messages"), *paths))
+    first = spark.read.parquet(paths[1]).collect()
+    jobs.run_to_end(jobs.stream_daily_metrics(table_stream(spark, sf001, "stream_messages"), *paths))
+    assert sorted(first) == sorted(spark.read.parquet(paths[1]).collect())
