@@ -139,3 +139,53 @@ def test_stream_metrics_restart_keeps_the_result(spark, sf001, scratch_dir):
     first = spark.read.parquet(paths[1]).collect()
     jobs.run_to_end(jobs.stream_daily_metrics(table_stream(spark, sf001, "stream_messages"), *paths))
     assert sorted(first) == sorted(spark.read.parquet(paths[1]).collect())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_incremental_metrics_over_many_micro_batches(spark, request, which, scratch_dir):
+    from txnflow.operators.clean import clean_transactions
+    from txnflow.operators.metrics import daily_metrics
+    from txnflow.streaming import jobs
+    from txnflow.streaming.decode import record_messages, typed_records
+
+    tables = request.getfixturevalue(which)
+    msgs = spark.read.parquet(f"{tables}/stream_messages.parquet")
+    # Split the topic into arrival-ordered files, read one file per micro-batch, so
+    # later micro-batches bring better copies of ids seen earlier.
+    parts = f"{scratch_dir}/topic"
+    ordered = msgs.withColumn("_part", F.ntile(5).over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy("kafka_ts", "kafka_partition", "kafka_offset")))
+    for i in range(1, 6):
+        ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{parts}/p{i}")
+    stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(f"{parts}/*")
+    _, q = jobs.incremental_daily_metrics(stream, f"{scratch_dir}/changes", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
+    jobs.run_to_end(q)
+    expected = daily_metrics(clean_transactions(typed_records(record_messages(msgs))))
+    got = spark.read.parquet(f"{scratch_dir}/metrics").select(*expected.columns)
+    assert _same(got, expected)
+
+
+def test_incremental_metrics_retract_a_displaced_survivor(spark, scratch_dir):
+    import datetime as dt
+
+    from txnflow.streaming import jobs
+
+    schema = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value binary"
+    ts = dt.datetime(2026, 3, 1, 12)
+
+    def msg(offset, body):
+        return (0, offset, ts, bytearray(body.encode()))
+
+    # Made-up messages: the second micro-batch brings an earlier copy of tx_1.
+    first = [msg(0, '{"transaction_id":"tx_1","event_time":"2026-03-01T10:00:00Z","customer_id":"c","amount":5.0,'
+                    '"currency":"USD","item_count":1,"payment_method":"card","country":"US"}')]
+    second = [msg(1, '{"transaction_id":"tx_1","event_time":"2026-03-01T09:00:00Z","customer_id":"c","amount":7.0,'
+                     '"currency":"USD","item_count":2,"payment_method":"upi","country":"US"}')]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch_dir}/topic/a")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{scratch_dir}/topic/b")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/topic/*")
+    _, q = jobs.incremental_daily_metrics(stream, f"{scratch_dir}/changes", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
+    jobs.run_to_end(q)
+    rows = spark.read.parquet(f"{scratch_dir}/metrics").collect()
+    assert [(r.payment_method, r.txn_count, r.total_amount, r.total_items) for r in rows] == [("upi", 1, 7.0, 2)]
+    signs = sorted(r.sign for r in spark.read.parquet(f"{scratch_dir}/changes").collect())
+    assert signs == [-1, 1, 1]

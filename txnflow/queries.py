@@ -157,13 +157,11 @@ def _single_check(raw: DataFrame, expectation: contracts.Expectation) -> DataFra
 
 def expect_in_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Currencies outside USD, EUR, GBP, JPY per landing day's clean batch."""
-
     return _single_check(_raw(spark, tables_dir), contracts.in_set("currency", ALLOWED_CURRENCIES))
 
 
 def expect_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amounts outside [0.01, 999999] per landing day's clean batch."""
-
     return _single_check(_raw(spark, tables_dir), contracts.between("amount", AMOUNT_MIN, AMOUNT_MAX))
 
 
@@ -197,31 +195,26 @@ def _pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def required_fields_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required keys missing from each JSON-lines object."""
-
     return files.required_fields_check(_lines(spark, tables_dir))
 
 
 def coerce_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON-lines objects with all keys, coerced to the record types."""
-
     return files.coerce_records(_lines(spark, tables_dir))
 
 
 def jsonl_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted JSON-lines records of every batch file."""
-
     return files.jsonl_source(_lines(spark, tables_dir))
 
 
 def csv_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted CSV records of every batch file, columns matched by header name."""
-
     return files.csv_source(_lines(spark, tables_dir))
 
 
 def file_union(spark: SparkSession, tables_dir: str, landing_dt: str | None = None) -> DataFrame:
     """Accepted CSV and JSON-lines records of one landing day (default: the latest)."""
-
     lines = _lines(spark, tables_dir)
     day = landing_dt or latest_landing_day(lines)
     return files.file_union(lines, day)
@@ -229,19 +222,16 @@ def file_union(spark: SparkSession, tables_dir: str, landing_dt: str | None = No
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object elements of every successful REST body."""
-
     return rest.envelope_unwrap(_pulls(spark, tables_dir))
 
 
 def rest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted, coerced records of every successful REST response."""
-
     return rest.rest_source(_pulls(spark, tables_dir))
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected pull, element and file line with its reason."""
-
     return rest.rest_rejects(_pulls(spark, tables_dir)).unionByName(files.file_rejects(_lines(spark, tables_dir)))
 
 
@@ -252,7 +242,6 @@ def _lake(spark: SparkSession, work_dir: str | None):
 
 def land_batch_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land all accepted file records in a raw zone and read them back."""
-
     lake = _lake(spark, work_dir)
     ingest.land_batch_files(spark, _lines(spark, tables_dir), lake)
     return ingest.landed(spark, lake, "files")
@@ -260,7 +249,6 @@ def land_batch_files(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def land_rest_pulls(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land all accepted REST records in a raw zone and read them back."""
-
     lake = _lake(spark, work_dir)
     ingest.land_rest_pulls(spark, _pulls(spark, tables_dir), lake)
     return ingest.landed(spark, lake, "api")
@@ -276,7 +264,6 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_day_scan(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Processed rows of one event day (default: the latest event day with rows)."""
-
     processed = _processed(spark, tables_dir)
     day = dt or latest_event_day(processed)
     rows = tables.processed_day_scan(processed, day)
@@ -285,13 +272,11 @@ def processed_day_scan(spark: SparkSession, tables_dir: str, dt: str | None = No
 
 def refresh_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metrics over the whole processed history, each transaction once per event day."""
-
     return refresh_metrics(_processed(spark, tables_dir))
 
 
 def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows and high-value labels per event day, and whether the day can be trained on."""
-
     rows = M.threshold_label(day_training_set(_processed(spark, tables_dir), None))
     agg = rows.groupBy("dt").agg(
         F.count(F.lit(1)).alias("train_rows"), F.sum("is_high_value").cast("bigint").alias("positives")
@@ -302,7 +287,6 @@ def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _default_train_day(processed: DataFrame) -> str:
     """The latest event day whose training rows hold both classes."""
-
     rows = M.threshold_label(day_training_set(processed, None))
     agg = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p"))
     day = agg.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).agg(F.max("dt")).collect()[0][0]
@@ -319,7 +303,6 @@ def _trainable(processed: DataFrame, day: str) -> bool:
 
 def threshold_label(spark: SparkSession, tables_dir: str, dt: str | None = None, threshold: float = 200.0) -> DataFrame:
     """Training rows of one event day with the high-value label."""
-
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
     rows = M.threshold_label(day_training_set(processed, day), threshold)
@@ -328,7 +311,6 @@ def threshold_label(spark: SparkSession, tables_dir: str, dt: str | None = None,
 
 def scale_numeric_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Population standard deviation of each numeric feature on the training day."""
-
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
     return numeric_scales(day_training_set(processed, day))
@@ -336,7 +318,6 @@ def scale_numeric_features(spark: SparkSession, tables_dir: str, dt: str | None
 
 def one_hot_categories(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The one-hot slots learned per categorical feature on the training day."""
-
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
     return category_slots(day_training_set(processed, day)).select("column_name", "category", "slot")
@@ -344,7 +325,6 @@ def one_hot_categories(spark: SparkSession, tables_dir: str, dt: str | None = No
 
 def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Each training row's feature vector on the training day."""
-
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
     train = day_training_set(processed, day)
@@ -354,7 +334,6 @@ def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = Non
 
 def fit_logistic_model(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The fitted classifier's intercept and weights for the training day."""
-
     processed = _processed(spark, tables_dir)
     day = dt or _default_train_day(processed)
     model, _ = fit_day(processed, day)
@@ -363,14 +342,12 @@ def fit_logistic_model(spark: SparkSession, tables_dir: str, dt: str | None = No
 
 def train_on_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classifier fitted on every event day's training rows together."""
-
     model, _ = fit_day(_processed(spark, tables_dir), None)
     return term_rows(spark, model)
 
 
 def train_high_value_model(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Train on the chosen day (default: the run log's day) and save the model; its metadata row."""
-
     processed = _processed(spark, tables_dir)
     if dt is None:
         # The run log records landing days; when its day has no trainable event
@@ -385,21 +362,18 @@ def train_high_value_model(spark: SparkSession, tables_dir: str, dt: str | None
 
 def choose_run_day(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The day to train or score: given, else the last recorded run's day, else today."""
-
     configure_session(spark)
     return choose_day(tables.read_table(spark, tables_dir, "run_markers"), dt)
 
 
 def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recently trained saved model's metadata, or that none is loaded."""
-
     configure_session(spark)
     return load_latest_model_report(tables.read_table(spark, tables_dir, "model_meta"))
 
 
 def score_processed_day(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Score one event day (default: the latest) with the latest model and store the predictions."""
-
     processed = _processed(spark, tables_dir)
     day = dt or latest_event_day(processed)
     meta = tables.read_table(spark, tables_dir, "model_meta")
@@ -408,14 +382,12 @@ def score_processed_day(spark: SparkSession, tables_dir: str, dt: str | None = N
 
 def score_all_processed_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rescore every processed event day with the latest model, replacing each day's predictions."""
-
     meta = tables.read_table(spark, tables_dir, "model_meta")
     return score_days(_processed(spark, tables_dir), meta, _lake(spark, work_dir).predictions, None)
 
 
 def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every scoring request with the latest model; invalid ones get a reason."""
-
     configure_session(spark)
     model = require_model(tables.read_table(spark, tables_dir, "model_meta"))
     return score_requests(tables.read_table(spark, tables_dir, "score_requests"), model)
@@ -423,7 +395,6 @@ def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """One unkeyed JSON message per processed row of an event day (default: the latest)."""
-
     processed = _processed(spark, tables_dir)
     day = dt or latest_event_day(processed)
     return encode_records(tables.processed_day_scan(processed, day))
@@ -437,7 +408,6 @@ def process_landing_day(spark: SparkSession, tables_dir: str, landing_dt: str |
 
     Returns the day's snapshot metrics; its outputs land below the work folder.
     """
-
     raw = _raw(spark, tables_dir)
     if landing_dt is None:
         status = publication.publication_status(raw)
@@ -447,13 +417,11 @@ def process_landing_day(spark: SparkSession, tables_dir: str, landing_dt: str |
 
 def process_all_landing_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Backfill every landing day in order and report which days published."""
-
     return process_landing_days(spark, _raw(spark, tables_dir), _lake(spark, work_dir))
 
 
 def output_format_choice(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Try each processed-table format name: parquet writes, delta needs its connector, others fail."""
-
     raw = _raw(spark, tables_dir)
     lake = _lake(spark, work_dir)
     rows = publication.published_rows(raw).withColumn("ingest_ts", F.current_timestamp())
@@ -490,37 +458,31 @@ def _run_materialized(spark: SparkSession, stream: DataFrame, work_dir: str | No
 
 def stream_decode(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record messages of the topic (read as a stream): partition, offset, transaction id."""
-
     return _run_materialized(spark, decode.stream_decode(_messages_stream(spark, tables_dir)), work_dir, "decoded")
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Topic messages that are not transaction objects, with the reason (read as a stream)."""
-
     return _run_materialized(spark, decode.stream_rejects(_messages_stream(spark, tables_dir)), work_dir, "rejects")
 
 
 def landing_day_route(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each streamed record's landing day: its UTC event day, or today (read as a stream)."""
-
     return _run_materialized(spark, decode.landing_day_route(_messages_stream(spark, tables_dir)), work_dir, "routes")
 
 
 def stream_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages redelivered with the same value at another offset, with their original."""
-
     return decode.stream_redeliveries(_messages(spark, tables_dir))
 
 
 def stream_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: streamed records, late ones and the largest lag."""
-
     return decode.stream_event_lag(_messages(spark, tables_dir))
 
 
 def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the topic's record messages in a raw zone with a streaming query; read them back."""
-
     work = work_dir or shared_work_dir(spark)
     q = jobs.land_stream_messages(
         _messages_stream(spark, tables_dir), f"{work}/raw", f"{work}/stream_rejects", f"{work}/checkpoints/land"
@@ -531,7 +493,6 @@ def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = 500) -> DataFrame:
     """Land the topic in flushes of at most ``max_records`` records; report each landed file."""
-
     work = work_dir or shared_work_dir(spark)
     q = jobs.land_stream_messages(
         _messages_stream(spark, tables_dir), f"{work}/raw", f"{work}/stream_rejects", f"{work}/checkpoints/land",
@@ -543,11 +504,14 @@ def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Daily metrics kept current by a streaming query over the topic; the final table."""
+    """Daily metrics kept current by streaming queries over the topic; the final table.
 
+    Survivors per (dt, transaction_id) live in keyed state and running sums per
+    group in a second query, so each micro-batch costs in proportion to its rows.
+    """
     work = work_dir or shared_work_dir(spark)
-    q = jobs.stream_daily_metrics(
-        _messages_stream(spark, tables_dir), f"{work}/stream_clean", f"{work}/stream_metrics", f"{work}/checkpoints/metrics"
+    _, q = jobs.incremental_daily_metrics(
+        _messages_stream(spark, tables_dir), f"{work}/stream_changes", f"{work}/stream_metrics", f"{work}/checkpoints/metrics"
     )
     jobs.run_to_end(q)
     cols = ["dt", "country", "payment_method", "txn_count", "total_amount", "avg_amount", "total_items"]
@@ -556,7 +520,6 @@ def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score the requests table read as a stream with the model chosen at start; the final scores."""
-
     configure_session(spark)
     work = work_dir or shared_work_dir(spark)
     model = require_model(tables.read_table(spark, tables_dir, "model_meta"))
@@ -571,7 +534,6 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str, landing_dt: str | Non
     process the landing days (one day, or every pending day), train and score;
     returns the stored predictions of the scored day.
     """
-
     pulls = _pulls(spark, tables_dir)
     lines = _lines(spark, tables_dir)
     stream_landed = _raw(spark, tables_dir).where(F.col("source") == "kafka")
@@ -584,7 +546,6 @@ def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     A widening gap between the decision rate and the share of rows at or above
     the label threshold shows when the saved model no longer fits the data.
     """
-
     meta = tables.read_table(spark, tables_dir, "model_meta")
     scored = M.threshold_label(score_days(_processed(spark, tables_dir), meta, None, None))
     agg = scored.groupBy("dt").agg(

@@ -117,6 +117,57 @@ def stream_daily_metrics(
     return _start(decoded(messages), handle, checkpoint, available_now, flush_seconds, None)
 
 
+def incremental_daily_metrics(
+    messages: DataFrame,
+    changes_root: str,
+    metrics_root: str,
+    checkpoint_root: str,
+    flush_seconds: int = FLUSH_SECONDS,
+    available_now: bool = True,
+):
+    """Keep per-day metrics current with work proportional to each micro-batch.
+
+    Two chained queries.  The first keeps every (dt, transaction_id) survivor in
+    the state store and writes signed survivor changes through the file sink,
+    whose commit log makes them exactly-once.  The second reads those changes as
+    a stream and keeps running sums per (dt, country, payment_method) in complete
+    mode; its state is one row per group, so it rewrites the small metrics table
+    whole on every micro-batch, which also drops groups that no longer exist.
+    Returns both started queries; the second consumes what the first commits.
+    """
+    from txnflow.streaming.survivors import CHANGES, changes_stream, finish_metrics, running_metrics
+
+    rec = typed_records(decoded(messages).where(F.col("reason").isNull()))
+    rows = row_clean(rec).select(*RECORD_FIELDS, "event_ts", "dt")
+    writer = (
+        changes_stream(rows)
+        .writeStream.format("parquet")
+        .option("path", changes_root)
+        .option("checkpointLocation", f"{checkpoint_root}/changes")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{flush_seconds} seconds")
+    first = writer.start()
+    if available_now:
+        run_to_end(first)
+
+    spark = messages.sparkSession
+    changes = spark.readStream.schema(CHANGES).parquet(changes_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        metrics = finish_metrics(batch)
+        metrics.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(metrics_root)
+
+    second = (
+        running_metrics(changes)
+        .writeStream.outputMode("complete")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{checkpoint_root}/metrics")
+    )
+    second = second.trigger(availableNow=True) if available_now else second.trigger(processingTime=f"{flush_seconds} seconds")
+    return first, second.start()
+
+
 def score_request_stream(
     requests: DataFrame,
     model: M.LinearModel,

@@ -1,0 +1,129 @@
+"""Incremental daily metrics: survivor changes in keyed state, then running sums.
+
+Each transaction of an event day counts once, through its survivor: the copy
+with the earliest event instant, then the smallest remaining fields.  The
+survivor of every (dt, transaction_id) lives in Spark's state store.  When a
+micro-batch brings a better copy, the key emits a change of -1 for the old
+survivor and +1 for the new one (a new key emits only +1).  Summing those signed
+changes per (dt, country, payment_method) gives exactly the metrics of the
+deduplicated rows, and a micro-batch costs in proportion to its own rows rather
+than to the days it touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from txnflow.functions.money import exact_amount, rounded_mean, rounded_total, too_large
+from txnflow.operators.clean import DEDUPE_ORDER
+
+SURVIVOR_STATE = T.StructType(
+    [
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("event_time", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("item_count", T.IntegerType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
+CHANGES = T.StructType(
+    [
+        T.StructField("dt", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("item_count", T.IntegerType()),
+        T.StructField("sign", T.IntegerType()),
+    ]
+)
+
+
+_TS = DEDUPE_ORDER.index("event_ts")
+_AMOUNT = DEDUPE_ORDER.index("amount")
+_ITEMS = DEDUPE_ORDER.index("item_count")
+_COUNTRY = DEDUPE_ORDER.index("country")
+_METHOD = DEDUPE_ORDER.index("payment_method")
+_CHANGE_COLUMNS = [f.name for f in CHANGES.fields]
+
+
+def _best_of(pdf: pd.DataFrame) -> tuple:
+    """The survivor among one batch of copies, as plain Python values in rule order."""
+    cols = [pdf[c].tolist() for c in DEDUPE_ORDER]
+    rows = list(zip(*cols))
+    best = min(rows) if len(rows) > 1 else rows[0]
+    values = list(best)
+    values[_TS] = pd.Timestamp(values[_TS]).to_pydatetime()
+    values[_AMOUNT] = float(values[_AMOUNT])
+    values[_ITEMS] = int(values[_ITEMS])
+    return tuple(values)
+
+
+def survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit -1/+1 changes when a key's survivor improves; keep the survivor in state."""
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            candidate = _best_of(pdf)
+            if best is None or candidate < best:
+                best = candidate
+    if best is None:
+        return
+    dt = key[0]
+    out = []
+    if state.exists:
+        old = tuple(state.get)
+        if not best < old:
+            return
+        out.append((dt, old[_COUNTRY], old[_METHOD], old[_AMOUNT], old[_ITEMS], -1))
+    out.append((dt, best[_COUNTRY], best[_METHOD], best[_AMOUNT], best[_ITEMS], 1))
+    state.update(best)
+    yield pd.DataFrame.from_records(out, columns=_CHANGE_COLUMNS)
+
+
+def changes_stream(clean_rows: DataFrame) -> DataFrame:
+    """Signed survivor changes of a stream of complete rows (event_ts, dt and the record fields)."""
+    rows = clean_rows.select("dt", "transaction_id", *DEDUPE_ORDER)
+    return rows.groupBy("dt", "transaction_id").applyInPandasWithState(
+        survivor_changes, CHANGES, SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def running_metrics(changes: DataFrame) -> DataFrame:
+    """Running sums of signed changes per (dt, country, payment_method), rounded as daily metrics."""
+    a = F.col("amount")
+    sign = F.col("sign")
+    agg = changes.groupBy("dt", "country", "payment_method").agg(
+        F.sum(sign).cast("bigint").alias("txn_count"),
+        F.sum(exact_amount(a) * sign).alias("_sum"),
+        F.sum(F.when(a == float("inf"), sign).otherwise(0)).alias("_pinf"),
+        F.sum(F.when(a == -float("inf"), sign).otherwise(0)).alias("_ninf"),
+        F.sum(F.when(too_large(a), sign).otherwise(0)).alias("_over"),
+        F.sum(F.when(too_large(a), a * sign).otherwise(0.0)).alias("_fsum"),
+        F.sum(F.col("item_count") * sign).cast("bigint").alias("total_items"),
+    )
+    return agg
+
+
+def finish_metrics(agg: DataFrame) -> DataFrame:
+    """The public metric columns from running sums; groups whose survivors all moved away vanish."""
+    live = agg.where(F.col("txn_count") > 0)
+    over, fsum = F.col("_over"), F.col("_fsum") + F.coalesce(F.col("_sum").cast("double"), F.lit(0.0))
+    return live.select(
+        "dt",
+        "country",
+        "payment_method",
+        "txn_count",
+        rounded_total(F.col("_sum"), F.col("_pinf"), F.col("_ninf"), 2, over, fsum).alias("total_amount"),
+        rounded_mean(F.col("_sum"), F.col("txn_count"), F.col("_pinf"), F.col("_ninf"), over, fsum).alias("avg_amount"),
+        "total_items",
+    )
