@@ -189,3 +189,15 @@ def test_incremental_metrics_retract_a_displaced_survivor(spark, scratch_dir):
     assert [(r.payment_method, r.txn_count, r.total_amount, r.total_items) for r in rows] == [("upi", 1, 7.0, 2)]
     signs = sorted(r.sign for r in spark.read.parquet(f"{scratch_dir}/changes").collect())
     assert signs == [-1, 1, 1]
+
+
+def test_stop_drains_a_running_stream(spark, sf001, scratch_dir):
+    from txnflow.streaming import jobs
+    from txnflow.streaming.decode import stream_decode
+    from txnflow.streaming.sources import table_stream
+
+    q = jobs.land_stream_messages(table_stream(spark, sf001, "stream_messages"), f"{scratch_dir}/raw", f"{scratch_dir}/rej",
+                                  f"{scratch_dir}/chk", flush_seconds=1, available_now=False)
+    jobs.drain_and_stop(q)
+    msgs = spark.read.parquet(f"{sf001}/stream_messages.parquet")
+    assert jobs.read_landed(spark, f"{scratch_dir}/raw").count() == stream_decode(msgs).count()

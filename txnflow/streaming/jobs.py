@@ -221,3 +221,15 @@ def materialize(stream: DataFrame, root: str, checkpoint: str, available_now: bo
         _overwrite_partition(batch.withColumn("batch", F.lit(batch_id)), root, ["batch"]).parquet(root)
 
     return _start(stream, handle, checkpoint, available_now, FLUSH_SECONDS, None)
+
+
+def drain_and_stop(query) -> None:
+    """Stop a running query only after it has processed everything available so far.
+
+    A processing-time query stopped this way leaves no received message
+    unlanded; the checkpoint then resumes from the next offset.
+    """
+    query.processAllAvailable()
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
