@@ -12,13 +12,11 @@ than to the days it touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from txnflow.functions.money import exact_amount, rounded_mean, rounded_total, too_large
 from txnflow.operators.clean import DEDUPE_ORDER
@@ -48,53 +46,53 @@ CHANGES = T.StructType(
 )
 
 
-_TS = DEDUPE_ORDER.index("event_ts")
-_AMOUNT = DEDUPE_ORDER.index("amount")
-_ITEMS = DEDUPE_ORDER.index("item_count")
-_COUNTRY = DEDUPE_ORDER.index("country")
-_METHOD = DEDUPE_ORDER.index("payment_method")
-_CHANGE_COLUMNS = [f.name for f in CHANGES.fields]
-
-
-def _best_of(pdf: pd.DataFrame) -> tuple:
-    """The survivor among one batch of copies, as plain Python values in rule order."""
-    cols = [pdf[c].tolist() for c in DEDUPE_ORDER]
-    rows = list(zip(*cols))
-    best = min(rows) if len(rows) > 1 else rows[0]
-    values = list(best)
-    values[_TS] = pd.Timestamp(values[_TS]).to_pydatetime()
-    values[_AMOUNT] = float(values[_AMOUNT])
-    values[_ITEMS] = int(values[_ITEMS])
-    return tuple(values)
-
-
-def survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit -1/+1 changes when a key's survivor improves; keep the survivor in state."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            candidate = _best_of(pdf)
-            if best is None or candidate < best:
-                best = candidate
-    if best is None:
-        return
-    dt = key[0]
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if not best < old:
+def _survivor_function(order: list[str], change_columns: list[str]):
+    """Build the per-key state function as a self-contained closure.
+
+    Everything it uses is a local value or pandas, so Spark ships it to the
+    Python workers by value and they do not need this package installed.
+    """
+    ts_at, amount_at, items_at = order.index("event_ts"), order.index("amount"), order.index("item_count")
+    country_at, method_at = order.index("country"), order.index("payment_method")
+
+    def best_of(pdf):
+        rows = list(zip(*[pdf[c].tolist() for c in order]))
+        values = list(min(rows) if len(rows) > 1 else rows[0])
+        values[ts_at] = pd.Timestamp(values[ts_at]).to_pydatetime()
+        values[amount_at] = float(values[amount_at])
+        values[items_at] = int(values[items_at])
+        return tuple(values)
+
+    def survivor_changes(key, batches, state):
+        """Emit -1/+1 changes when a key's survivor improves; keep the survivor in state."""
+        best = None
+        for pdf in batches:
+            if len(pdf):
+                candidate = best_of(pdf)
+                if best is None or candidate < best:
+                    best = candidate
+        if best is None:
             return
-        out.append((dt, old[_COUNTRY], old[_METHOD], old[_AMOUNT], old[_ITEMS], -1))
-    out.append((dt, best[_COUNTRY], best[_METHOD], best[_AMOUNT], best[_ITEMS], 1))
-    state.update(best)
-    yield pd.DataFrame.from_records(out, columns=_CHANGE_COLUMNS)
+        dt = key[0]
+        out = []
+        if state.exists:
+            old = tuple(state.get)
+            if not best < old:
+                return
+            out.append((dt, old[country_at], old[method_at], old[amount_at], old[items_at], -1))
+        out.append((dt, best[country_at], best[method_at], best[amount_at], best[items_at], 1))
+        state.update(best)
+        yield pd.DataFrame.from_records(out, columns=change_columns)
+
+    return survivor_changes
 
 
 def changes_stream(clean_rows: DataFrame) -> DataFrame:
     """Signed survivor changes of a stream of complete rows (event_ts, dt and the record fields)."""
     rows = clean_rows.select("dt", "transaction_id", *DEDUPE_ORDER)
+    fn = _survivor_function(list(DEDUPE_ORDER), [f.name for f in CHANGES.fields])
     return rows.groupBy("dt", "transaction_id").applyInPandasWithState(
-        survivor_changes, CHANGES, SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout
+        fn, CHANGES, SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
