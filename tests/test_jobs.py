@@ -201,3 +201,42 @@ def test_stop_drains_a_running_stream(spark, sf001, scratch_dir):
     jobs.drain_and_stop(q)
     msgs = spark.read.parquet(f"{sf001}/stream_messages.parquet")
     assert jobs.read_landed(spark, f"{scratch_dir}/raw").count() == stream_decode(msgs).count()
+
+
+def test_predictions_rerun_replaces_the_day(spark, raw, sf001, scratch_dir):
+    from txnflow.plans.model import score_days
+
+    processed = published_rows(raw)
+    meta = spark.read.parquet(f"{sf001}/model_meta.parquet")
+    first = score_days(processed, meta, f"{scratch_dir}/pred", "2026-03-15").collect()
+    again = score_days(processed, meta, f"{scratch_dir}/pred", "2026-03-15").collect()
+    assert sorted(first) == sorted(again)
+    assert spark.read.parquet(f"{scratch_dir}/pred").count() == len(first)
+    with pytest.raises(EmptyInputError):
+        score_days(processed, meta, f"{scratch_dir}/pred", "1999-01-01")
+
+
+def test_rest_landing_twice_gives_same_rows(spark, sf001, scratch_dir):
+    from txnflow.sources.rest import rest_source
+
+    lake = LakePaths.under(scratch_dir)
+    pulls = spark.read.parquet(f"{sf001}/rest_pulls.parquet")
+    ingest.land_rest_pulls(spark, pulls, lake)
+    once = sorted(map(repr, ingest.landed(spark, lake, "api").collect()))
+    ingest.land_rest_pulls(spark, pulls, lake)
+    assert once == sorted(map(repr, ingest.landed(spark, lake, "api").collect()))
+    assert len(once) == rest_source(pulls).count()
+    reasons = {r.reason for r in spark.read.parquet(lake.rejects).where("landing_source = 'api'").collect()}
+    assert reasons <= {"http_error", "bad_envelope", "missing_keys", "bad_type"}
+
+
+def test_training_saves_current_day_copy_and_registry(spark, raw, scratch_dir):
+    from txnflow.plans import model as P
+
+    processed = published_rows(raw)
+    meta = P.train_high_value_model(spark, processed, f"{scratch_dir}/models", "2026-03-14").first()
+    assert meta.model_dt == "2026-03-14" and meta.label_column == "is_high_value"
+    assert [t.column_name for t in meta.terms[:2]] == ["amount", "item_count"] and meta.terms[0].scale > 0
+    for where in ("current", "dt=2026-03-14"):
+        assert spark.read.json(f"{scratch_dir}/models/{where}/meta").first().model_dt == "2026-03-14"
+    assert P.read_model_registry(spark, f"{scratch_dir}/models").count() == 1
