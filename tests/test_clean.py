@@ -74,3 +74,25 @@ def test_dedupe_is_map_side_combined(spark, sf001):
     plan = clean.clean_transactions(raw)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan or "Partial" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_key_with_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    n = 30000
+    base = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("tx_hot")).otherwise(F.concat(F.lit("tx_"), F.col("id").cast("string"))).alias("transaction_id"),
+        F.format_string("2026-03-01T%02d:%02d:%02dZ", (F.col("id") / 3600 % 24).cast("int"), (F.col("id") / 60 % 60).cast("int"), (F.col("id") % 60).cast("int")).alias("event_time"),
+        F.lit("c").alias("customer_id"),
+        (F.col("id") % 500 + 1).cast("double").alias("amount"),
+        F.lit("USD").alias("currency"),
+        F.lit(1).alias("item_count"),
+        F.lit("card").alias("payment_method"),
+        F.lit("US").alias("country"),
+    ).repartition(16)
+    out = clean.clean_transactions(base)
+    hot = out.where("transaction_id = 'tx_hot'").collect()
+    assert len(hot) == 1 and hot[0].event_time == "2026-03-01T00:00:00Z"
+    assert out.count() == 1 + (n - n // 3)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
