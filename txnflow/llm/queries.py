@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import repeats
+from txnflow.llm import repeats, simhash
 from txnflow.sources.tables import read_table
 
 
@@ -17,3 +17,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left of each document after passages of 35 or more repeated words are removed."""
     out = repeats.remove_repeats(_documents(spark, tables_dir))
     return out.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document id among its near copies."""
+    out = simhash.near_duplicates(_documents(spark, tables_dir))
+    return out.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
