@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import repeats, simhash
+from txnflow.llm import language_model, repeats, simhash
 from txnflow.sources.tables import read_table
 
 
@@ -23,3 +23,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id among its near copies."""
     out = simhash.near_duplicates(_documents(spark, tables_dir))
     return out.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _share_of_ids(parts: int) -> Column:
+    """Which rows fall in the held-out share of 1 / parts, by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw a held-out tenth of them."""
+    docs = _documents(spark, tables_dir).withColumn("held_out", _share_of_ids(10))
+    return language_model.score_texts(docs, ~F.col("held_out")).select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
