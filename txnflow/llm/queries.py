@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import bpe, language_model, packing, repeats, simhash
+from txnflow.llm import bpe, common_lines, language_model, packing, repeats, simhash, top_products
 from txnflow.sources.tables import read_table
 
 
@@ -54,3 +54,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of at most 2048 tokens, each from one document and a power of two long."""
     out = packing.pack(_documents(spark, tables_dir), _vocabulary())
     return out.select("document.doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's lines left after lines found in ten or more documents are dropped."""
+    out = common_lines.drop_common_lines(_documents(spark, tables_dir))
+    return out.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def closest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth embedding."""
+    return top_products.top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
