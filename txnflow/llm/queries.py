@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import bpe, common_lines, language_model, packing, repeats, simhash, top_products
+from txnflow.llm import bpe, common_lines, language_model, licenses, packing, quality, repeats, simhash, top_products, toxicity
+from txnflow.session import shared_work_dir
 from txnflow.sources.tables import read_table
 
 
@@ -65,3 +66,34 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
 def closest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products for every hundredth embedding."""
     return top_products.top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices found in each document."""
+    out = licenses.find_licenses(_documents(spark, tables_dir))
+    return out.select("document.doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document's text, and whether it passes the quality rules."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    folder = shared_work_dir(spark)
+    measured = quality.measure(docs).select("document.doc_id", "document.lang", *quality.COUNTS)
+    measured.write.parquet(f"{folder}/measured")
+    measured = spark.read.schema(measured.schema).parquet(f"{folder}/measured")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    cutoffs = quality.choose_cutoffs(measured.where(~failed).join(good, "doc_id", "left_semi"), F.lit(True), F.col("lang"))
+    kept = ~failed & quality.passes(cutoffs, F.col("lang"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), kept.alias("kept"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """The toxicity model, trained without a held-out fifth of the documents."""
+    return toxicity.fit(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), ~_share_of_ids(5))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, with a fifth of the documents held out of training."""
+    out = toxicity.score(_documents(spark, tables_dir), toxicity_model(spark, tables_dir)).select("document.doc_id", "score")
+    return out.select("doc_id", _share_of_ids(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
