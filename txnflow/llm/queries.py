@@ -39,21 +39,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score_texts(docs, ~F.col("held_out")).select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def _vocabulary() -> str:
+def vocabulary_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text decoded from them."""
-    out = bpe.decode(bpe.encode(_documents(spark, tables_dir), _vocabulary()), _vocabulary())
+    out = bpe.decode(bpe.encode(_documents(spark, tables_dir), vocabulary_path()), vocabulary_path())
     numbers = F.array_join(F.col("ids").cast("array<string>"), ",")
     return out.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of at most 2048 tokens, each from one document and a power of two long."""
-    out = packing.pack(_documents(spark, tables_dir), _vocabulary())
+    out = packing.pack(_documents(spark, tables_dir), vocabulary_path())
     return out.select("document.doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
 
 

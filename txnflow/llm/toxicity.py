@@ -1,7 +1,7 @@
 """Score texts for toxicity with weak supervision.
 
-Words that toxic documents use in many contexts, and clean ones hardly, become
-lexicon voters; patterns over them vote too.  A generative label model with one
+Words and word beginnings that toxic documents use in many contexts, and clean
+ones hardly, become lexicon and pattern voters.  A generative label model with one
 hidden class per document estimates from the votes on all documents how accurate
 each voter is and which voters go together.  Its posterior labels then train a
 linear classifier on how often and how densely the words occur.
@@ -20,89 +20,155 @@ from pyspark.sql import types as T
 from txnflow.llm import text_arrays as X
 from txnflow.llm.bpe import with_document
 from txnflow.llm.licenses import word_hashes
+from txnflow.session import shared_work_dir
 
 #: Labelled documents of each class from which the lexicon is chosen, and documents that train the classifier.
-LABELLED, TRAINED = 4096, 16384
-#: Most words in the lexicon; the votes take 2 ** (LEXICON + 3) values at most.
-LEXICON = 12
-#: A word enters the lexicon with so many contexts in toxic texts, and so much oftener there than in clean ones.
-CONTEXTS, RATIO = 5, 8.0
+LABELLED, TRAINED = 2048, 16384
+#: Most entries in the lexicon; the votes take 2 ** (LEXICON + 2) values at most.
+LEXICON = 18
+#: Entries are whole words and the first so many characters of words.
+BEGINNINGS = (4, 5)
+#: An entry needs so many contexts in toxic texts, and so many times more per text there than in clean ones.
+CONTEXTS, RATIO = 5, 3.0
+#: A voter fires when a text has its entry so many times.
+TIMES = (1, 2, 3, 5)
+#: A clean text that a voter marks by mistake costs as much as so many toxic ones that it finds.
+MISTAKE = 5
+#: How much the labelled texts count in the label model, next to all others.
+ANCHOR = 10
+#: So many entries with the most contexts are compared by the texts they mark.
+CANDIDATES = 512
+#: Two entries are one if they share so much of the texts that either marks.
+ALIKE = 0.8
 ROUNDS = 60
 
 
+def entries_of(column: pa.Array) -> tuple[X.Words, np.ndarray]:
+    """The words of a column, and the hashes of each word (first row) and of its beginnings."""
+    texts = X.texts_of(column)
+    words, hashes = word_hashes(texts)
+    leads = np.append(np.flatnonzero(texts.data & 0xC0 != 0x80), len(texts.data))
+    first = np.searchsorted(leads, words.start)
+    out = [hashes]
+    for size in BEGINNINGS:
+        end = np.minimum(leads[np.minimum(first + size, len(leads) - 1)], words.end)
+        out.append(X.mix(X.span_hashes(texts.data, words.start, end) + np.uint64(size)))
+    return words, np.array(out)
+
+
 @dataclass
 class Model:
-    """The lexicon's word hashes, and the weights of the features; the last one stands alone."""
+    """The hashes of the lexicon's entries, how often each must occur to vote, and the classifier's weights."""
 
     lexicon: np.ndarray
+    times: np.ndarray
     weights: np.ndarray
 
 
 def counts_of(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
-    """How often each text has each word of the lexicon; the last column counts all its words."""
-    words, hashes = word_hashes(X.texts_of(column))
+    """How often each text has each entry of the lexicon; the last column counts all its words."""
+    words, entries = entries_of(column)
     out = np.zeros((len(column), len(lexicon) + 1), np.int64)
     document = words.document()
-    hit = np.flatnonzero(np.isin(hashes, lexicon)) if len(lexicon) else np.zeros(0, int)
-    np.add.at(out, (document[hit], np.searchsorted(lexicon, hashes[hit])), 1)
+    for hashes in entries if len(lexicon) else []:
+        hit = np.flatnonzero(np.isin(hashes, lexicon))
+        np.add.at(out, (document[hit], np.searchsorted(lexicon, hashes[hit])), 1)
     out[:, -1] = words.counts()
     return out
 
 
-def votes_of(counts: np.ndarray) -> np.ndarray:
-    """One column per voter: each lexicon word, then several words, repeated words, dense words."""
-    hits, words = counts[:, :-1], np.maximum(counts[:, -1], 1)
-    total = hits.sum(axis=1)
-    patterns = [(hits > 0).sum(axis=1) > 1, total > 2, total * 100 >= words]
-    return np.column_stack([hits > 0, *patterns]).astype(np.int8)
+def votes_of(counts: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """One column per voter: each lexicon entry, then several entries, and many of their words in the text."""
+    fires = counts[:, :-1] >= times
+    total = (counts[:, :-1] * fires).sum(axis=1)
+    return np.column_stack([fires, fires.sum(axis=1) > 1, total > 5]).astype(np.int8)
 
 
-def features_of(counts: np.ndarray) -> np.ndarray:
-    """Logarithmic counts, any hit, density, and a constant."""
-    hits, words = counts[:, :-1], np.maximum(counts[:, -1], 1)
-    total = hits.sum(axis=1)
-    return np.column_stack([np.log1p(hits), total > 0, np.minimum(1, 20 * total / words), np.ones(len(counts))])
+def features_of(counts: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The votes, whether there are any, and a constant."""
+    votes = votes_of(counts, times)
+    return np.column_stack([votes, votes.any(axis=1), np.ones(len(counts))])
 
 
-def choose_lexicon(labelled: DataFrame) -> np.ndarray:
-    """Hashes of the words that mark toxic texts, from rows of (text, toxic).
+def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Choose the voters from a bounded number of rows (text, toxic).
+
+    Returns the hashes of their entries, how often each must occur, and the votes
+    and labels of the given texts.
 
     Occurrences count once per word before them, so copies of one document don't
-    make its words look telling.
+    make its words look telling.  Of entries that mark the same texts, those that
+    reach texts with few others come first.
     """
 
     def contexts(batches):
         for batch in batches:
             for rows in X.slices(batch, "text"):
-                words, hashes = word_hashes(X.texts_of(rows.column("text")))
-                toxic = np.repeat(rows.column("toxic").to_numpy(), words.counts())
-                before = np.append(np.uint64(0), hashes[:-1])[: len(hashes)]
-                seen = np.unique(np.column_stack([hashes, before, toxic.astype(np.uint64)]), axis=0)
-                yield pa.record_batch([pa.array(seen[:, 0].copy().view(np.int64)), pa.array(seen[:, 1].copy().view(np.int64)), pa.array(seen[:, 2].astype(np.int64))], ["word", "before", "toxic"])
-
-    seen = labelled.mapInArrow(contexts, "word long, before long, toxic long").distinct()
-    words = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    telling = words.where((F.col("toxic") >= CONTEXTS) & (F.col("toxic") >= RATIO * (F.col("clean") + 0.5)))
-    found = [r.word for r in telling.orderBy(F.desc("toxic"), "word").limit(LEXICON).collect()]
-    return np.sort(np.array(found, np.int64).view(np.uint64))
+                words, entries = entries_of(rows.column("text"))
+                toxic = np.repeat(rows.column("toxic").to_numpy(), words.counts()).astype(np.uint64)
+                before = np.append(np.uint64(0), entries[0])[: len(words)] << np.uint64(1) | toxic
+                for hashes in entries:
+                    seen = np.unique(X.mix(hashes) ^ before, return_index=True)[1]
+                    yield pa.record_batch([pa.array(hashes[seen].view(np.int64)), pa.array(before[seen].view(np.int64)), pa.array(toxic[seen].astype(np.int64))], ["entry", "before", "toxic"])
+
+    seen = labelled.mapInArrow(contexts, "entry long, before long, toxic long").distinct()
+    entries = seen.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    texts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    share = texts.get(1, 0) / max(1, texts.get(0, 0))
+    telling = entries.where((F.col("toxic") >= CONTEXTS) & (F.col("toxic") >= RATIO * share * F.col("clean")))
+    found = [r.entry for r in telling.orderBy(F.desc("toxic"), "entry").limit(CANDIDATES).collect()]
+    found = np.sort(np.array(found, np.int64).view(np.uint64))
 
-
-def label_model(votes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    def count(batches):
+        for batch in batches:
+            for rows in X.slices(batch, "text"):
+                counts = np.minimum(counts_of(rows.column("text"), found), 255).astype(np.uint8)
+                yield pa.record_batch([pa.array([r.tobytes() for r in counts], pa.binary()), rows.column("toxic")], ["counts", "toxic"])
+
+    rows = labelled.mapInArrow(count, "counts binary, toxic int").collect()
+    counts = np.array([np.frombuffer(r.counts, np.uint8) for r in rows]).reshape(len(rows), -1).astype(np.int64)
+    toxic = np.array([r.toxic for r in rows]) == 1
+    marks = np.hstack([counts[:, :-1] >= t for t in TIMES]) if rows else np.zeros((0, 0), bool)
+    cost = MISTAKE * share * marks[~toxic].sum(axis=0)
+    hits = marks[toxic]
+    need, free, chosen = np.ones(len(hits)), np.ones(marks.shape[1], bool), []
+    while len(chosen) < LEXICON and free.any():
+        gain = np.where(free, need @ hits - cost, -1)
+        best = int(gain.argmax())
+        if gain[best] <= 0:
+            break
+        chosen.append(best)
+        new = hits[:, best]
+        need[new] /= 2
+        free &= (hits & new[:, None]).sum(axis=0) < ALIKE * (hits | new[:, None]).sum(axis=0)
+        free &= np.arange(len(free)) % len(found) != best % len(found)
+    entry = np.array(chosen, int) % max(1, len(found))
+    order = np.argsort(entry)
+    entry, times = entry[order], np.array(TIMES)[(np.array(chosen, int) // max(1, len(found)))[order]]
+    return found[entry], times, votes_of(counts[:, [*entry, -1]] if rows else np.zeros((0, 1), int), times), toxic
+
+
+def label_model(votes: np.ndarray, n: np.ndarray, known: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The chance that each pattern of votes comes from the toxic class.
 
-    ``votes`` has one row per distinct pattern and ``n`` its number of documents.
+    ``votes`` has one row per distinct pattern and ``n`` its number of documents;
+    ``known`` has the votes on labelled texts, ``labels`` whether those are toxic.
     In each class, a voter depends on the one voter it goes together with most
     (a tree), so voters that repeat each other don't count twice.
     """
     m = votes.shape[1]
     v = votes.astype(float)
-    toxic = np.clip(v[:, : m - 3].sum(axis=1) / 2, 0.01, 0.99)  # to begin with
+    sure = [known[~labels].astype(float), known[labels].astype(float)]
+    toxic = np.where(v.any(axis=1), 0.99, 0.01)  # to begin with
     for _ in range(ROUNDS):
         scores, shared = [], np.zeros((m, m))
         tables = []
-        for weight in (n * (1 - toxic), n * toxic):
-            both = (v * weight[:, None]).T @ v
-            alone, total = np.diag(both), weight.sum()
+        for weight, anchor in zip((n * (1 - toxic), n * toxic), sure):
+            both, total = (v * weight[:, None]).T @ v, weight.sum()
+            if len(anchor):
+                scale = ANCHOR * total / len(anchor)
+                both = (both + scale * anchor.T @ anchor) / (1 + ANCHOR)
+            alone = np.diag(both)
             joint = np.array([[total - alone[:, None] - alone[None, :] + both, alone[None, :] - both], [alone[:, None] - both, both]])
             p = (joint + 0.25) / (total + 1)  # p[a, b, i, j]: voter i says a, voter j says b
             single = (np.array([total - alone, alone]) + 0.5) / (total + 1)
@@ -128,7 +194,13 @@ def label_model(votes: np.ndarray, n: np.ndarray) -> np.ndarray:
                     log += np.log(p[given, says, parent[j], j] / p[given, :, parent[j], j].sum(axis=1))
             scores.append(log)
         toxic = 1 / (1 + np.exp(np.clip(scores[0] - scores[1], -500, 500)))
-    return toxic
+    # Labelled texts with just the same votes say more than the model.
+    places = {p.tobytes(): i for i, p in enumerate(votes)}
+    sums = np.column_stack([toxic, 1 - toxic])
+    for pattern, label in zip(known, labels):
+        if (i := places.get(pattern.tobytes())) is not None:
+            sums[i] += (1, 0) if label else (0, MISTAKE)
+    return sums[:, 0] / sums.sum(axis=1)
 
 
 def fit_classifier(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -155,20 +227,22 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, doc_id: str = "doc_i
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     picked = known.where("toxic = 1").orderBy(order).limit(LABELLED).union(known.where("toxic = 0").orderBy(order).limit(LABELLED))
-    lexicon = choose_lexicon(given.join(F.broadcast(picked), "doc_id").select("text", "toxic"))
+    folder = shared_work_dir(spark)
+    given.join(F.broadcast(picked), "doc_id").select("text", "toxic").write.parquet(f"{folder}/labelled")
+    lexicon, times, known_votes, known_toxic = choose_lexicon(spark.read.schema("text string, toxic int").parquet(f"{folder}/labelled"))
     if not len(lexicon):
-        return Model(lexicon, np.array([0.0, 0.0, -5.0]))
+        return Model(lexicon, times, np.array([0.0, 0.0, 0.0, -5.0]))
 
     def vote(batches):
         for batch in batches:
             for rows in X.slices(batch, "text"):
                 counts = counts_of(rows.column("text"), lexicon)
-                rows_of, n = np.unique(votes_of(counts), axis=0, return_counts=True)
+                rows_of, n = np.unique(votes_of(counts, times), axis=0, return_counts=True)
                 yield pa.record_batch([pa.array([r.tobytes() for r in rows_of], pa.binary()), pa.array(n)], ["votes", "n"])
 
     patterns = given.select("text").mapInArrow(vote, "votes binary, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
     votes = np.array([np.frombuffer(r.votes, np.int8) for r in patterns]).reshape(len(patterns), -1)
-    posterior = dict(zip((bytes(r.votes) for r in patterns), label_model(votes, np.array([r.n for r in patterns], float)))) if patterns else {}
+    posterior = dict(zip((bytes(r.votes) for r in patterns), label_model(votes, np.array([r.n for r in patterns], float), known_votes, known_toxic))) if patterns else {}
 
     # Rows for the classifier: those with the smallest hashed ids.
     chosen = given.select("doc_id").orderBy(order, "doc_id").limit(TRAINED).distinct()
@@ -180,8 +254,8 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, doc_id: str = "doc_i
 
     rows = given.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(count, "counts array<long>").limit(2 * TRAINED).toArrow()
     counts = np.array(rows.column("counts").to_pylist(), np.int64).reshape(-1, len(lexicon) + 1)
-    targets = np.array([posterior[v.tobytes()] for v in votes_of(counts)])
-    return Model(lexicon, fit_classifier(features_of(counts), targets))
+    targets = np.array([posterior[v.tobytes()] for v in votes_of(counts, times)])
+    return Model(lexicon, times, fit_classifier(features_of(counts, times), targets))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -190,7 +264,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def scored(batches):
         for batch in batches:
             for rows in X.slices(batch, "text"):
-                x = features_of(counts_of(rows.column("text"), model.lexicon)) @ model.weights
+                x = features_of(counts_of(rows.column("text"), model.lexicon), model.times) @ model.weights
                 yield pa.record_batch([rows.column("document"), pa.array(1 / (1 + np.exp(-np.clip(x, -500, 500))))], ["document", "score"])
 
     given = with_document(docs, text)
