@@ -28,7 +28,7 @@ DISCOUNT = 0.5
 #: Added to each word's count, unseen words included.
 ADDED = 0.1
 #: A task adds up n-grams until it holds so many, then passes them on.
-HELD = 1 << 22
+HELD = 1 << 20
 
 START, END = np.uint64(1), np.uint64(2)
 
