@@ -90,8 +90,11 @@ def drop_common_lines(docs: DataFrame, text: str = "text", min_documents: int =
     runs = LineRuns(spark, f"{folder}/runs", min_documents)
     for batch in range(batches):
         runs.add(keyed.where(F.col("batch") == batch))
+    # Written out, so that Spark can split the join where one line fills many documents.
+    runs.common().write.parquet(f"{folder}/common")
+    common = spark.read.schema("key long").parquet(f"{folder}/common")
     lines = keyed.select("text_key", "text_check", F.posexplode("keys").alias("line", "key")).where("key is not null")
-    gone = lines.join(runs.common(), "key").groupBy("text_key", "text_check").agg(F.collect_set("line").alias("gone"))
+    gone = lines.join(common, "key").groupBy("text_key", "text_check").agg(F.collect_set("line").alias("gone"))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), body.alias("body"))
     rows = rows.select("document", *body_keys).join(gone, ["text_key", "text_check"], "left")
