@@ -17,9 +17,9 @@ from txnflow.schema import RECORD_FIELDS, TEXT_FIELDS
 
 # A text amount is a decimal number (optionally signed, optional exponent) or
 # one of nan, inf, infinity in any case, optionally signed.
-AMOUNT_TEXT_REGEX = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
+AMOUNT_TEXT_REGEX = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\z"
 # A text item count is optionally signed digits.
-COUNT_TEXT_REGEX = r"^[+-]?\d+$"
+COUNT_TEXT_REGEX = r"^[+-]?\d+\z"
 # A line is blank when it is empty or holds only white space.
 BLANK_REGEX = r"^(?U)\s*$"
 
@@ -31,8 +31,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_lenient(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; null when the text is not JSON."""
-    return F.from_json(_col(text), "variant")
+    """Parse JSON text to a VARIANT; null when the text is not exactly one JSON value.
+
+    The reader stops after the first value, so the text is read as the first of
+    two array elements: only if the second is found where it belongs did the text
+    hold one value and nothing else.
+    """
+    text = _col(text)
+    mark = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
+    single = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(single, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # ISO-8601 event times accepted, in full: a date, 'T' or one space, a time to
 # the second, an optional fraction of 1 to 6 digits, then optionally 'Z' or a
 # +HH:MM / -HH:MM offset.  Text without an offset is UTC.
-EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX_REGEX = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX_REGEX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -37,7 +37,8 @@ def utc_day(ts: Column | str) -> Column:
     session time zone.
     """
     micros = F.unix_micros(_col(ts))
-    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
+    day = F.lit(_MICROS_PER_DAY)
+    days = F.call_function("div", micros - F.pmod(micros, day), day).cast("int")
     return F.date_from_unix_date(days).cast("string")
 
 

@@ -26,6 +26,7 @@ from txnflow.operators.publication import batch_days, clean_batches, training_ro
 from txnflow.schema import RECORD_FIELDS
 from txnflow.session import configure_session
 from txnflow.sinks.lake import (
+    SNAPSHOT_OPTIONS,
     LakePaths,
     append_run_log,
     check_format,
@@ -142,7 +143,7 @@ def snapshot_metrics(spark: SparkSession, lake: LakePaths, landing_dt: str) -> D
         "dt string, country string, payment_method string, txn_count bigint, "
         "total_amount double, avg_amount double, total_items bigint, run_dt string"
     )
-    df = spark.read.schema(schema).option("header", "true").csv(lake.snapshots)
+    df = spark.read.schema(schema).options(**SNAPSHOT_OPTIONS, nullValue="\u0000").csv(lake.snapshots)
     return df.where(F.col("run_dt") == F.lit(landing_dt)).drop("run_dt")
 
 

@@ -170,9 +170,7 @@ def transaction_contract(spark: SparkSession, tables_dir: str, landing_dt: str |
     raw = _raw(spark, tables_dir)
     day = landing_dt or latest_landing_day(raw)
     batch = clean.clean_transactions(tables.raw_day(raw, day))
-    return contracts.contract_report(batch, contracts.transaction_contract()).select(
-        F.lit(day).alias("landing_dt"), *contracts.REPORT_COLUMNS
-    )
+    return contracts.contract_report(batch, contracts.transaction_contract()).select(*contracts.REPORT_COLUMNS)
 
 
 def contract_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:

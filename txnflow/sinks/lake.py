@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.schema import RECORD_FIELDS
 
+# Snapshots keep text exactly: spaces at its ends, quotes, and empty text apart from null.
+SNAPSHOT_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 SUPPORTED_FORMATS = ("parquet", "delta")
 
 
@@ -103,7 +107,7 @@ def write_snapshots(metrics: DataFrame, root: str, run_col: str = "run_dt") -> N
         metrics.repartition(run_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", "true")
+        .options(**SNAPSHOT_OPTIONS)
         .partitionBy(run_col)
         .csv(root)
     )
@@ -118,5 +122,7 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     schema = "last_processed_dt string, updated_at string"
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -16,8 +16,6 @@ from txnflow.schema import RECORD_FIELDS, TEXT_FIELDS
 from txnflow.sources.records import validate_objects
 from txnflow.sources.tables import EmptyInputError
 
-# Widest CSV row read; columns beyond it are ignored like any extra column.
-MAX_CSV_COLUMNS = 64
 # Options for reading one CSV line the way a standard CSV reader does: comma
 # separated, double-quote quoting with "" for a quote inside quotes, no trimming,
 # and an empty field read as an empty string (no text means null).
@@ -39,14 +37,20 @@ def _not_blank() -> Column:
     return ~F.col("line").rlike(BLANK_REGEX)
 
 
-# A quoted field, with "" standing for a quote inside it.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted field, with "" standing for a quote inside it.  Quotes inside an
+# unquoted field are plain text.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
 
 
-def _with_cells(df: DataFrame, out: str, width: int = MAX_CSV_COLUMNS) -> DataFrame:
+def _field_count() -> Column:
+    """The number of fields in the CSV ``line``: separators outside quoted fields, plus one."""
+    return F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, "$1q"), ",", -1))
+
+
+def _with_cells(df: DataFrame, out: str, width: int) -> DataFrame:
     """Add ``out``: the fields of the CSV ``line`` as an array; an empty field is an empty string.
 
-    Spark's CSV parser reads an unquoted empty field as null, so the line's own
+    ``width`` is the most fields to read.  Spark's CSV parser reads an unquoted empty field as null, so the line's own
     field count (separators outside quotes, plus one) tells an empty field inside
     the line from a field the line does not have.  The line is parsed once, in
     its own projection, and the array is sliced to the field count.
@@ -55,7 +59,7 @@ def _with_cells(df: DataFrame, out: str, width: int = MAX_CSV_COLUMNS) -> DataFr
     parsed = df.select(
         *df.columns,
         F.from_csv(F.col("line"), schema, CSV_OPTIONS).alias("_parsed"),
-        F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, "q"), ",", -1)).alias("_count"),
+        _field_count().alias("_count"),
     )
     cells = F.slice(F.array(*[F.col(f"_parsed.c{i}") for i in range(width)]), 1, F.least("_count", F.lit(width)))
     return parsed.select(*df.columns, F.transform(cells, lambda c: F.coalesce(c, F.lit(""))).alias(out))
@@ -107,8 +111,10 @@ def csv_checked(file_lines: DataFrame) -> DataFrame:
         .alias(f"_pos_{f}")
         for f in RECORD_FIELDS
     ]
-    headers = _with_cells(header_lines, "_names").select("file_name", *positions)
-    data = _with_cells(csv.where((F.col("line_no") > 1) & _not_blank()).select(*LINE_KEYS, "line"), "_cells")
+    # Fields past the widest header have no name, so no line needs more of them.
+    width = header_lines.agg(F.max(_field_count())).first()[0] or 1
+    headers = _with_cells(header_lines, "_names", width).select("file_name", *positions)
+    data = _with_cells(csv.where((F.col("line_no") > 1) & _not_blank()).select(*LINE_KEYS, "line"), "_cells", width)
     joined = data.join(headers, "file_name", "left")
     picked = {}
     absent = []

@@ -21,7 +21,6 @@ from txnflow.operators.metrics import daily_metrics
 from txnflow.schema import RECORD_FIELDS
 from txnflow.streaming.decode import decoded, event_day, typed_records
 
-MAX_RECORDS = 500
 FLUSH_SECONDS = 5
 
 
@@ -43,7 +42,7 @@ def land_stream_messages(
     rejects_root: str,
     checkpoint: str,
     stream_name: str = "topic",
-    max_records: int = MAX_RECORDS,
+    max_records: int = 0,
     flush_seconds: int = FLUSH_SECONDS,
     available_now: bool = True,
 ):
@@ -51,7 +50,7 @@ def land_stream_messages(
 
     Each record is routed by its own UTC event day (today when its time does not
     parse).  Micro-batches fire every ``flush_seconds``; landed files hold at most
-    ``max_records`` records (on the live topic, also cap each micro-batch with
+    ``max_records`` records, or any number if it is 0 (on the live topic, also cap each micro-batch with
     ``maxOffsetsPerTrigger``).  Returns the started query.
     """
 
@@ -61,7 +60,7 @@ def land_stream_messages(
             tag = f"kafka-{stream_name}-{batch_id:010d}"
             rec = batch.where(F.col("reason").isNull())
             landed = rec.select(
-                F.col("text").alias("value"),
+                F.translate("text", "\r\n", "  ").alias("value"),  # JSON has line breaks between tokens only
                 F.coalesce(event_day(F.col("_v")), utc_today()).alias("landing_dt"),
                 F.lit("kafka").alias("source"),
                 F.lit(tag).alias("batch"),

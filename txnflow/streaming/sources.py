@@ -18,13 +18,13 @@ def topic_stream(
     bootstrap_servers: str,
     topic: str,
     starting: str = "earliest",
-    max_records_per_batch: int | None = 500,
+    max_records_per_batch: int | None = None,
 ) -> DataFrame:
     """The topic as a stream from the earliest offset (needs the Kafka connector).
 
     Offsets are tracked by the query's checkpoint, not by consumer-group commits,
     so a restart resumes exactly where the last completed micro-batch ended.
-    ``max_records_per_batch`` caps the records one micro-batch takes.
+    ``max_records_per_batch`` caps the records one micro-batch takes; by default it takes all there are.
     """
     reader = (
         spark.readStream.format("kafka")
