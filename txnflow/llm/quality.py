@@ -29,10 +29,10 @@ SYMBOLS = b"#*$%&|<>"
 
 #: Measures between 0 and 1, each larger for worse texts.
 RULES = {
-    "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "copied_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "capitals": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
+    "symbols": "n_symbols / greatest(word_chars, 1)",
+    "repeats": "n_repeat_words / greatest(n_words, 1)",
+    "copied_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "capitals": "n_capitals / greatest(word_chars, 1)",
 }
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"]
 
@@ -96,7 +96,7 @@ def choose_cutoffs(measured: DataFrame, good: Column, stratum: Column, false_rej
     ``measured`` holds labelled rows.  The strata, being few, are counted in one
     aggregate.  A null stratum is one of its own, named "".
     """
-    above = [F.sum((rule > cutoff).cast("long")).alias(f"{name}_{i}") for name, rule in RULES.items() for i, cutoff in enumerate(GRID)]
+    above = [F.sum((F.expr(rule) > cutoff).cast("long")).alias(f"{name}_{i}") for name, rule in RULES.items() for i, cutoff in enumerate(GRID)]
     strata = measured.where(good).groupBy(F.coalesce(stratum, F.lit("")).alias("stratum")).agg(F.count("*").alias("n"), *above).collect()
     level, share = error / max(1, len(strata) * len(RULES) * len(GRID)), false_rejections / len(RULES)
     cutoffs: dict[str, dict[str, float]] = {}
@@ -114,5 +114,5 @@ def passes(cutoffs: dict[str, dict[str, float]], stratum: Column) -> Column:
     for name, rule in RULES.items():
         known = [x for s, c in cutoffs.items() if name in c for x in (F.lit(s), F.lit(c[name]))]
         if known:
-            ok = ok & F.coalesce(rule <= F.create_map(*known)[F.coalesce(stratum, F.lit(""))], F.lit(True))
+            ok = ok & F.coalesce(F.expr(rule) <= F.create_map(*known)[F.coalesce(stratum, F.lit(""))], F.lit(True))
     return ok

@@ -126,7 +126,7 @@ def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
                 yield pa.record_batch([pa.array([r.tobytes() for r in counts], pa.binary()), rows.column("toxic")], ["counts", "toxic"])
 
     rows = labelled.mapInArrow(count, "counts binary, toxic int").collect()
-    counts = np.array([np.frombuffer(r.counts, np.uint8) for r in rows]).reshape(len(rows), -1).astype(np.int64)
+    counts = np.array([np.frombuffer(r.counts, np.uint8) for r in rows]).reshape(len(rows), len(found) + 1).astype(np.int64)
     toxic = np.array([r.toxic for r in rows]) == 1
     marks = np.hstack([counts[:, :-1] >= t for t in TIMES]) if rows else np.zeros((0, 0), bool)
     cost = MISTAKE * share * marks[~toxic].sum(axis=0)
