@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnflow.functions.json import coerce_record, is_object, missing_keys, parse_lenient
-from txnflow.functions.money import exact_amount, rounded_mean, rounded_total
+from txnflow.functions.money import exact_sum, rounded_mean, rounded_total
 from txnflow.functions.time import parse_event_time, utc_day
 
 TIMES = [
@@ -103,7 +103,7 @@ def test_exact_rounding(spark, amounts, total, mean):
     df = spark.createDataFrame([(a,) for a in amounts], "amount double")
     a = F.col("amount")
     agg = df.agg(
-        F.sum(exact_amount(a)).alias("s"), F.count(F.lit(1)).alias("n"),
+        exact_sum(a).alias("s"), F.count(F.lit(1)).alias("n"),
         F.count_if(a == float("inf")).alias("p"), F.count_if(a == -float("inf")).alias("m"),
     )
     row = agg.select(
@@ -119,11 +119,11 @@ def test_mean_rounding_is_exact_near_half_cents(spark):
     rows = [(0.01,)] * (n - 1) + [(round(0.005 * n - 0.01 * (n - 1) + 0.005 - 0.01, 2),)]
     df = spark.createDataFrame(rows, "amount double")
     a = F.col("amount")
-    agg = df.agg(F.sum(exact_amount(a)).alias("s"), F.count(F.lit(1)).alias("n"))
+    agg = df.agg(exact_sum(a).alias("s"), F.count(F.lit(1)).alias("n"))
     got = agg.select(rounded_mean(F.col("s"), F.col("n"), F.lit(0), F.lit(0)).alias("m"), "s", "n").first()
     from decimal import ROUND_HALF_UP, Decimal
 
-    expected = float((Decimal(got.s) / Decimal(got.n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    expected = float(((got.s.whole + got.s.rest) / Decimal(got.n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     assert got.m == expected
 
 
@@ -142,3 +142,26 @@ def test_amounts_beyond_the_exact_decimal_still_count(spark):
                                "dt string, country string, payment_method string, amount double, item_count int")
     row = daily_metrics(df).first()
     assert row.txn_count == 2 and row.total_amount == pytest.approx(1e25) and row.avg_amount == pytest.approx(5e24)
+
+
+@pytest.mark.parametrize("amounts", [
+    [1e25, 1e-10, 0.5],
+    [0.00499999999],
+    [1e20, 1e20, 0.01],
+    [0.125, 3e-10, 7.0],
+    [9007199254740993.0, 0.1, 0.2],
+    [-2.675, -2.675, 0.1],
+    [-0.4, 0.1, 0.25],
+    [1.5, -3.0],
+])
+def test_sums_and_means_match_decimal_arithmetic(spark, amounts):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    agg = spark.createDataFrame([(a,) for a in amounts], "amount double").agg(exact_sum(F.col("amount")).alias("s"))
+    none = F.lit(0)
+    got = agg.select(rounded_total(F.col("s"), none, none), rounded_mean(F.col("s"), F.lit(len(amounts)), none, none)).first()
+    with localcontext() as ctx:
+        ctx.prec = 80
+        total = sum(Decimal(repr(a)) for a in amounts)
+        cent = Decimal("0.01")
+        assert tuple(got) == tuple(float(v.quantize(cent, rounding=ROUND_HALF_UP)) for v in (total, total / len(amounts)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.money import exact_amount, rounded_mean, rounded_total, too_large
+from txnflow.functions.money import exact_sum, rounded_mean, rounded_total
 from txnflow.schema import METRIC_KEYS
 
 _INF = float("inf")
@@ -23,26 +23,21 @@ def daily_metrics(
 
     Amounts of all currencies are summed together as exact decimals; the total and
     the mean are rounded half away from zero to 2 places.  A group holding
-    +infinity reports +infinity.  A group holding an amount too large for the
-    exact decimal (beyond about 1e22) is summed in floating point instead.  One
-    hash aggregate with map-side partial sums.
+    +infinity reports +infinity.  One hash aggregate with map-side partial sums.
     """
     a = F.col(amount)
     agg = clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum(exact_amount(a)).alias("_sum"),
+        exact_sum(a).alias("_sum"),
         F.count_if(a == F.lit(_INF)).alias("_pinf"),
         F.count_if(a == F.lit(-_INF)).alias("_ninf"),
-        F.count_if(too_large(a)).alias("_over"),
-        F.sum(F.when(F.isnan(a), None).otherwise(a)).alias("_fsum"),
         F.sum(F.col(items)).cast("bigint").alias("total_items"),
     )
-    over, fsum = F.col("_over"), F.col("_fsum")
     return agg.select(
         *keys,
         "txn_count",
-        rounded_total(F.col("_sum"), F.col("_pinf"), F.col("_ninf"), 2, over, fsum).alias("total_amount"),
-        rounded_mean(F.col("_sum"), F.col("txn_count"), F.col("_pinf"), F.col("_ninf"), over, fsum).alias("avg_amount"),
+        rounded_total(F.col("_sum"), F.col("_pinf"), F.col("_ninf")).alias("total_amount"),
+        rounded_mean(F.col("_sum"), F.col("txn_count"), F.col("_pinf"), F.col("_ninf")).alias("avg_amount"),
         "total_items",
     )
 

@@ -14,11 +14,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnflow.functions.json import parse_lenient
 from txnflow.functions.time import utc_today
 from txnflow.operators import model as M
-from txnflow.operators.clean import dedupe_by_key, row_clean
+from txnflow.operators.clean import DEDUPE_ORDER, dedupe_by_key, row_clean
 from txnflow.operators.metrics import daily_metrics
 from txnflow.schema import RECORD_FIELDS
+from txnflow.sinks.lake import replace_days
 from txnflow.streaming.decode import decoded, event_day, typed_records
 
 FLUSH_SECONDS = 5
@@ -61,7 +63,7 @@ def land_stream_messages(
             rec = batch.where(F.col("reason").isNull())
             landed = rec.select(
                 F.translate("text", "\r\n", "  ").alias("value"),  # JSON has line breaks between tokens only
-                F.coalesce(event_day(F.col("_v")), utc_today()).alias("landing_dt"),
+                "landing_dt",
                 F.lit("kafka").alias("source"),
                 F.lit(tag).alias("batch"),
             )
@@ -77,12 +79,15 @@ def land_stream_messages(
         finally:
             batch.unpersist()
 
-    return _start(decoded(messages), handle, checkpoint, available_now, flush_seconds, None)
+    # Routed in the stream's own plan: there, today is the recorded time of the
+    # micro-batch, so a replay after midnight writes to the same day.
+    routed = decoded(messages).withColumn("landing_dt", F.coalesce(event_day(F.col("_v")), utc_today()))
+    return _start(routed, handle, checkpoint, available_now, flush_seconds, None)
 
 
 def stream_daily_metrics(
     messages: DataFrame,
-    clean_root: str,
+    survivors_root: str,
     metrics_root: str,
     checkpoint: str,
     flush_seconds: int = FLUSH_SECONDS,
@@ -90,81 +95,41 @@ def stream_daily_metrics(
 ):
     """Keep per-day metrics current as records arrive, each transaction counted once.
 
-    Each micro-batch stores its complete records (after time parsing and
-    invalid-value nulling) under its batch id, partitioned by event day, and
-    then recomputes the metrics of only the event days it touched from every
-    stored record of those days: one row per transaction id by the dedupe rule,
-    so redeliveries and re-sent copies count once and the result does not
-    depend on how messages were split into micro-batches.
+    The stream keeps the best copy of every transaction id by the dedupe rule, and
+    the event days its copies named.  Each micro-batch stores the ids it changed
+    under those days: live on the day of the best copy, not live on the others,
+    which a better copy on an earlier day may have taken it from.  Then it
+    recomputes the metrics of only these days.  The result does not depend on how
+    messages were split into micro-batches.  The state grows with the number of
+    transaction ids and is kept on disk by the RocksDB state store.
     """
+    rec = typed_records(decoded(messages).where(F.col("reason").isNull()))
+    copies = row_clean(rec).select(*RECORD_FIELDS, "event_ts", "dt")
+    best = copies.groupBy("transaction_id").agg(
+        F.min(F.struct(*DEDUPE_ORDER, "dt")).alias("best"), F.collect_set("dt").alias("days")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rec = typed_records(batch.where(F.col("reason").isNull()))
-        rows = row_clean(rec).select(*RECORD_FIELDS, "event_ts", "dt").withColumn("batch", F.lit(batch_id))
+        rows = batch.select("transaction_id", "best", F.explode("days").alias("dt"))
+        rows = rows.select(
+            "transaction_id", *[F.col("best")[c].alias(c) for c in DEDUPE_ORDER],
+            (F.col("best.dt") == F.col("dt")).alias("live"), "dt", F.lit(batch_id).alias("batch"),
+        )
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _overwrite_partition(rows, clean_root, ["dt", "batch"]).parquet(clean_root)
+            _overwrite_partition(rows, survivors_root, ["dt", "batch"]).parquet(survivors_root)
             touched = [r.dt for r in rows.select("dt").distinct().collect()]
         finally:
             rows.unpersist()
         if touched:
-            stored = spark.read.parquet(clean_root).where(F.col("dt").isin(touched))
-            metrics = daily_metrics(dedupe_by_key(stored.drop("batch")))
-            _overwrite_partition(metrics, metrics_root, ["dt"]).parquet(metrics_root)
-
-    return _start(decoded(messages), handle, checkpoint, available_now, flush_seconds, None)
+            stored = batch.sparkSession.read.parquet(survivors_root).where(F.col("dt").isin(touched))
+            # A best copy only ever moves to an earlier instant, so an id that has left a day stays away.
+            now = dedupe_by_key(stored, order=["live", *DEDUPE_ORDER], batch_cols=["dt"], carry=())
+            replace_days(daily_metrics(now.where("live")), metrics_root, touched)
 
-
-def incremental_daily_metrics(
-    messages: DataFrame,
-    changes_root: str,
-    metrics_root: str,
-    checkpoint_root: str,
-    flush_seconds: int = FLUSH_SECONDS,
-    available_now: bool = True,
-):
-    """Keep per-day metrics current with work proportional to each micro-batch.
-
-    Two chained queries.  The first keeps every (dt, transaction_id) survivor in
-    the state store and writes signed survivor changes through the file sink,
-    whose commit log makes them exactly-once.  The second reads those changes as
-    a stream and keeps running sums per (dt, country, payment_method) in complete
-    mode; its state is one row per group, so it rewrites the small metrics table
-    whole on every micro-batch, which also drops groups that no longer exist.
-    Returns both started queries; the second consumes what the first commits.
-    """
-    from txnflow.streaming.survivors import CHANGES, changes_stream, finish_metrics, running_metrics
-
-    rec = typed_records(decoded(messages).where(F.col("reason").isNull()))
-    rows = row_clean(rec).select(*RECORD_FIELDS, "event_ts", "dt")
-    writer = (
-        changes_stream(rows)
-        .writeStream.format("parquet")
-        .option("path", changes_root)
-        .option("checkpointLocation", f"{checkpoint_root}/changes")
-        .outputMode("append")
-    )
+    writer = best.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{flush_seconds} seconds")
-    first = writer.start()
-    if available_now:
-        run_to_end(first)
-
-    spark = messages.sparkSession
-    changes = spark.readStream.schema(CHANGES).parquet(changes_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        metrics = finish_metrics(batch)
-        metrics.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(metrics_root)
-
-    second = (
-        running_metrics(changes)
-        .writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{checkpoint_root}/metrics")
-    )
-    second = second.trigger(availableNow=True) if available_now else second.trigger(processingTime=f"{flush_seconds} seconds")
-    return first, second.start()
+    return writer.start()
 
 
 def score_request_stream(
@@ -208,9 +173,10 @@ def run_to_end(query) -> None:
 
 
 def read_landed(spark: SparkSession, raw_root: str, source: str = "kafka") -> DataFrame:
-    from txnflow.sources.tables import read_raw_zone
-
-    return read_raw_zone(spark, raw_root).where(F.col("source") == F.lit(source)).select(*RECORD_FIELDS, "landing_dt", "source")
+    """The landed message texts of one source, read with the record schema."""
+    lines = spark.read.text(raw_root).where(F.col("source") == F.lit(source))
+    rec = lines.select("landing_dt", "source", parse_lenient("value").alias("_v"))
+    return typed_records(rec).select(*RECORD_FIELDS, "landing_dt", "source")
 
 
 def materialize(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
