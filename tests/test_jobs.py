@@ -142,7 +142,7 @@ def test_stream_metrics_restart_keeps_the_result(spark, sf001, scratch_dir):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_incremental_metrics_over_many_micro_batches(spark, request, which, scratch_dir):
+def test_stream_metrics_over_many_micro_batches(spark, request, which, scratch_dir):
     from txnflow.operators.clean import clean_transactions
     from txnflow.operators.metrics import daily_metrics
     from txnflow.streaming import jobs
@@ -157,14 +157,14 @@ def test_incremental_metrics_over_many_micro_batches(spark, request, which, scra
     for i in range(1, 6):
         ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{parts}/p{i}")
     stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(f"{parts}/*")
-    _, q = jobs.incremental_daily_metrics(stream, f"{scratch_dir}/changes", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
+    q = jobs.stream_daily_metrics(stream, f"{scratch_dir}/changes", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
     jobs.run_to_end(q)
     expected = daily_metrics(clean_transactions(typed_records(record_messages(msgs))))
     got = spark.read.parquet(f"{scratch_dir}/metrics").select(*expected.columns)
     assert _same(got, expected)
 
 
-def test_incremental_metrics_retract_a_displaced_survivor(spark, scratch_dir):
+def test_stream_metrics_retract_a_displaced_survivor(spark, scratch_dir):
     import datetime as dt
 
     from txnflow.streaming import jobs
@@ -183,12 +183,10 @@ def test_incremental_metrics_retract_a_displaced_survivor(spark, scratch_dir):
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch_dir}/topic/a")
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{scratch_dir}/topic/b")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/topic/*")
-    _, q = jobs.incremental_daily_metrics(stream, f"{scratch_dir}/changes", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
+    q = jobs.stream_daily_metrics(stream, f"{scratch_dir}/changes", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
     jobs.run_to_end(q)
     rows = spark.read.parquet(f"{scratch_dir}/metrics").collect()
     assert [(r.payment_method, r.txn_count, r.total_amount, r.total_items) for r in rows] == [("upi", 1, 7.0, 2)]
-    signs = sorted(r.sign for r in spark.read.parquet(f"{scratch_dir}/changes").collect())
-    assert signs == [-1, 1, 1]
 
 
 def test_stop_drains_a_running_stream(spark, sf001, scratch_dir):
@@ -226,7 +224,7 @@ def test_rest_landing_twice_gives_same_rows(spark, sf001, scratch_dir):
     ingest.land_rest_pulls(spark, pulls, lake)
     assert once == sorted(map(repr, ingest.landed(spark, lake, "api").collect()))
     assert len(once) == rest_source(pulls).count()
-    reasons = {r.reason for r in spark.read.parquet(lake.rejects).where("landing_source = 'api'").collect()}
+    reasons = {r.reason for r in spark.read.parquet(lake.rejects).where("source = 'api'").collect()}
     assert reasons <= {"http_error", "bad_envelope", "missing_keys", "bad_type"}
 
 
@@ -240,3 +238,99 @@ def test_training_saves_current_day_copy_and_registry(spark, raw, scratch_dir):
     for where in ("current", "dt=2026-03-14"):
         assert spark.read.json(f"{scratch_dir}/models/{where}/meta").first().model_dt == "2026-03-14"
     assert P.read_model_registry(spark, f"{scratch_dir}/models").count() == 1
+
+
+def _record(txn, when, amount=5.0, country="US"):
+    """A made-up raw record."""
+    return (txn, when, "c", amount, "USD", 1, "card", country)
+
+
+def _raw(spark, rows):
+    schema = ("transaction_id string, event_time string, customer_id string, amount double, currency string, "
+              "item_count int, payment_method string, country string, landing_dt string")
+    return spark.createDataFrame([(*r, day) for day, r in rows], schema)
+
+
+def test_rerun_with_corrected_input_leaves_no_old_rows(spark, scratch_dir):
+    lake = LakePaths.under(scratch_dir)
+    one, other = _record("a", "2026-03-01T10:00:00Z"), _record("b", "2026-03-02T10:00:00Z", country=" IN")
+    daily.process_landing_day(spark, _raw(spark, [("2026-03-02", one), ("2026-03-02", other)]), "2026-03-02", lake)
+    snapshot = daily.process_landing_day(spark, _raw(spark, [("2026-03-02", other)]), "2026-03-02", lake)
+    assert [r.country for r in snapshot.collect()] == [" IN"]
+    assert [r.transaction_id for r in read_processed(spark, lake.processed).collect()] == ["b"]
+    assert [str(r.dt) for r in spark.read.parquet(lake.metrics).collect()] == ["2026-03-02"]
+
+
+def test_stopped_backfill_resumes_after_its_last_group(spark, scratch_dir, monkeypatch):
+    raw = _raw(spark, [(f"2026-03-0{d}", _record(f"t{d}", f"2026-03-0{d}T10:00:00Z")) for d in range(1, 5)])
+    lake, whole = LakePaths.under(f"{scratch_dir}/a"), LakePaths.under(f"{scratch_dir}/b")
+    write = daily.write_snapshots
+
+    def fail_on_third(metrics, root):
+        if metrics.where("run_dt = '2026-03-03'").count():
+            raise OSError("made-up storage fault")
+        write(metrics, root)
+
+    monkeypatch.setattr(daily, "write_snapshots", fail_on_third)
+    with pytest.raises(OSError):
+        daily.process_landing_days(spark, raw, lake, group_days=2)
+    assert sorted(r.last_processed_dt for r in read_run_log(spark, lake.run_log).collect()) == ["2026-03-01", "2026-03-02"]
+    monkeypatch.undo()
+    assert _same(daily.process_landing_days(spark, raw, lake, group_days=2), daily.process_landing_days(spark, raw, whole))
+    log = sorted(r.last_processed_dt for r in read_run_log(spark, lake.run_log).collect())
+    assert log == [f"2026-03-0{d}" for d in range(1, 5)]
+    assert _same(spark.read.parquet(lake.metrics), spark.read.parquet(whole.metrics))
+
+
+def test_landing_keeps_earlier_rejects_and_names_empty_days(spark, scratch_dir):
+    lake = LakePaths.under(scratch_dir)
+    good = ('{"transaction_id":"t","event_time":"2026-03-01T10:00:00Z","customer_id":"c","amount":1,"currency":"USD",'
+            '"item_count":1,"payment_method":"card","country":"US"}')
+    # Made-up file lines: the third day holds no record.
+    rows = [(i, f"f{day}.jsonl", n, day, text) for i, (day, n, text) in enumerate([
+        ("2026-03-01", 1, good), ("2026-03-01", 2, good + " x"), ("2026-03-02", 1, good), ("2026-03-02", 2, "{'a':1}"),
+        ("2026-03-03", 1, "no record")])]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, landing_dt string, line string")
+    lines = lines.withColumn("file_format", F.lit("jsonl"))
+    for day in ("2026-03-01", "2026-03-02"):
+        ingest.land_batch_files(spark, lines, lake, days=[day])
+    assert sorted(str(r.landing_dt) for r in spark.read.parquet(lake.rejects).collect()) == ["2026-03-01", "2026-03-02"]
+    with pytest.raises(EmptyInputError, match="2026-03-03"):
+        ingest.land_batch_files(spark, lines, lake)
+    assert ingest.landed(spark, lake, "files").count() == 2
+
+
+def _topic(spark, texts, path):
+    import datetime as dt
+
+    rows = [(0, i, dt.datetime(2026, 3, 1, 12), bytearray(t.encode())) for i, t in enumerate(texts)]
+    schema = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value binary"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def _message(txn, when, amount):
+    return ('{"transaction_id":"%s",\n"event_time":"%s","customer_id":"c","amount":%s,"currency":"USD",'
+            '"item_count":1,"payment_method":"card","country":"US"}' % (txn, when, amount))
+
+
+def test_landed_messages_stay_whole_and_typed(spark, scratch_dir):
+    from txnflow.streaming import jobs
+
+    texts = [_message("a", "2026-03-01T10:00:00Z", "5"), _message("b", "2026-03-01T10:00:00Z", '"Infinity"')]
+    stream = _topic(spark, texts, f"{scratch_dir}/topic")
+    jobs.run_to_end(jobs.land_stream_messages(stream, f"{scratch_dir}/raw", f"{scratch_dir}/rej", f"{scratch_dir}/chk"))
+    landed = jobs.read_landed(spark, f"{scratch_dir}/raw").collect()
+    assert sorted((r.transaction_id, r.amount, r.landing_dt) for r in landed) == [("a", 5.0, "2026-03-01"), ("b", None, "2026-03-01")]
+
+
+def test_copies_on_both_sides_of_midnight_count_once(spark, scratch_dir):
+    from txnflow.streaming import jobs
+
+    roots = (f"{scratch_dir}/survivors", f"{scratch_dir}/metrics", f"{scratch_dir}/chk")
+    for i, when in enumerate(["2026-03-02T00:00:01Z", "2026-03-01T23:59:59Z"]):
+        _topic(spark, [_message("a", when, "5")], f"{scratch_dir}/topic/{i}")
+        stream = spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/topic/0").schema).parquet(f"{scratch_dir}/topic/*")
+        jobs.run_to_end(jobs.stream_daily_metrics(stream, *roots))
+        rows = spark.read.parquet(roots[1]).collect()
+        assert [(str(r.dt), r.txn_count) for r in rows] == [(when[:10], 1)]

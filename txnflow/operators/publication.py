@@ -8,11 +8,14 @@ landing day at once, exactly what the daily job writes one day at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.operators.clean import clean_transactions, dedupe_by_key
 from txnflow.operators.contracts import contract_report, transaction_contract
+from txnflow.functions.time import parse_event_time, utc_day
 
 BATCH_COL = "landing_dt"
 
@@ -67,6 +70,32 @@ def published_rows(raw: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
     return rows.select(*cols)
 
 
+def _event_days(raw: DataFrame) -> DataFrame:
+    """Which landing days hold raw rows of which event day; reads two columns."""
+    return raw.select(utc_day(parse_event_time("event_time")).alias("dt"), BATCH_COL).where("dt is not null").distinct()
+
+
+def published_on(raw: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The processed rows of some event days, cleaning only the landing days that hold rows of them."""
+    landed = [r[0] for r in _event_days(raw).where(F.col("dt").isin(list(days))).select(BATCH_COL).distinct().collect()]
+    return published_rows(raw.where(F.col(BATCH_COL).isin(landed))).where(F.col("dt").isin(list(days)))
+
+
+def latest_day(raw: DataFrame, usable: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str | None:
+    """The latest event day with processed rows for which ``usable`` returns rows (with ``dt``).
+
+    Looks at the latest event day first, then at 2, 4, 8 ... earlier ones at a time.
+    """
+    days = sorted((r.dt for r in _event_days(raw).select("dt").distinct().collect()), reverse=True)
+    start, size = 0, 1
+    while start < len(days):
+        found = usable(published_on(raw, days[start : start + size])).agg(F.max("dt")).first()[0]
+        if found is not None:
+            return found
+        start, size = start + size, size * 2
+    return None
+
+
 def training_rows(processed: DataFrame) -> DataFrame:
     """One row per (event day, transaction id) from processed rows, by the dedupe rule.
 

@@ -3,16 +3,16 @@
 Accepted records land as JSON lines under ``landing_dt=/source=/batch=``; the
 batch identity defaults to the source and landing day (``files-20260330``), so
 landing the same input again replaces that batch instead of adding to it.
-Rejected pulls, lines and elements are written aside with their reasons.  A
-landing day whose input yields no record at all lands nothing and is reported
-(or, when days are named explicitly, raised).
+Rejected pulls, lines and elements are written aside with their reasons, in the
+same partitions.  A landing day whose input yields no record at all lands
+nothing; the other days land, and then one error names the empty ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.schema import RECORD_FIELDS
@@ -28,24 +28,14 @@ def default_batch(source: str) -> Column:
     return F.concat(F.lit(source + "-"), F.regexp_replace("landing_dt", "-", ""))
 
 
-def _land(
-    spark: SparkSession,
-    records: DataFrame,
-    rejects: DataFrame,
-    input_days: DataFrame,
-    lake: LakePaths,
-    source: str,
-    batch: str | None,
-    days: Sequence[str] | None,
-) -> list[str]:
+def _land(records: DataFrame, rejects: DataFrame, input_days: DataFrame, lake: LakePaths, source: str,
+          batch: str | None, days: Sequence[str] | None) -> None:
     if days is not None:
-        records = records.where(F.col("landing_dt").isin(list(days)))
-        input_days = input_days.where(F.col("landing_dt").isin(list(days)))
-    empty = [r.landing_dt for r in input_days.join(records.select("landing_dt").distinct(), "landing_dt", "left_anti").collect()]
-    if days is not None and empty:
-        raise EmptyInputError(f"no accepted {source} records on landing day(s) {sorted(empty)}")
-    batch_col = default_batch(source) if batch is None else F.lit(batch)
-    out = records.select(*RECORD_FIELDS, "landing_dt").withColumns({"source": F.lit(source), "batch": batch_col})
+        records, rejects, input_days = (d.where(F.col("landing_dt").isin(list(days))) for d in (records, rejects, input_days))
+    place = {"source": F.lit(source), "batch": default_batch(source) if batch is None else F.lit(batch)}
+    landed_days = Observation()
+    out = records.select(*RECORD_FIELDS, "landing_dt").withColumns(place)
+    out = out.observe(landed_days, F.array_join(F.collect_set("landing_dt"), ",").alias("days"))
     (
         out.hint("rebalance", "landing_dt", "batch")
         .write.mode("overwrite")
@@ -55,31 +45,34 @@ def _land(
         .json(lake.raw)
     )
     (
-        rejects.withColumn("landing_source", F.lit(source))
+        rejects.withColumns(place)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landing_source")
+        .partitionBy("landing_dt", "source", "batch")
         .parquet(lake.rejects)
     )
-    return sorted(empty)
+    expected = {r.landing_dt for r in input_days.where("landing_dt is not null").distinct().collect()} | set(days or ())
+    empty = expected - set((landed_days.get["days"] or "").split(","))
+    if empty:
+        raise EmptyInputError(f"no accepted {source} records on landing day(s) {sorted(map(str, empty))}")
 
 
 def land_batch_files(
     spark: SparkSession, file_lines: DataFrame, lake: LakePaths, batch: str | None = None, days: Sequence[str] | None = None
-) -> list[str]:
-    """Land every accepted CSV and JSON-lines record under source ``files``; returns empty days."""
+) -> None:
+    """Land every accepted CSV and JSON-lines record under source ``files``."""
     configure_session(spark)
-    records = file_records(file_lines)
-    return _land(spark, records, file_rejects(file_lines), file_lines.select("landing_dt").distinct(), lake, "files", batch, days)
+    rejects = file_rejects(file_lines, keep=["landing_dt"])
+    _land(file_records(file_lines), rejects, file_lines.select("landing_dt"), lake, "files", batch, days)
 
 
 def land_rest_pulls(
     spark: SparkSession, rest_pulls: DataFrame, lake: LakePaths, batch: str | None = None, days: Sequence[str] | None = None
-) -> list[str]:
-    """Land every accepted REST record under source ``api``; returns empty days."""
+) -> None:
+    """Land every accepted REST record under source ``api``."""
     configure_session(spark)
-    records = rest_source(rest_pulls)
-    return _land(spark, records, rest_rejects(rest_pulls), rest_pulls.select("landing_dt").distinct(), lake, "api", batch, days)
+    rejects = rest_rejects(rest_pulls, keep=["landing_dt"])
+    _land(rest_source(rest_pulls), rejects, rest_pulls.select("landing_dt"), lake, "api", batch, days)
 
 
 def landed(spark: SparkSession, lake: LakePaths, source: str) -> DataFrame:

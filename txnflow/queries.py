@@ -21,11 +21,11 @@ from txnflow.plans import ingest
 from txnflow.plans import model as P
 from txnflow.plans.daily import process_landing_day as run_landing_day
 from txnflow.plans.daily import process_landing_days
-from txnflow.plans.daily import refresh_daily_metrics as refresh_metrics
+from txnflow.plans.daily import write_daily_metrics
 from txnflow.plans.end_to_end import daily_run
 from txnflow.plans.model import choose_run_day as choose_day
 from txnflow.plans.model import day_training_set, fit_day, load_latest_model_report, require_model, score_days
-from txnflow.schema import ALLOWED_CURRENCIES, AMOUNT_MAX, AMOUNT_MIN, RECORD_FIELDS
+from txnflow.schema import ALLOWED_CURRENCIES, AMOUNT_MAX, AMOUNT_MIN, METRIC_KEYS, RECORD_FIELDS
 from txnflow.session import shared_work_dir
 from txnflow.sinks.lake import LakePaths, OutputFormatError, write_processed
 from txnflow.sinks.messages import encode_records
@@ -46,10 +46,6 @@ def latest_landing_day(raw: DataFrame) -> str:
     return raw.agg(F.max("landing_dt")).collect()[0][0]
 
 
-def latest_event_day(processed: DataFrame) -> str:
-    return processed.agg(F.max("dt")).collect()[0][0]
-
-
 # --- cleaning -------------------------------------------------------------------------
 
 
@@ -165,12 +161,18 @@ def expect_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single_check(_raw(spark, tables_dir), contracts.between("amount", AMOUNT_MIN, AMOUNT_MAX))
 
 
-def transaction_contract(spark: SparkSession, tables_dir: str, landing_dt: str | None = None) -> DataFrame:
-    """The contract report of one landing day's clean batch (default: the latest day)."""
+def transaction_contract(spark: SparkSession, tables_dir: str, landing_dt: str | None = None, gate: bool = False) -> DataFrame:
+    """The contract report of one landing day's clean batch (default: the latest day).
+
+    With ``gate`` a broken contract raises one error that names every failed expectation.
+    """
     raw = _raw(spark, tables_dir)
     day = landing_dt or latest_landing_day(raw)
     batch = clean.clean_transactions(tables.raw_day(raw, day))
-    return contracts.contract_report(batch, contracts.transaction_contract()).select(*contracts.REPORT_COLUMNS)
+    report = contracts.contract_report(batch, contracts.transaction_contract()).select(*contracts.REPORT_COLUMNS)
+    if gate:
+        contracts.enforce(report)
+    return report
 
 
 def contract_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,17 +262,25 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publication.published_rows(_raw(spark, tables_dir))
 
 
+def _latest_processed(spark: SparkSession, tables_dir: str, dt: str | None) -> tuple[DataFrame, str]:
+    """The processed rows of one event day (default: the latest with rows), and the day."""
+    raw = _raw(spark, tables_dir)
+    day = dt or publication.latest_day(raw)
+    return publication.published_on(raw, [day]), day
+
+
 def processed_day_scan(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Processed rows of one event day (default: the latest event day with rows)."""
-    processed = _processed(spark, tables_dir)
-    day = dt or latest_event_day(processed)
+    processed, day = _latest_processed(spark, tables_dir, dt)
     rows = tables.processed_day_scan(processed, day)
     return rows.select(*RECORD_FIELDS, "event_ts", "dt", "landing_dt")
 
 
-def refresh_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily metrics over the whole processed history, each transaction once per event day."""
-    return refresh_metrics(_processed(spark, tables_dir))
+def refresh_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite the daily metrics of the whole processed history, each transaction once per event day."""
+    lake = _lake(spark, work_dir)
+    write_daily_metrics(_processed(spark, tables_dir), lake.metrics)
+    return spark.read.parquet(lake.metrics).select(*METRIC_KEYS, "txn_count", "total_amount", "avg_amount", "total_items")
 
 
 def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,48 +293,44 @@ def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("dt", "train_rows", "positives", trainable.alias("trainable"))
 
 
-def _default_train_day(processed: DataFrame) -> str:
-    """The latest event day whose training rows hold both classes."""
+def _with_both_classes(processed: DataFrame) -> DataFrame:
+    """The event days whose training rows hold both classes."""
     rows = M.threshold_label(day_training_set(processed, None))
     agg = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p"))
-    day = agg.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).agg(F.max("dt")).collect()[0][0]
-    if day is None:
-        raise ValueError("no event day holds both classes")
-    return day
+    return agg.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).select("dt")
 
 
-def _trainable(processed: DataFrame, day: str) -> bool:
-
-    r = M.threshold_label(day_training_set(processed, day)).agg(F.count(F.lit(1)).alias("n"), F.sum("is_high_value").alias("p")).collect()[0]
-    return bool(r["n"]) and 0 < (r["p"] or 0) < r["n"]
+def _training_day(spark: SparkSession, tables_dir: str, dt: str | None) -> tuple[DataFrame, str]:
+    """The processed rows of one event day (default: the latest that holds both classes), and the day."""
+    raw = _raw(spark, tables_dir)
+    day = dt or publication.latest_day(raw, _with_both_classes)
+    if day is None:
+        raise ValueError("no event day holds both classes")
+    return publication.published_on(raw, [day]), day
 
 
 def threshold_label(spark: SparkSession, tables_dir: str, dt: str | None = None, threshold: float = 200.0) -> DataFrame:
     """Training rows of one event day with the high-value label."""
-    processed = _processed(spark, tables_dir)
-    day = dt or _default_train_day(processed)
+    processed, day = _training_day(spark, tables_dir, dt)
     rows = M.threshold_label(day_training_set(processed, day), threshold)
     return rows.select("transaction_id", "amount", "item_count", "payment_method", "country", "is_high_value")
 
 
 def scale_numeric_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Population standard deviation of each numeric feature on the training day."""
-    processed = _processed(spark, tables_dir)
-    day = dt or _default_train_day(processed)
+    processed, day = _training_day(spark, tables_dir, dt)
     return numeric_scales(day_training_set(processed, day))
 
 
 def one_hot_categories(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The one-hot slots learned per categorical feature on the training day."""
-    processed = _processed(spark, tables_dir)
-    day = dt or _default_train_day(processed)
+    processed, day = _training_day(spark, tables_dir, dt)
     return category_slots(day_training_set(processed, day)).select("column_name", "category", "slot")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """Each training row's feature vector on the training day."""
-    processed = _processed(spark, tables_dir)
-    day = dt or _default_train_day(processed)
+    processed, day = _training_day(spark, tables_dir, dt)
     train = day_training_set(processed, day)
     spec = M.learn_features(train)
     return M.assemble_features(train, spec)
@@ -332,8 +338,7 @@ def assemble_features(spark: SparkSession, tables_dir: str, dt: str | None = Non
 
 def fit_logistic_model(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """The fitted classifier's intercept and weights for the training day."""
-    processed = _processed(spark, tables_dir)
-    day = dt or _default_train_day(processed)
+    processed, day = _training_day(spark, tables_dir, dt)
     model, _ = fit_day(processed, day)
     return term_rows(spark, model)
 
@@ -346,14 +351,14 @@ def train_on_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_high_value_model(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Train on the chosen day (default: the run log's day) and save the model; its metadata row."""
-    processed = _processed(spark, tables_dir)
     if dt is None:
         # The run log records landing days; when its day has no trainable event
         # rows, train on the latest event day that holds both classes.
         markers = tables.read_table(spark, tables_dir, "run_markers")
-        dt = P.choose_run_day(markers).collect()[0]["run_dt"]
-        if not _trainable(processed, dt):
-            dt = _default_train_day(processed)
+        chosen = P.choose_run_day(markers).first()["run_dt"]
+        if not _with_both_classes(publication.published_on(_raw(spark, tables_dir), [chosen])).isEmpty():
+            dt = chosen
+    processed, dt = _training_day(spark, tables_dir, dt)
     lake = _lake(spark, work_dir)
     return P.train_high_value_model(spark, processed, lake.models, dt)
 
@@ -372,8 +377,7 @@ def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_processed_day(spark: SparkSession, tables_dir: str, dt: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Score one event day (default: the latest) with the latest model and store the predictions."""
-    processed = _processed(spark, tables_dir)
-    day = dt or latest_event_day(processed)
+    processed, day = _latest_processed(spark, tables_dir, dt)
     meta = tables.read_table(spark, tables_dir, "model_meta")
     return score_days(processed, meta, _lake(spark, work_dir).predictions, day)
 
@@ -393,8 +397,7 @@ def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """One unkeyed JSON message per processed row of an event day (default: the latest)."""
-    processed = _processed(spark, tables_dir)
-    day = dt or latest_event_day(processed)
+    processed, day = _latest_processed(spark, tables_dir, dt)
     return encode_records(tables.processed_day_scan(processed, day))
 
 
@@ -502,18 +505,13 @@ def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Daily metrics kept current by streaming queries over the topic; the final table.
-
-    Survivors per (dt, transaction_id) live in keyed state and running sums per
-    group in a second query, so each micro-batch costs in proportion to its rows.
-    """
+    """Daily metrics kept current by a streaming query over the topic; the final table."""
     work = work_dir or shared_work_dir(spark)
-    _, q = jobs.incremental_daily_metrics(
-        _messages_stream(spark, tables_dir), f"{work}/stream_changes", f"{work}/stream_metrics", f"{work}/checkpoints/metrics"
+    q = jobs.stream_daily_metrics(
+        _messages_stream(spark, tables_dir), f"{work}/stream_survivors", f"{work}/stream_metrics", f"{work}/checkpoints/metrics"
     )
     jobs.run_to_end(q)
-    cols = ["dt", "country", "payment_method", "txn_count", "total_amount", "avg_amount", "total_items"]
-    return spark.read.parquet(f"{work}/stream_metrics").select(*cols)
+    return spark.read.parquet(f"{work}/stream_metrics").select(*METRIC_KEYS, "txn_count", "total_amount", "avg_amount", "total_items")
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

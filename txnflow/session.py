@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Partition values such as landing_dt=2026-03-01 stay text when read back.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # Streaming state lives on local disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -2,7 +2,8 @@
 
 Partitioned writes use dynamic partition overwrite: a write replaces exactly the
 partitions it produces and leaves every other partition alone, so re-running a
-day (or a landing batch) restates it instead of duplicating it.  A ``rebalance``
+day (or a landing batch) restates it instead of duplicating it.  A partition that
+a re-run leaves without rows is overwritten with an empty one.  A ``rebalance``
 hint on the partition columns lets adaptive execution split a large partition
 over several tasks and files instead of one straggler.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +94,46 @@ def write_processed(df: DataFrame, root: str, fmt: str = "parquet") -> None:
         writer.format(name).save(root)
 
 
+def partitions(spark: SparkSession, root: str, cols: list[str], fmt: str = "parquet") -> set[tuple]:
+    """The partition values of a table that hold rows; none when the table does not exist."""
+    try:
+        return {tuple(r) for r in spark.read.format(fmt).load(root).select(*cols).distinct().collect()}
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return set()
+
+
+def empty_partitions(like: DataFrame, root: str, cols: list[str], values: set[tuple], fmt: str = "parquet") -> None:
+    """Overwrite the named day partitions with no rows, keeping the columns of ``like``."""
+    if fmt != "parquet":
+        for value in sorted(values):
+            where = " AND ".join(f"{c} = '{v}'" for c, v in zip(cols, value))
+            like.limit(0).write.format(fmt).mode("overwrite").option("replaceWhere", where).save(root)
+        return
+    nothing = like.sparkSession.createDataFrame([], like.drop(*cols).schema)
+    for value in sorted(values):
+        folder = "/".join(f"{c}={v}" for c, v in zip(cols, value))
+        nothing.write.mode("overwrite").parquet(f"{root}/{folder}")
+
+
 def write_by_day(df: DataFrame, root: str, day_col: str = "dt") -> None:
     """Write a table partitioned by day, replacing the days present in ``df`` (metrics, predictions)."""
     _dynamic(df, [day_col]).option("compression", "snappy").parquet(root)
 
 
+def replace_days(df: DataFrame, root: str, days: list[str] | None = None, day_col: str = "dt") -> None:
+    """Write a small table partitioned by day; of ``days`` (default all), those without rows lose theirs."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        had = partitions(df.sparkSession, root, [day_col])
+        write_by_day(df, root, day_col)
+        gone = had - {tuple(r) for r in df.select(day_col).distinct().collect()}
+        empty_partitions(df, root, [day_col], gone if days is None else gone & {(d,) for d in days})
+    finally:
+        df.unpersist()
+
+
 def write_snapshots(metrics: DataFrame, root: str, run_col: str = "run_dt") -> None:
     """One CSV file with a header per run day, replaced on a re-run of that day.
 

@@ -8,6 +8,8 @@ and a CSV file's header reaches its data lines through one join on the file name
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,8 +165,11 @@ def file_union(file_lines: DataFrame, landing_dt: str) -> DataFrame:
     return rows
 
 
-def file_rejects(file_lines: DataFrame) -> DataFrame:
-    """Rejected file lines of both formats: source, ref (file name), position, reason, missing_keys."""
+def file_rejects(file_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rejected file lines of both formats: source, ref (file name), position, reason, missing_keys.
+
+    ``keep`` names further columns of the input to carry along.
+    """
     parts = [csv_checked(file_lines), jsonl_checked(file_lines)]
     out = None
     for p in parts:
@@ -174,6 +179,7 @@ def file_rejects(file_lines: DataFrame) -> DataFrame:
             F.col("line_no").cast("int").alias("position"),
             "reason",
             "missing_keys",
+            *keep,
         )
         out = r if out is None else out.unionByName(r)
     return out

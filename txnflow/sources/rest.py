@@ -7,7 +7,7 @@ objects are validated as records; other elements are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -62,13 +62,16 @@ def rest_source(rest_pulls: DataFrame) -> DataFrame:
     return rest_checked(rest_pulls).where(F.col("reason").isNull()).select(*PULL_KEYS, *RECORD_FIELDS)
 
 
-def rest_rejects(rest_pulls: DataFrame) -> DataFrame:
-    """Rejected pulls and elements: source 'api', ref (pull id), position, reason, missing_keys."""
+def rest_rejects(rest_pulls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rejected pulls and elements: source 'api', ref (pull id), position, reason, missing_keys.
+
+    ``keep`` names further columns of the input to carry along.
+    """
     failed = rest_pulls.where(F.col("http_status") != 200).select(
-        "pull_id", F.lit(None).cast("int").alias("position"), F.lit("http_error").alias("reason")
+        "pull_id", F.lit(None).cast("int").alias("position"), F.lit("http_error").alias("reason"), *keep
     )
     bad = unwrapped(rest_pulls).where(F.col("_elements").isNull()).select(
-        "pull_id", F.lit(None).cast("int").alias("position"), F.lit("bad_envelope").alias("reason")
+        "pull_id", F.lit(None).cast("int").alias("position"), F.lit("bad_envelope").alias("reason"), *keep
     )
     whole = failed.unionByName(bad).select(
         F.lit("api").alias("source"),
@@ -76,6 +79,7 @@ def rest_rejects(rest_pulls: DataFrame) -> DataFrame:
         "position",
         "reason",
         F.lit(None).cast("array<string>").alias("missing_keys"),
+        *keep,
     )
     elements = rest_checked(rest_pulls).where(F.col("reason").isNotNull()).select(
         F.lit("api").alias("source"),
@@ -83,6 +87,7 @@ def rest_rejects(rest_pulls: DataFrame) -> DataFrame:
         F.col("element_no").alias("position"),
         "reason",
         "missing_keys",
+        *keep,
     )
     return whole.unionByName(elements)
 
