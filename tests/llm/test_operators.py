@@ -101,6 +101,24 @@ def test_language_model_knows_exact_counts(docs, given):
         assert r.score <= 0
 
 
+def test_rare_word_runs_count_in_a_large_corpus(spark):
+    rng = np.random.default_rng(11)
+    rows = [" ".join(f"w{x}" for x in rng.integers(0, 50, 3000)) for _ in range(100)] + ["blue moon rising", "a blue moon", "", "the blue moon rising w1 w2 unseen"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    tokens, held_out = [["<s>", *t.split(), "</s>"] for t in rows], len(rows) - 1
+    counts = Counter(tuple(t[i : i + n]) for t in tokens[:held_out] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, distinct = sum(len(t) - 1 for t in tokens[:held_out]), len({k for k in counts if len(k) == 1}) - 1
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + language_model.ADDED) / (total + language_model.ADDED * (distinct + 1))
+        return (counts[gram] + language_model.PRIOR * chance(gram[1:])) / (counts[gram[:-1]] + language_model.PRIOR)
+
+    for r in language_model.score_texts(docs, F.col("doc_id") != held_out).where(f"document.doc_id >= {held_out - 4}").collect():
+        t = tokens[r.document.doc_id]
+        assert math.isclose(r.score, sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(1, len(t))), rel_tol=1e-9)
+
+
 def test_automaton_probabilities_add_up():
     words_, counts = np.array([1, 2, 3, 4], np.uint64), np.array([10, 10, 40, 30])
     pairs = (np.array([0 * 4 + 2, 2 * 4 + 3, 3 * 4 + 2]), np.array([8, 25, 20]))

@@ -1,12 +1,10 @@
 """Score texts with an n-gram language model, run as a weighted backoff automaton.
 
-Training counts words over the whole corpus, then longer n-grams whose parts are
-all frequent.  An n-gram is kept if it makes up at least SHARE of all training
-tokens, so each order has at most 1 / SHARE of them at any corpus size, and the
-automaton can be sent to every task.  Its states are kept n-grams; a word that a
-state has no arc for follows the failure arc to the next shorter n-gram, at a
-weight, down to the root, which knows the exact corpus count of every word.  Those
-counts are not sent whole: each block of documents asks for its own words.
+Training counts every n-gram of the corpus, however rare, in a table split by key.
+No task holds the whole model: each block of documents asks for the counts of its
+own n-grams and builds the part of the automaton that its texts pass through.  Its
+states are n-grams; a word that a state has no arc for follows the failure arc to
+the next shorter n-gram, at a weight, down to the root, which knows single words.
 """
 
 from __future__ import annotations
@@ -19,16 +17,16 @@ from pyspark.sql import types as T
 
 from txnflow.llm import blocks as B
 from txnflow.llm import text_arrays as X
-from txnflow.session import shared_work_dir
 
 ORDER = 3
-SHARE = 2.0**-17
-#: Taken from each kept n-gram's count and left to words that follow it rarely.
-DISCOUNT = 0.5
+#: Each n-gram's followers are counted as if it had been followed so many times more, as the next shorter one is.
+PRIOR = 8.0
 #: Added to each word's count, unseen words included.
 ADDED = 0.1
-#: A task adds up n-grams until it holds so many, then passes them on.
+#: A task adds up words until it holds so many, then passes them on.
 HELD = 1 << 20
+#: N-grams take so many times the buckets that words take, as there are more of them.
+SPREAD = 4
 
 START, END = np.uint64(1), np.uint64(2)
 
@@ -75,8 +73,8 @@ def counted(batches, keys_of):
         yield add_up(held)
 
 
-def count_words(texts: DataFrame, folder: str) -> tuple[int, int, dict[int, int]]:
-    """The number of tokens, of distinct tokens, and the count of each frequent one."""
+def count_words(texts: DataFrame) -> tuple[int, int]:
+    """The number of tokens and of distinct tokens."""
     buckets = B.bucket_count(texts)
 
     def ask(batches):
@@ -85,131 +83,72 @@ def count_words(texts: DataFrame, folder: str) -> tuple[int, int, dict[int, int]
 
     def total(table: pa.Table) -> pa.Table:
         keys, counts = add_up([(np.frombuffer(k, np.uint64), np.frombuffer(c, np.uint32)) for k, c in zip(*(table.column(x).to_pylist() for x in ("keys", "counts")))])
-        often = counts >= SHARE * counts.sum()
-        return pa.table({"tokens": [counts.sum()], "words": [len(keys)], "keys": [keys[often].view(np.int64)], "counts": [counts[often]]})
+        return pa.table({"tokens": [counts.sum()], "words": [len(keys)]})
 
-    spark = texts.sparkSession
-    found = texts.mapInArrow(ask, B.ASK_SCHEMA).groupBy("bucket").applyInArrow(total, "tokens long, words long, keys array<long>, counts array<long>")
-    found.write.parquet(f"{folder}/words")
-    found = spark.read.parquet(f"{folder}/words")
-    tokens, words = found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    pairs = found.select(F.explode(F.arrays_zip("keys", "counts")).alias("p")).select("p.keys", "p.counts").where(F.col("counts") >= SHARE * tokens)
-    return tokens, words, {np.uint64(k % (1 << 64)): c for k, c in pairs.collect()}
+    found = texts.mapInArrow(ask, B.ASK_SCHEMA).groupBy("bucket").applyInArrow(total, "tokens long, words long")
+    return tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
 
 
-def count_longer(texts: DataFrame, tokens: int, words: np.ndarray, shorter: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent n-grams one word longer than the last of ``shorter``, with their counts.
-
-    An n-gram's key is (place of its first n - 1 words among the shorter n-grams) *
-    len(words) + (place of its last word).
-    """
-
-    def longer(text):
-        hashes, _ = token_hashes(text)
-        word = lookup(hashes, words)
-        gram = word
-        for among in shorter:
-            gram = extended(gram, word, len(words), among)
-        before = gram[:-1]
-        fits = (before >= 0) & (gram[1:] >= 0) & (hashes[1:] != START)
-        return before[fits] * len(words) + word[1:][fits]
-
-    def ask(batches):
-        for keys, counts in counted(batches, longer):
-            yield pa.record_batch([pa.array(keys), pa.array(counts)], ["gram", "n"])
-
-    rows = texts.mapInArrow(ask, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= SHARE * tokens).collect()
-    rows.sort()
-    return np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64)
-
-
-def extended(gram: np.ndarray, word: np.ndarray, size: int, among: np.ndarray) -> np.ndarray:
-    """For each place: which n-gram of ``among`` ends there, given the shorter ones that end before it."""
-    out = np.full(len(gram), -1)
-    fits = np.flatnonzero((gram[:-1] >= 0) & (word[1:] >= 0)) + 1
-    out[fits] = lookup(gram[fits - 1] * size + word[fits], among)
-    return out
+def gram_hashes(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each n-gram of this length inside one text, and the place of its last word."""
+    if length == 1:
+        return hashes, np.arange(len(hashes))
+    text = np.cumsum(hashes == START)
+    last = np.flatnonzero(text[length - 1 :] == text[: max(0, len(text) - length + 1)]) + length - 1
+    return X.run_hashes(hashes, length)[last - length + 1], last
 
 
 class Automaton:
-    """States are kept n-grams, state 0 the root.  Built once, on the driver.
+    """States are n-grams, state 0 the root.
 
-    ``arcs`` maps state * len(words) + word to (log10 probability, next state);
-    ``fall`` holds each state's failure arc as (log10 weight, next state); ``sink``
-    is the weight of falling all the way to the root.
+    ``words`` are sorted.  ``grams`` has, for each length from 2, sorted keys and their
+    counts; a key is (place of the first n - 1 words among the shorter n-grams) *
+    len(words) + (place of the last word).  ``followed`` tells how often any word
+    follows each n-gram, words first; without it, only the given ones do.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], tokens: int, distinct: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], tokens: int, distinct: int, followed: np.ndarray | None = None):
         size = self.size = len(words)
-        single = (counts + ADDED) / (tokens + ADDED * (distinct + 1))
-        context = dict(enumerate(counts.tolist(), 1))  # state: count
-        self.fall = [(0.0, 0)] * (size + 1)
-        self.arcs: dict[int, tuple[float, int]] = {}
-        spelled = {1 + i: (i,) for i in range(size)}
-        state_of = {s: i for i, s in spelled.items()}
-        below = 1  # first state of the order below
-        for order, (keys, found) in enumerate(grams, 2):
-            after: dict[int, list[tuple[int, int]]] = {}
-            for key, n in zip(keys.tolist(), found.tolist()):
-                after.setdefault(below + key // size, []).append((key % size, n))
-            below = len(self.fall)
-            for key, n in zip(keys.tolist(), found.tolist()):
-                state = len(self.fall)
-                prefix = below_state = self._previous[key // size] if order > 2 else 1 + key // size
-                spelled[state] = spelled[below_state] + (key % size,)
-                state_of[spelled[state]] = state
-                context[state] = n
-                self.fall.append((0.0, state_of.get(spelled[state][1:], 0)))
-            self._previous = list(range(below, len(self.fall)))
-            for state, follow in after.items():
-                shorter = self.fall[state][1]
-                lower = [self._below(shorter, w, single) for w, _ in follow]
-                here = [(n - DISCOUNT) / context[state] for _, n in follow]
-                weight = max(1e-12, 1 - sum(here)) / max(1e-12, 1 - sum(lower))
-                self.fall[state] = (float(np.log10(weight)), shorter)
-                for (w, _), p in zip(follow, here):
-                    self.arcs[state * size + w] = (float(np.log10(p)), state_of[spelled[state] + (w,)])
-        self.sink = [0.0] * len(self.fall)
-        for state in range(1, len(self.fall)):
-            weight, shorter = self.fall[state]
-            self.sink[state] = weight + self.sink[shorter]
-        del self._previous
-
-    def _below(self, state: int, word: int, single: np.ndarray) -> float:
-        """The probability of a word after a shorter n-gram, falling back as needed."""
-        weight = 0.0
-        while state:
-            if arc := self.arcs.get(state * self.size + word):
-                return 10 ** (weight + arc[0])
-            weight += self.fall[state][0]
-            state = self.fall[state][1]
-        return float(10**weight * single[word])
-
-    def score(self, words: list[int], alone: list[float], start: int) -> float:
-        """The log10 probability of a text, read once from left to right.
-
-        ``words`` has each token's place among the frequent words, or -1, and
-        ``alone`` its log10 probability at the root.
-        """
-        arcs, fall, sink, size = self.arcs, self.fall, self.sink, self.size
-        state, total = start, 0.0
-        for word, single in zip(words, alone):
-            if word < 0:
-                total += sink[state] + single
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state * size + word)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                weight, state = fall[state]
-                total += weight
+        firsts = 1 + np.cumsum([0, size, *(len(keys) for keys, _ in grams)])  # first state of each length
+        arcs = [keys + first * size for first, (keys, _) in zip(firsts, grams)]
+        #: Sorted state * len(words) + word; arc i leads to state len(words) + 1 + i.
+        self.arcs = np.concatenate([np.zeros(0, np.int64), *arcs])
+        found = np.concatenate([np.zeros(0), *(n for _, n in grams)])
+        if followed is None:
+            followed = np.bincount(self.arcs // max(1, size), found, firsts[-1])[1:]
+        share = np.concatenate([[1.0], PRIOR / (followed + PRIOR)])
+        #: log10 weight of each state's failure arc.
+        self.fall = np.log10(share)
+        chance = (counts + ADDED) / (tokens + ADDED * (distinct + 1))
+        shorter, chances = np.zeros(size, np.int64), []  # where each n-gram's failure arc leads
+        for keys, (_, n) in zip(arcs, grams):
+            state, word = keys // max(1, size), keys % max(1, size)
+            if chances:
+                at = lookup(shorter[state - first] * size + word, self.arcs)
+                lower, shorter = np.concatenate(chances)[at], size + 1 + at
             else:
-                total += single
-                state = word + 1
-        return total
+                lower, shorter = chance[word], 1 + word
+            first = size + 1 + sum(map(len, chances))
+            chances.append((n / PRIOR + lower) * share[state])
+        #: log10 probability of each arc.
+        self.chance = np.log10(np.concatenate([np.zeros(0), *chances]))
+        self.longest = len(grams) + 1
+
+    def score(self, words: np.ndarray, alone: np.ndarray, start: int) -> float:
+        """The log10 probability of a text that begins after the root or the word of state ``start``.
+
+        ``words`` has each token's place among the words, or -1, and ``alone`` its
+        log10 probability at the root.  All tokens are read at once: a text's states of
+        one length follow from those of the length below.
+        """
+        words, total = np.asarray(words), np.asarray(alone)
+        state, before = words + 1, start
+        for _ in range(1, self.longest):
+            state = np.concatenate([[before], state[:-1]])
+            at = np.where((state > 0) & (words >= 0), lookup(state * self.size + words, self.arcs), -1)
+            total = np.where(at >= 0, self.chance[at] if len(self.chance) else 0, self.fall[state] + total)
+            state, before = np.where(at >= 0, self.size + 1 + at, 0), 0
+        return float(total.sum())
 
 
 def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFrame:
@@ -222,23 +161,10 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
     the n-gram model).  A null text is empty: its only token is the end mark.
     Without training rows, every score is that of unseen words.
     """
-    spark = docs.sparkSession
-    folder = shared_work_dir(spark)
-    texts = docs.where(trains).select(F.col(f"`{text}`").cast("string").alias("text"))
-    tokens, distinct, frequent = count_words(texts, folder)
-    frequent[START] = frequent.get(END, 0)
-    words = np.array(sorted(frequent), np.uint64)
-    counts = np.array([frequent[w] for w in words], np.int64)
-    grams: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(2, ORDER + 1):
-        grams.append(count_longer(texts, tokens, words, [k for k, _ in grams]))
-    # START begins every text, but no text holds it: it takes no share of the words.
-    model = spark.sparkContext.broadcast(Automaton(words, np.where(words == START, 0, counts) if not tokens else counts, grams, tokens, distinct))
-    start = int(lookup(np.array([START]), words)[0]) + 1
-
+    tokens, distinct = count_words(docs.where(trains).select(F.col(f"`{text}`").cast("string").alias("text")))
     docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"), F.col(f"`{text}`").cast("string").alias("text"))
     dealt = B.in_blocks(docs, "text")
-    buckets = B.bucket_count(docs)
+    buckets = SPREAD * B.bucket_count(docs)
     scale = tokens + ADDED * (distinct + 1)
 
     def parts(table: pa.Table):
@@ -250,22 +176,40 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
         found = []
         for rows, hashes, first in parts(table):
             trains = B.with_text(rows.drop_columns("text"), "trains").column("text").to_numpy()
-            keys, inverse = np.unique(hashes, return_inverse=True)
-            found.append((keys, np.bincount(inverse, weights=np.repeat(trains, np.diff(first)))))
+            trains = np.repeat(trains, np.diff(first))
+            for length in range(1, ORDER + 1):
+                grams, last = gram_hashes(hashes, length)
+                keys, inverse = np.unique(grams, return_inverse=True)
+                found.append((keys, np.bincount(inverse, weights=trains[last], minlength=len(keys))))
         return B.packed(table.column("block")[0].as_py(), *add_up(found), buckets)
 
+    def part_for(hashes: np.ndarray, words: np.ndarray, word: np.ndarray, counts: np.ndarray, count_of) -> Automaton:
+        """The part of the automaton that these texts pass through."""
+        gram, grams = word, []
+        for length in range(2, ORDER + 1):
+            keys, last = gram_hashes(hashes, length)
+            fits = gram[last - 1] >= 0
+            keys, last = keys[fits], last[fits]
+            places, one, inverse = np.unique(gram[last - 1] * len(words) + word[last], return_index=True, return_inverse=True)
+            n = count_of(keys[one])
+            grams.append((places[n > 0], n[n > 0]))
+            gram = np.full(len(word), -1)
+            gram[last] = np.where(n > 0, np.cumsum(n > 0) - 1, -1)[inverse]
+        return Automaton(words, counts, grams, tokens, distinct, np.concatenate([counts, *(n for _, n in grams)]))
+
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         known, totals = B.unpacked(answers)
-        automaton, out = model.value, []
+        count_of = lambda keys: np.where((at := lookup(keys, known)) >= 0, totals[at], 0) if len(known) else np.zeros(len(keys), np.int64)
+        out = []
         for rows, hashes, first in parts(table):
             keys, inverse = np.unique(hashes, return_inverse=True)
-            at = lookup(keys, known)
-            count = np.where(at >= 0, totals[at], 0) if len(totals) else np.zeros(len(keys))
+            count = count_of(keys)
+            automaton = part_for(hashes, keys, inverse, count, count_of)
+            start = int(lookup(np.array([START]), keys)[0]) + 1
             alone = np.log10((count + ADDED) / scale)[inverse]
             real = hashes != START
             sums = np.concatenate([[0], np.cumsum(np.where(real, alone, 0))])
             seen = np.concatenate([[0], np.cumsum(real & (count > 0)[inverse])])
-            place, single = lookup(keys, words)[inverse].tolist(), alone.tolist()
             out.append(
                 pa.table(
                     {
@@ -274,7 +218,7 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
                         "n_known": np.diff(seen[first]),
                         "train_tokens": np.full(len(rows), tokens),
                         "base_score": np.diff(sums[first]),
-                        "score": [automaton.score(place[a + 1 : b], single[a + 1 : b], start) for a, b in zip(first[:-1].tolist(), first[1:].tolist())],
+                        "score": [automaton.score(inverse[a + 1 : b], alone[a + 1 : b], start) for a, b in zip(first[:-1].tolist(), first[1:].tolist())],
                     }
                 )
             )
