@@ -194,6 +194,16 @@ def test_cutoffs_keep_their_promise(spark):
     assert rows.where(~quality.passes(cutoffs, F.col("lang"))).count() == 0
 
 
+def test_a_few_hundred_labels_give_cutoffs(spark):
+    rows = spark.range(1200).select(
+        F.concat(F.lit("l"), F.col("id") % 4).alias("lang"), F.lit(100).alias("n_words"), F.lit(100).alias("word_chars"), F.lit(0).alias("n_symbols"),
+        F.lit(10).alias("n_lines"), (F.col("id") % 3).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"), F.lit(3).alias("n_capitals"),
+    )
+    cutoffs = quality.choose_cutoffs(rows, F.lit(True), F.col("lang"))
+    assert sorted(cutoffs) == ["l0", "l1", "l2", "l3"]
+    assert all(c["symbols"] == 0.02 and c["capitals"] == 0.05 and c["copied_lines"] == 0.2 for c in cutoffs.values())
+
+
 def test_toxic_words_are_learned(spark):
     rng = np.random.default_rng(5)
     fill = lambda: [f"w{x}" for x in rng.integers(0, 300, 40)]

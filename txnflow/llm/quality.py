@@ -1,12 +1,11 @@
 """Reject poor texts by rules whose cutoffs rarely reject good ones.
 
 Each rule compares one measure of a text with a cutoff.  Cutoffs are tested on
-labelled documents, per stratum (such as a language) and from a fixed grid: a
-cutoff is allowed only if an exact binomial test shows that it rejects at most the
-allowed share of good documents.  The error level is divided by the number of
-tests and the allowed share by the number of rules, so both promises hold for all
-rules together.  The strictest allowed cutoff is used; a stratum with too few
-labels has none.
+labelled documents, per stratum (such as a language), all rules together: from the
+loosest cutoffs of a fixed grid to the strictest, an exact binomial test must show
+that the rules reject at most the allowed share of good documents.  The first
+failure ends the path, so only the number of strata divides the error level.  A
+stratum with too few labels has no cutoffs.
 """
 
 from __future__ import annotations
@@ -34,6 +33,15 @@ RULES = {
     "copied_lines": "n_dup_lines / greatest(n_lines, 1)",
     "capitals": "n_capitals / greatest(word_chars, 1)",
 }
+#: The order in which cutoffs are lowered: these rules in turn, down to this one.  Loose cutoffs of all rules come
+#: first, then measures that prose keeps low, then those that good texts differ in.
+PATH = (
+    (("symbols", "repeats", "copied_lines", "capitals"), 0.4),
+    (("symbols",), 0.02),
+    (("capitals",), 0.05),
+    (("repeats", "copied_lines"), 0.02),
+    (("capitals",), 0.02),
+)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"]
 
 
@@ -91,20 +99,26 @@ def at_most(rejected: int, n: int, share: float) -> float:
 
 
 def choose_cutoffs(measured: DataFrame, good: Column, stratum: Column, false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> dict[str, dict[str, float]]:
-    """For each stratum, the strictest cutoff of each rule that passes its test.
+    """For each stratum, the strictest cutoffs before the first that fail their test.
 
-    ``measured`` holds labelled rows.  The strata, being few, are counted in one
-    aggregate.  A null stratum is one of its own, named "".
+    The path is the same for all data (see PATH).  ``measured`` holds labelled rows.  The
+    strata, being few, are counted in one aggregate.  A null stratum is one of its own,
+    named "".
     """
-    above = [F.sum((F.expr(rule) > cutoff).cast("long")).alias(f"{name}_{i}") for name, rule in RULES.items() for i, cutoff in enumerate(GRID)]
-    strata = measured.where(good).groupBy(F.coalesce(stratum, F.lit("")).alias("stratum")).agg(F.count("*").alias("n"), *above).collect()
-    level, share = error / max(1, len(strata) * len(RULES) * len(GRID)), false_rejections / len(RULES)
+    path = [dict.fromkeys(RULES, GRID[-1])]
+    for rules, lowest in PATH:
+        for cutoff in reversed(GRID):
+            for name in rules:
+                if lowest <= cutoff < path[-1][name]:
+                    path.append(path[-1] | {name: cutoff})
+    rejected = [F.sum(F.greatest(*[(F.expr(rule) > step[name]).cast("long") for name, rule in RULES.items()])).alias(f"step_{i}") for i, step in enumerate(path)]
+    strata = measured.where(good).groupBy(F.coalesce(stratum, F.lit("")).alias("stratum")).agg(F.count("*").alias("n"), *rejected).collect()
     cutoffs: dict[str, dict[str, float]] = {}
     for row in strata:
-        for name in RULES:
-            passed = [c for i, c in enumerate(GRID) if row[f"{name}_{i}"] < share * row.n and at_most(row[f"{name}_{i}"], row.n, share) <= level]
-            if passed:
-                cutoffs.setdefault(row.stratum, {})[name] = min(passed)
+        for i, step in enumerate(path):
+            if row[f"step_{i}"] >= false_rejections * row.n or at_most(row[f"step_{i}"], row.n, false_rejections) > error / len(strata):
+                break
+            cutoffs[row.stratum] = step
     return cutoffs
 
 
