@@ -215,6 +215,18 @@ def test_toxic_words_are_learned(spark):
     assert all((found[i] >= 0.5) == (i % 5 == 0) for i in range(1500)) and found[2000] < 0.5 and found[None] < 0.5
 
 
+def test_every_telling_word_votes(spark):
+    """Each toxic text has one of 40 made-up words that no clean text has."""
+    rng = np.random.default_rng(6)
+    fill = lambda: [f"w{x}" for x in rng.integers(0, 300, 20)]
+    rows = [(i, " ".join(x for _ in range(3) for x in [*fill(), *([f"{i // 3 % 40:02d}rude"] if i % 3 == 0 else [])])) for i in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1800)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, F.col("doc_id") < 1500)
+    found = toxicity.score(docs, model).where("document.doc_id >= 1500").collect()
+    assert all((r.score >= 0.5) == (r.document.doc_id % 3 == 0) for r in found)
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     assert empty.count() == 0

@@ -9,7 +9,9 @@ linear classifier on how often and how densely the words occur.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,6 @@ from txnflow.session import shared_work_dir
 
 #: Labelled documents of each class from which the lexicon is chosen, and documents that train the classifier.
 LABELLED, TRAINED = 2048, 16384
-#: Most entries in the lexicon; the votes take 2 ** (LEXICON + 2) values at most.
-LEXICON = 18
 #: Entries are whole words and the first so many characters of words.
 BEGINNINGS = (4, 5)
 #: An entry needs so many contexts in toxic texts, and so many times more per text there than in clean ones.
@@ -36,11 +36,10 @@ TIMES = (1, 2, 3, 5)
 MISTAKE = 5
 #: How much the labelled texts count in the label model, next to all others.
 ANCHOR = 10
-#: So many entries with the most contexts are compared by the texts they mark.
-CANDIDATES = 512
 #: Two entries are one if they share so much of the texts that either marks.
 ALIKE = 0.8
-ROUNDS = 60
+#: The label model is fitted in so many rounds at most, fewer once its log odds change by less than SETTLED.
+ROUNDS, SETTLED = 60, 0.001
 
 
 def entries_of(column: pa.Array) -> tuple[X.Words, np.ndarray]:
@@ -98,7 +97,8 @@ def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     Occurrences count once per word before them, so copies of one document don't
     make its words look telling.  Of entries that mark the same texts, those that
-    reach texts with few others come first.
+    reach texts with few others come first.  Every entry is kept that finds more than
+    its mistakes cost, in either half of the texts and next to the entries before it.
     """
 
     def contexts(batches):
@@ -116,7 +116,7 @@ def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
     texts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = texts.get(1, 0) / max(1, texts.get(0, 0))
     telling = entries.where((F.col("toxic") >= CONTEXTS) & (F.col("toxic") >= RATIO * share * F.col("clean")))
-    found = [r.entry for r in telling.orderBy(F.desc("toxic"), "entry").limit(CANDIDATES).collect()]
+    found = [r.entry for r in telling.select("entry").collect()]
     found = np.sort(np.array(found, np.int64).view(np.uint64))
 
     def count(batches):
@@ -131,76 +131,96 @@ def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
     marks = np.hstack([counts[:, :-1] >= t for t in TIMES]) if rows else np.zeros((0, 0), bool)
     cost = MISTAKE * share * marks[~toxic].sum(axis=0)
     hits = marks[toxic]
-    need, free, chosen = np.ones(len(hits)), np.ones(marks.shape[1], bool), []
-    while len(chosen) < LEXICON and free.any():
+    half = np.random.default_rng(0).random(len(rows)) < 0.5
+    holds = [marks[toxic & part].sum(axis=0) > MISTAKE * share * marks[~toxic & part].sum(axis=0) for part in (half, ~half)]
+    useful = np.flatnonzero(holds[0] & holds[1])
+    hits, cost = hits[:, useful].astype(np.float32), cost[useful]
+    entry_of, size = useful % max(1, len(found)), hits.sum(axis=0)
+    need, free, chosen = np.ones(len(hits), np.float32), np.ones(len(useful), bool), []
+    while free.any():
         gain = np.where(free, need @ hits - cost, -1)
         best = int(gain.argmax())
         if gain[best] <= 0:
             break
-        chosen.append(best)
+        chosen.append(useful[best])
         new = hits[:, best]
-        need[new] /= 2
-        free &= (hits & new[:, None]).sum(axis=0) < ALIKE * (hits | new[:, None]).sum(axis=0)
-        free &= np.arange(len(free)) % len(found) != best % len(found)
+        need[new > 0] /= 2
+        both = new @ hits
+        free &= (both < ALIKE * (size + size[best] - both)) & (entry_of != entry_of[best])
     entry = np.array(chosen, int) % max(1, len(found))
     order = np.argsort(entry)
     entry, times = entry[order], np.array(TIMES)[(np.array(chosen, int) // max(1, len(found)))[order]]
     return found[entry], times, votes_of(counts[:, [*entry, -1]] if rows else np.zeros((0, 1), int), times), toxic
 
 
-def label_model(votes: np.ndarray, n: np.ndarray, known: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The chance that each pattern of votes comes from the toxic class.
+def chances(votes: np.ndarray, odds: np.ndarray, parent: np.ndarray, prior: float) -> np.ndarray:
+    """The chance that each row of votes comes from the toxic class.
 
-    ``votes`` has one row per distinct pattern and ``n`` its number of documents;
-    ``known`` has the votes on labelled texts, ``labels`` whether those are toxic.
-    In each class, a voter depends on the one voter it goes together with most
+    ``odds`` has, for each voter, the log odds of the clean class by what its parent
+    and itself say.
+    """
+    x = prior + odds[np.arange(votes.shape[1]), votes[:, parent], votes].sum(axis=1)
+    return 1 / (1 + np.exp(np.clip(x, -500, 500)))
+
+
+def vote_sums(votes: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For the clean and the toxic class: how often each two voters fire together, and last the number of texts."""
+    v = np.column_stack([votes, np.ones(len(votes))])
+    return np.array([(v * weight[:, None]).T @ v for weight in (n * (1 - toxic), n * toxic)])
+
+
+def label_model(sums_of: Callable, known: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Fit the label model; returns the chance that rows of votes come from the toxic class.
+
+    ``sums_of`` gives the ``vote_sums`` of all texts for a function from votes to
+    chances; ``known`` has the votes on labelled texts, ``labels`` whether those are
+    toxic.  In each class, a voter depends on the one voter it goes together with most
     (a tree), so voters that repeat each other don't count twice.
     """
-    m = votes.shape[1]
-    v = votes.astype(float)
+    m = known.shape[1]
     sure = [known[~labels].astype(float), known[labels].astype(float)]
-    toxic = np.where(v.any(axis=1), 0.99, 0.01)  # to begin with
+    model, odds = (lambda votes: np.where(votes.any(axis=1), 0.99, 0.01)), np.zeros((m, 2, 2))  # to begin with
     for _ in range(ROUNDS):
-        scores, shared = [], np.zeros((m, m))
-        tables = []
-        for weight, anchor in zip((n * (1 - toxic), n * toxic), sure):
-            both, total = (v * weight[:, None]).T @ v, weight.sum()
+        sums, shared, tables = sums_of(model), np.zeros((m, m)), []
+        for found, anchor in zip(sums, sure):
+            both, total = found[:-1, :-1], found[-1, -1]
             if len(anchor):
                 scale = ANCHOR * total / len(anchor)
                 both = (both + scale * anchor.T @ anchor) / (1 + ANCHOR)
             alone = np.diag(both)
             joint = np.array([[total - alone[:, None] - alone[None, :] + both, alone[None, :] - both], [alone[:, None] - both, both]])
-            p = (joint + 0.25) / (total + 1)  # p[a, b, i, j]: voter i says a, voter j says b
+            p = (np.maximum(joint, 0) + 0.25) / (total + 1)  # p[a, b, i, j]: voter i says a, voter j says b
             single = (np.array([total - alone, alone]) + 0.5) / (total + 1)
             shared += total * (p * np.log(p / (single[:, None, :, None] * single[None, :, None, :]))).sum(axis=(0, 1))
-            tables.append((p, single, total))
-        parent, near = np.full(m, -1), shared[0].copy()
-        source, left = np.zeros(m, int), set(range(1, m))
-        while left:
-            j = max(left, key=lambda x: near[x])
-            parent[j] = source[j]
-            left.remove(j)
-            for x in left:
-                if shared[j, x] > near[x]:
-                    near[x], source[x] = shared[j, x], j
-        for p, single, total in tables:
-            log = np.full(len(v), np.log((total + 1) / (n.sum() + 2)))
-            for j in range(m):
-                says = votes[:, j]
-                if parent[j] < 0:
-                    log += np.log(single[says, j])
-                else:
-                    given = votes[:, parent[j]]
-                    log += np.log(p[given, says, parent[j], j] / p[given, :, parent[j], j].sum(axis=1))
-            scores.append(log)
-        toxic = 1 / (1 + np.exp(np.clip(scores[0] - scores[1], -500, 500)))
-    # Labelled texts with just the same votes say more than the model.
-    places = {p.tobytes(): i for i, p in enumerate(votes)}
-    sums = np.column_stack([toxic, 1 - toxic])
+            tables.append((p, single))
+        parent, near, left = np.zeros(m, int), shared[0].copy(), np.arange(m) > 0
+        while left.any():
+            j = int(np.where(left, near, -np.inf).argmax())
+            left[j] = False
+            closer = left & (shared[j] > near)
+            near[closer], parent[closer] = shared[j, closer], j
+        logs = []
+        for p, single in tables:
+            pairs = p[:, :, parent, np.arange(m)]
+            log = np.log(pairs / pairs.sum(axis=1, keepdims=True)).transpose(2, 0, 1)
+            log[0] = np.log(single[:, 0])  # the first voter has no parent
+            logs.append(log)
+        before, odds = odds, logs[0] - logs[1]
+        prior = float(np.log((sums[0, -1, -1] + 1) / (sums[1, -1, -1] + 1)))
+        model = partial(chances, odds=odds, parent=parent, prior=prior)
+        if np.abs(odds - before).max() < SETTLED:
+            break
+    seen: dict[bytes, np.ndarray] = {}
     for pattern, label in zip(known, labels):
-        if (i := places.get(pattern.tobytes())) is not None:
-            sums[i] += (1, 0) if label else (0, MISTAKE)
-    return sums[:, 0] / sums.sum(axis=1)
+        seen[pattern.tobytes()] = seen.get(pattern.tobytes(), np.zeros(2)) + ((1, 0) if label else (0, MISTAKE))
+
+    def chance(votes: np.ndarray) -> np.ndarray:
+        """Labelled texts with just the same votes say more than the model."""
+        toxic = model(votes)
+        sums = np.column_stack([toxic, 1 - toxic]) + np.array([seen.get(v.tobytes(), np.zeros(2)) for v in votes]).reshape(-1, 2)
+        return sums[:, 0] / sums.sum(axis=1)
+
+    return chance
 
 
 def fit_classifier(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -240,9 +260,21 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, doc_id: str = "doc_i
                 rows_of, n = np.unique(votes_of(counts, times), axis=0, return_counts=True)
                 yield pa.record_batch([pa.array([r.tobytes() for r in rows_of], pa.binary()), pa.array(n)], ["votes", "n"])
 
-    patterns = given.select("text").mapInArrow(vote, "votes binary, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
-    votes = np.array([np.frombuffer(r.votes, np.int8) for r in patterns]).reshape(len(patterns), -1)
-    posterior = dict(zip((bytes(r.votes) for r in patterns), label_model(votes, np.array([r.n for r in patterns], float), known_votes, known_toxic))) if patterns else {}
+    given.select("text").mapInArrow(vote, "votes binary, n long").groupBy("votes").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/votes")
+    patterns = spark.read.schema("votes binary, n long").parquet(f"{folder}/votes")
+    voters = known_votes.shape[1]
+
+    def sums_of(chance) -> np.ndarray:
+        def add(batches):
+            total = np.zeros((2, voters + 1, voters + 1))
+            for batch in batches:
+                votes = np.frombuffer(b"".join(batch.column("votes").to_pylist()), np.int8).reshape(-1, voters)
+                total += vote_sums(votes, batch.column("n").to_numpy(), chance(votes))
+            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+        return sum((np.frombuffer(r.sums).reshape(2, voters + 1, voters + 1) for r in patterns.mapInArrow(add, "sums binary").collect()), np.zeros((2, voters + 1, voters + 1)))
+
+    posterior = label_model(sums_of, known_votes, known_toxic)
 
     # Rows for the classifier: those with the smallest hashed ids.
     chosen = given.select("doc_id").orderBy(order, "doc_id").limit(TRAINED).distinct()
@@ -253,8 +285,8 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, doc_id: str = "doc_i
                 yield pa.record_batch([pa.array(list(counts_of(rows.column("text"), lexicon)), pa.list_(pa.int64()))], ["counts"])
 
     rows = given.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(count, "counts array<long>").limit(2 * TRAINED).toArrow()
-    counts = np.array(rows.column("counts").to_pylist(), np.int64).reshape(-1, len(lexicon) + 1)
-    targets = np.array([posterior[v.tobytes()] for v in votes_of(counts, times)])
+    counts = rows.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, len(lexicon) + 1)
+    targets = posterior(votes_of(counts, times))
     return Model(lexicon, times, fit_classifier(features_of(counts, times), targets))
 
 
