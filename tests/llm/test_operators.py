@@ -168,6 +168,13 @@ def test_top_products_are_exact(spark):
     assert sorted(map(tuple, top_products.top_products(table, F.col("vec_id") % 20 == 0).collect())) == sorted(expected)
 
 
+def test_a_query_id_with_an_invalid_row_uses_its_valid_one(spark):
+    rows = [(0, [None, 1.0]), (0, [1.0, 2.0]), (20, [float("-inf"), 1.0]), (20, [2.0, 1.0]), (1, [3.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = top_products.top_products(table, F.col("vec_id") % 20 == 0, k=1, scale=1).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 5), (20, 1, 1, 7)]
+
+
 def test_license_templates(spark):
     cases = {
         "Licensed under the Apache License, Version 2.0.": "apache-2.0",

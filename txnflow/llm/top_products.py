@@ -103,6 +103,8 @@ def top_products(table: DataFrame, is_query: Column, vec_id: str = "vec_id", vec
     spark = table.sparkSession
     rows = table.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").alias("vector")).where("vec_id is not null and vector is not null")
     queries = table.where(is_query).select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").alias("vector")).where("vec_id is not null and vector is not null")
+    # Nulls sort first, so rows that take no part must go before one is chosen per id.
+    queries = queries.where((F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < float("inf"))))
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() * 2 // QUERY_BLOCK))
     found = None
