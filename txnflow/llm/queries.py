@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnflow.llm import bpe, common_lines, language_model, licenses, packing, quality, repeats, simhash, top_products, toxicity
+from txnflow.llm import bpe, common_lines, language_model, licenses, packing, prefix_trie, quality, repeats, simhash, source_mix, target_sampling, top_products, toxicity
 from txnflow.session import shared_work_dir
 from txnflow.sources.tables import read_table
 
@@ -97,3 +97,33 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score, with a fifth of the documents held out of training."""
     out = toxicity.score(_documents(spark, tables_dir), toxicity_model(spark, tables_dir)).select("document.doc_id", "score")
     return out.select("doc_id", _share_of_ids(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def with_shared_openings(paths: DataFrame) -> DataFrame:
+    """Give each five neighbouring conversations the opening of the first, as if they were branches of one chat.
+
+    Up to eight of a conversation's first turns, by a checksum of its id, are replaced.
+    """
+    first = F.col("conv_id") - F.pmod("conv_id", F.lit(5))
+    shared = F.pmod(F.crc32(F.col("conv_id").cast("string").cast("binary")), F.lit(9)).cast("int")
+    opening = F.first(F.when(F.col("conv_id") == first, F.slice("path", 1, 8)), ignorenulls=True).over(Window.partitionBy(first))
+    rest = F.slice("path", shared + 1, F.greatest(F.size("path") - shared, F.lit(0)))
+    return paths.select("conv_id", F.concat(F.coalesce(F.slice(opening, 1, shared), F.slice("path", 1, 0)), rest).alias("path"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures for every distinct beginning of the conversations, in which groups of five share their openings."""
+    paths = prefix_trie.conversation_paths(read_table(spark, tables_dir, "conversations"))
+    return prefix_trie.prefix_trie(with_shared_openings(paths))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 5, 2 and 1 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    mix = source_mix.mix_sources(docs, lambda sources: [(5, 2, 1)[i % 3] for i in range(len(sources))])
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words are like the benchmark's."""
+    return target_sampling.sample_like(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
