@@ -23,7 +23,7 @@ COUNT_TEXT_REGEX = r"^[+-]?\d+\z"
 # A line is blank when it is empty or holds only white space.
 BLANK_REGEX = r"^(?U)\s*$"
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def _col(c: Column | str) -> Column:
@@ -92,7 +92,7 @@ def coerce_amount(m: Column, t: Column | None = None) -> tuple[Column, Column]:
     """(value, ok) for an amount: numbers as doubles, numeric text parsed, null kept."""
     t = variant_type(m) if t is None else t
     as_text = F.try_variant_get(m, "$", "string")
-    numeric = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL") | t.isin(*_INTEGER_TYPES)
+    numeric = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL") | t.isin(*INTEGER_TYPES)
     value = (
         F.when(numeric, F.try_variant_get(m, "$", "double"))
         .when((t == "STRING") & as_text.rlike(AMOUNT_TEXT_REGEX), as_text.try_cast("double"))
@@ -108,7 +108,7 @@ def coerce_count(m: Column, t: Column | None = None) -> tuple[Column, Column]:
     as_text = F.try_variant_get(m, "$", "string")
     fractional = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
     value = (
-        F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(m, "$", "bigint").try_cast("int"))
+        F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(m, "$", "bigint").try_cast("int"))
         .when(fractional, F.try_variant_get(m, "$", "double").try_cast("int"))
         .when((t == "STRING") & as_text.rlike(COUNT_TEXT_REGEX), as_text.try_cast("int"))
     )

@@ -6,6 +6,9 @@ pass or a fail.  A contract is an ordered list of expectations.  Evaluating it
 is a single ``groupBy(...).agg(...)`` over the batch -- one scan for every
 expectation together -- unpivoted to one report row per expectation.  The gate
 reads that small report and raises one error naming every failure.
+
+Expectations about single values also work row by row: :func:`failed_checks` names
+those that a row breaks, so that offending rows can be set aside.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ class Expectation:
     observe: Callable[[], Column]
     holds: Callable[[Column], Column]
     describe: str
+    broken_by: Callable[[], Column] | None = None
+    """Whether a row breaks the expectation (never null); None for expectations about a whole batch."""
 
 
 def row_count_between(min_rows: int | None = 1, max_rows: int | None = None) -> Expectation:
@@ -60,37 +65,25 @@ def row_count_between(min_rows: int | None = 1, max_rows: int | None = None) ->
     )
 
 
-def _none_observed(observed: Column) -> Column:
-    return observed == F.lit(0)
+def _no_row_breaks(name: str, column: str, broken: Callable[[], Column], describe: str) -> Expectation:
+    return Expectation(name, column, lambda: F.count_if(broken()), lambda observed: observed == F.lit(0), describe, broken)
 
 
 def not_null(column: str) -> Expectation:
     """No null in ``column``; NaN is a value and passes."""
-    return Expectation(
-        "not_null", column, lambda: F.count_if(F.col(column).isNull()), _none_observed, f"{column} not null"
-    )
+    return _no_row_breaks("not_null", column, lambda: F.col(column).isNull(), f"{column} not null")
 
 
 def in_set(column: str, values: Sequence[str]) -> Expectation:
     """Every non-null value of ``column`` is in ``values`` (exact, case-sensitive); nulls pass."""
     vals = list(values)
-    return Expectation(
-        "in_set",
-        column,
-        lambda: F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(vals)),
-        _none_observed,
-        f"{column} in {vals}",
-    )
+    return _no_row_breaks("in_set", column, lambda: F.col(column).isNotNull() & ~F.col(column).isin(vals), f"{column} in {vals}")
 
 
 def between(column: str, low: float, high: float) -> Expectation:
     """Every non-null value lies in ``[low, high]``; nulls pass, NaN and infinities fail."""
-    return Expectation(
-        "between",
-        column,
-        lambda: F.count_if(F.col(column).isNotNull() & ~F.col(column).between(low, high)),
-        _none_observed,
-        f"{column} between {low} and {high}",
+    return _no_row_breaks(
+        "between", column, lambda: F.col(column).isNotNull() & ~F.col(column).between(low, high), f"{column} between {low} and {high}"
     )
 
 
@@ -105,6 +98,12 @@ def transaction_contract() -> list[Expectation]:
     ]
 
 
+def failed_checks(expectations: Sequence[Expectation]) -> Column:
+    """The names of the expectations that a row breaks, in declaration order; an empty array when there are none."""
+    broken = [F.when(e.broken_by(), F.lit(e.name)) for e in expectations if e.broken_by is not None]
+    return F.filter(F.array(*broken), lambda name: name.isNotNull())
+
+
 def contract_report(
     df: DataFrame,
     expectations: Sequence[Expectation],

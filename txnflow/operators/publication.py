@@ -56,6 +56,22 @@ def publication_status(raw: DataFrame, batch_col: str = BATCH_COL, clean: DataFr
     )
 
 
+def latest_published(raw: DataFrame) -> str | None:
+    """The latest landing day whose batch passes the contract.
+
+    Looks at the latest day first, then at 2, 4, 8 ... earlier ones at a time.
+    """
+    days = sorted((r[0] for r in batch_days(raw).collect()), reverse=True)
+    start, size = 0, 1
+    while start < len(days):
+        status = publication_status(raw.where(F.col(BATCH_COL).isin(days[start : start + size])))
+        found = status.where("published").agg(F.max(BATCH_COL)).first()[0]
+        if found is not None:
+            return found
+        start, size = start + size, size * 2
+    return None
+
+
 def published_rows(raw: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
     """Processed rows: the clean rows of every batch that passes the contract, tagged with it.
 

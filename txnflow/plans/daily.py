@@ -143,7 +143,7 @@ def process_landing_days(
         raise EmptyInputError(f"no raw rows for landing day(s) {sorted(set(days) - present)}")
     done_days: list[str] = []
     if resume:
-        done_days = sorted({r.last_processed_dt for r in read_run_log(spark, lake.run_log).collect()})
+        done_days = sorted(wanted & {r.last_processed_dt for r in read_run_log(spark, lake.run_log).collect()})
     pending = sorted(wanted - set(done_days))
 
     out = []

@@ -19,6 +19,7 @@ from txnflow.operators import model as M
 from txnflow.operators.model import category_slots, numeric_scales, score_requests, term_rows
 from txnflow.plans import ingest
 from txnflow.plans import model as P
+from txnflow.plans import salvage
 from txnflow.plans.daily import process_landing_day as run_landing_day
 from txnflow.plans.daily import process_landing_days
 from txnflow.plans.daily import write_daily_metrics
@@ -410,12 +411,22 @@ def process_landing_day(spark: SparkSession, tables_dir: str, landing_dt: str |
     Returns the day's snapshot metrics; its outputs land below the work folder.
     """
     raw = _raw(spark, tables_dir)
-    if landing_dt is None:
-        status = publication.publication_status(raw)
-        landing_dt = status.where("published").agg(F.max("landing_dt")).collect()[0][0]
+    landing_dt = landing_dt or publication.latest_published(raw)
     return run_landing_day(spark, raw, landing_dt, _lake(spark, work_dir))
 
 
+def salvage_failed_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Landing days that failed the contract: their good rows, published apart, and the quarantined ones with the checks they fail."""
+    return salvage.salvage_failed_days(spark, _raw(spark, tables_dir), _lake(spark, work_dir))
+
+
+def rebuild_from_sources(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Daily metrics of a lake rebuilt from all REST, file and topic records, each transaction counted once."""
+    work = work_dir or shared_work_dir(spark)
+    messages = _messages_stream(spark, tables_dir)
+    return salvage.rebuild_from_sources(spark, _pulls(spark, tables_dir), _lines(spark, tables_dir), messages, LakePaths.under(work), f"{work}/checkpoints/rebuild")
+
+
 def process_all_landing_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Backfill every landing day in order and report which days published."""
     return process_landing_days(spark, _raw(spark, tables_dir), _lake(spark, work_dir))

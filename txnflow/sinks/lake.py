@@ -10,7 +10,9 @@ over several tasks and files instead of one straggler.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -41,13 +43,18 @@ class LakePaths:
     predictions: str
     models: str
     rejects: str
+    #: Rows that break the contract, rows saved from days that failed it, and transactions kept once over all days.
+    quarantine: str
+    salvaged: str
+    transactions: str
 
     @classmethod
     def under(cls, root: str) -> "LakePaths":
         def p(name: str) -> str:
             return root.rstrip("/") + "/" + name
 
-        return cls(p("raw"), p("processed"), p("metrics"), p("snapshots"), p("run_log"), p("predictions"), p("models"), p("rejects"))
+        return cls(p("raw"), p("processed"), p("metrics"), p("snapshots"), p("run_log"), p("predictions"), p("models"), p("rejects"),
+                   p("quarantine"), p("salvaged"), p("transactions"))
 
 
 def _dynamic(df: DataFrame, cols: list[str]):
@@ -117,6 +124,36 @@ def empty_partitions(like: DataFrame, root: str, cols: list[str], values: set[tu
         nothing.write.mode("overwrite").parquet(f"{root}/{folder}")
 
 
+def data_files(spark: SparkSession, root: str, fmt: str = "parquet") -> set[str]:
+    """The files of a table, none when it does not exist."""
+    try:
+        return set(spark.read.schema("value string").format(fmt).load(root).inputFiles())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
+def partition_of(file: str) -> dict[str, str]:
+    """The partition values in a data file's path."""
+    folders = [part.split("=", 1) for part in unquote(file).split("/")[:-1] if "=" in part]
+    return {name: unquote(value) for name, value in folders}
+
+
+def replace_partitions(df: DataFrame, root: str, cols: list[str], within: Callable[[dict[str, str]], bool] = lambda values: True) -> None:
+    """Write a Parquet table; partitions that ``df`` no longer fills lose their rows if ``within`` holds for their values.
+
+    A partition is known to be old when its files outlive the write, so nothing is computed twice.
+    """
+    spark = df.sparkSession
+    before = data_files(spark, root)
+    _dynamic(df, cols).option("compression", "snappy").parquet(root)
+    old = before & data_files(spark, root) if before else set()
+    nothing = spark.createDataFrame([], df.drop(*cols).schema)
+    for folder in sorted({unquote(f.rsplit("/", 1)[0]) for f in old if within(partition_of(f))}):
+        nothing.write.mode("overwrite").parquet(folder)
+
+
 def write_by_day(df: DataFrame, root: str, day_col: str = "dt") -> None:
     """Write a table partitioned by day, replacing the days present in ``df`` (metrics, predictions)."""
     _dynamic(df, [day_col]).option("compression", "snappy").parquet(root)

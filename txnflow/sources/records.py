@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.json import coerce_amount, coerce_count, coerce_text, is_object, member, variant_type
+from txnflow.functions.json import INTEGER_TYPES, coerce_amount, coerce_count, coerce_text, is_object, member, variant_type
 from txnflow.schema import RECORD_FIELDS, TEXT_FIELDS
 
 
@@ -79,3 +79,25 @@ def validate_objects(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
 
 def record_columns() -> list[Column]:
     return [F.col(c) for c in RECORD_FIELDS]
+
+
+def typed_records(rec: DataFrame) -> DataFrame:
+    """The eight fields read with the record schema from rows that hold a JSON object in ``_v``.
+
+    A missing key or JSON null gives null; a JSON string where a number is
+    expected, or any fraction or string for ``item_count``, gives null for that
+    field only; text fields holding other JSON values keep their JSON text.
+    """
+    v = F.col("_v")
+    cols = []
+    for name in RECORD_FIELDS:
+        m = member(v, name)
+        t = variant_type(m)
+        if name in TEXT_FIELDS:
+            cols.append(coerce_text(m).alias(name))
+        elif name == "amount":
+            numeric = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL") | t.isin(*INTEGER_TYPES)
+            cols.append(F.when(numeric, F.try_variant_get(m, "$", "double")).alias(name))
+        else:
+            cols.append(F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(m, "$", "int")).alias(name))
+    return rec.select(*[c for c in rec.columns if not c.startswith("_")], *cols)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnflow.schema import RECORD_SCHEMA
+from txnflow.functions.json import parse_lenient
+from txnflow.schema import RECORD_FIELDS, RECORD_SCHEMA
+from txnflow.sources.records import typed_records
 
 
 class EmptyInputError(ValueError):
@@ -47,12 +49,18 @@ def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     Read with the fixed record schema (never inferred): a missing key or JSON null
     gives null, and a value of the wrong JSON type gives null for that field only.
     Partition values stay text.
+
+    Records that Spark wrote are in ``.json`` files, where a quoted "Infinity" is the number.
+    Message texts landed as received are in ``.txt`` files, where it is a text and no amount.
     """
-    schema = T.StructType(
-        list(RECORD_SCHEMA.fields)
-        + [T.StructField(c, T.StringType()) for c in ("landing_dt", "source", "batch")]
-    )
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(root)
+    places = ["landing_dt", "source", "batch"]
+    schema = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in places])
+    written = spark.read.schema(schema).option("mode", "PERMISSIVE").option("pathGlobFilter", "*.json*").json(root)
+    texts = spark.read.option("pathGlobFilter", "*.txt*").text(root)
+    if not set(places) <= set(texts.columns):
+        return written
+    received = typed_records(texts.select(parse_lenient("value").alias("_v"), *places))
+    return written.unionByName(received.select(*RECORD_FIELDS, *places))
 
 
 def read_processed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

@@ -11,15 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.json import coerce_text, is_object, member, parse_lenient, string_member, variant_type
+from txnflow.functions.json import is_object, parse_lenient, string_member
 from txnflow.functions.time import parse_event_time, utc_day, utc_today
-from txnflow.schema import RECORD_FIELDS, TEXT_FIELDS
+from txnflow.sources.records import typed_records
 
 MESSAGE_KEYS = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
-
 def decoded(messages: DataFrame) -> DataFrame:
     """Messages with their text, parsed value and reason (null for a record message)."""
     valid = F.is_valid_utf8(F.col("value"))
@@ -38,6 +35,11 @@ def record_messages(messages: DataFrame) -> DataFrame:
     return decoded(messages).where(F.col("reason").isNull())
 
 
+def topic_records(messages: DataFrame) -> DataFrame:
+    """Record messages with their eight fields, read as the raw zone reads them."""
+    return typed_records(record_messages(messages))
+
+
 def stream_decode(messages: DataFrame) -> DataFrame:
     """Record messages: partition, offset and the object's string ``transaction_id``."""
     return record_messages(messages).select(
@@ -63,28 +65,6 @@ def landing_day_route(messages: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(rec: DataFrame) -> DataFrame:
-    """The eight fields read with the record schema from record messages.
-
-    A missing key or JSON null gives null; a JSON string where a number is
-    expected, or any fraction or string for ``item_count``, gives null for that
-    field only; text fields holding other JSON values keep their JSON text.
-    """
-    v = F.col("_v")
-    cols = []
-    for name in RECORD_FIELDS:
-        m = member(v, name)
-        t = variant_type(m)
-        if name in TEXT_FIELDS:
-            cols.append(coerce_text(m).alias(name))
-        elif name == "amount":
-            numeric = (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL") | t.isin(*_INTEGER_TYPES)
-            cols.append(F.when(numeric, F.try_variant_get(m, "$", "double")).alias(name))
-        else:
-            cols.append(F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(m, "$", "int")).alias(name))
-    return rec.select(*[c for c in rec.columns if not c.startswith("_")], *cols)
-
-
 def stream_redeliveries(messages: DataFrame) -> DataFrame:
     """Redeliveries: messages whose value repeats an earlier message's value byte for byte.
 

@@ -14,14 +14,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.functions.json import parse_lenient
 from txnflow.functions.time import utc_today
 from txnflow.operators import model as M
 from txnflow.operators.clean import DEDUPE_ORDER, dedupe_by_key, row_clean
 from txnflow.operators.metrics import daily_metrics
 from txnflow.schema import RECORD_FIELDS
 from txnflow.sinks.lake import replace_days
-from txnflow.streaming.decode import decoded, event_day, typed_records
+from txnflow.sources.tables import read_raw_zone
+from txnflow.streaming.decode import decoded, event_day, topic_records
 
 FLUSH_SECONDS = 5
 
@@ -103,8 +103,7 @@ def stream_daily_metrics(
     messages were split into micro-batches.  The state grows with the number of
     transaction ids and is kept on disk by the RocksDB state store.
     """
-    rec = typed_records(decoded(messages).where(F.col("reason").isNull()))
-    copies = row_clean(rec).select(*RECORD_FIELDS, "event_ts", "dt")
+    copies = row_clean(topic_records(messages)).select(*RECORD_FIELDS, "event_ts", "dt")
     best = copies.groupBy("transaction_id").agg(
         F.min(F.struct(*DEDUPE_ORDER, "dt")).alias("best"), F.collect_set("dt").alias("days")
     )
@@ -173,10 +172,8 @@ def run_to_end(query) -> None:
 
 
 def read_landed(spark: SparkSession, raw_root: str, source: str = "kafka") -> DataFrame:
-    """The landed message texts of one source, read with the record schema."""
-    lines = spark.read.text(raw_root).where(F.col("source") == F.lit(source))
-    rec = lines.select("landing_dt", "source", parse_lenient("value").alias("_v"))
-    return typed_records(rec).select(*RECORD_FIELDS, "landing_dt", "source")
+    """The landed records of one source."""
+    return read_raw_zone(spark, raw_root).where(F.col("source") == F.lit(source)).select(*RECORD_FIELDS, "landing_dt", "source")
 
 
 def materialize(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
