@@ -32,7 +32,7 @@ from txnflow.sinks.lake import LakePaths, OutputFormatError, write_processed
 from txnflow.sinks.messages import encode_records
 from txnflow.sources import files, rest
 from txnflow.sources.tables import read_raw_zone
-from txnflow.streaming import decode, jobs
+from txnflow.streaming import decode, flushes, jobs
 from txnflow.streaming.jobs import materialize, run_to_end
 from txnflow.streaming.sources import table_stream
 
@@ -503,16 +503,19 @@ def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | N
     return jobs.read_landed(spark, f"{work}/raw")
 
 
-def stream_micro_batches(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = 500) -> DataFrame:
-    """Land the topic in flushes of at most ``max_records`` records; report each landed file."""
+def stream_micro_batches(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = flushes.MAX_RECORDS, max_seconds: float = flushes.MAX_SECONDS
+) -> DataFrame:
+    """Land the topic in flushes of at most ``max_records`` records or every ``max_seconds``; the records of each landed batch."""
     work = work_dir or shared_work_dir(spark)
-    q = jobs.land_stream_messages(
-        _messages_stream(spark, tables_dir), f"{work}/raw", f"{work}/stream_rejects", f"{work}/checkpoints/land",
-        max_records=max_records,
-    )
-    jobs.run_to_end(q)
-    landed = read_raw_zone(spark, f"{work}/raw").withColumn("file", F.input_file_name())
-    return landed.groupBy("landing_dt", "batch", "file").agg(F.count(F.lit(1)).alias("records"))
+    stream = _messages_stream(spark, tables_dir)
+    jobs.run_to_end(jobs.land_stream_flushes(stream, f"{work}/raw", f"{work}/checkpoints/flushes", max_records=max_records, max_seconds=max_seconds))
+    return read_raw_zone(spark, f"{work}/raw").groupBy("landing_dt", "batch").agg(F.count(F.lit(1)).alias("records"))
+
+
+def stream_flush_replay(spark: SparkSession, tables_dir: str, max_records: int = flushes.MAX_RECORDS, max_seconds: float = flushes.MAX_SECONDS) -> DataFrame:
+    """What each flush of the topic's records would land under these limits, and what would cause it."""
+    return flushes.replay_flushes(decode.record_messages(_messages(spark, tables_dir)), max_records, max_seconds)
 
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

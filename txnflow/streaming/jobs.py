@@ -22,6 +22,7 @@ from txnflow.schema import RECORD_FIELDS
 from txnflow.sinks.lake import replace_days
 from txnflow.sources.tables import read_raw_zone
 from txnflow.streaming.decode import decoded, event_day, topic_records
+from txnflow.streaming.flushes import MAX_RECORDS, MAX_SECONDS, in_flushes
 
 FLUSH_SECONDS = 5
 
@@ -44,34 +45,21 @@ def land_stream_messages(
     rejects_root: str,
     checkpoint: str,
     stream_name: str = "topic",
-    max_records: int = 0,
     flush_seconds: int = FLUSH_SECONDS,
     available_now: bool = True,
 ):
     """Land every record message's text under ``landing_dt=/source=kafka/batch=`` and set rejects aside.
 
     Each record is routed by its own UTC event day (today when its time does not
-    parse).  Micro-batches fire every ``flush_seconds``; landed files hold at most
-    ``max_records`` records, or any number if it is 0 (on the live topic, also cap each micro-batch with
-    ``maxOffsetsPerTrigger``).  Returns the started query.
+    parse).  Micro-batches fire every ``flush_seconds``, and each is one landing batch
+    (on the live topic, cap it with ``maxOffsetsPerTrigger``).  Returns the started query.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tag = f"kafka-{stream_name}-{batch_id:010d}"
-            rec = batch.where(F.col("reason").isNull())
-            landed = rec.select(
-                F.translate("text", "\r\n", "  ").alias("value"),  # JSON has line breaks between tokens only
-                "landing_dt",
-                F.lit("kafka").alias("source"),
-                F.lit(tag).alias("batch"),
-            )
-            (
-                _overwrite_partition(landed, raw_root, ["landing_dt", "source", "batch"])
-                .option("maxRecordsPerFile", max_records)
-                .text(raw_root)
-            )
+            _land_texts(batch.where(F.col("reason").isNull()).withColumn("batch", F.lit(tag)), raw_root)
             rejects = batch.where(F.col("reason").isNotNull()).select(
                 "kafka_partition", "kafka_offset", "kafka_ts", "reason", F.lit(tag).alias("batch")
             )
@@ -79,10 +67,49 @@ def land_stream_messages(
         finally:
             batch.unpersist()
 
-    # Routed in the stream's own plan: there, today is the recorded time of the
-    # micro-batch, so a replay after midnight writes to the same day.
-    routed = decoded(messages).withColumn("landing_dt", F.coalesce(event_day(F.col("_v")), utc_today()))
-    return _start(routed, handle, checkpoint, available_now, flush_seconds, None)
+    return _start(_routed(messages), handle, checkpoint, available_now, flush_seconds, None)
+
+
+def land_stream_flushes(
+    messages: DataFrame,
+    raw_root: str,
+    checkpoint: str,
+    stream_name: str = "topic",
+    max_records: int = MAX_RECORDS,
+    max_seconds: float = MAX_SECONDS,
+    trigger_seconds: int = 1,
+    available_now: bool = True,
+):
+    """Land record messages like :func:`land_stream_messages`, but one landing batch per flush of a topic partition.
+
+    A flush holds at most ``max_records`` records, and ends ``max_seconds`` after the one
+    before it.  One that is still open is written too, and replaced when it has
+    grown, so a stop leaves nothing behind.  Messages that are not records are skipped.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = F.format_string(f"kafka-{stream_name}-%03d-%010d", "kafka_partition", "flush")
+        _land_texts(batch.select(F.col("value").alias("text"), "landing_dt", tag.alias("batch")), raw_root)
+
+    records = _routed(messages).where(F.col("reason").isNull())
+    records = records.select("kafka_partition", "kafka_offset", F.unix_micros("kafka_ts").alias("ts"), F.col("text").alias("value"), "landing_dt")
+    return _start(in_flushes(records, max_records, max_seconds), handle, checkpoint, available_now, trigger_seconds, None)
+
+
+def _routed(messages: DataFrame) -> DataFrame:
+    """Decoded messages with their landing day.
+
+    Routed in the stream's own plan: there, today is the recorded time of the
+    micro-batch, so a replay after midnight writes to the same day.
+    """
+    return decoded(messages).withColumn("landing_dt", F.coalesce(event_day(F.col("_v")), utc_today()))
+
+
+def _land_texts(records: DataFrame, raw_root: str) -> None:
+    """Write message texts (text, landing_dt, batch) over the landing batches they belong to."""
+    one_line = F.translate("text", "\r\n", "  ")  # JSON has line breaks between tokens only
+    landed = records.select(one_line.alias("value"), "landing_dt", F.lit("kafka").alias("source"), "batch")
+    _overwrite_partition(landed, raw_root, ["landing_dt", "source", "batch"]).text(raw_root)
 
 
 def stream_daily_metrics(
