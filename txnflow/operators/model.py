@@ -15,7 +15,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +40,17 @@ TERM_TYPE = T.StructType(
 
 
 class TrainingDataError(ValueError):
-    """Raised when a training set is empty, has one class, or holds non-finite values."""
+    """Raised when a training set is empty, has one class, lacks a configured column, or holds non-finite values."""
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """What a model learns from and what it predicts: that the amount reaches the threshold."""
+
+    numeric: tuple[str, ...] = tuple(NUMERIC_FEATURES)
+    categorical: tuple[str, ...] = tuple(CATEGORICAL_FEATURES)
+    label: str = LABEL_COLUMN
+    threshold: float = HIGH_VALUE_THRESHOLD
 
 
 @dataclass
@@ -96,8 +107,6 @@ def category_slots(train: DataFrame, categorical: Sequence[str] = CATEGORICAL_FE
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in categorical]))
     ).select("col.*")
     distinct = pairs.where(F.col("category").isNotNull()).distinct()
-    from pyspark.sql import Window
-
     w = Window.partitionBy("column_name").orderBy("category")
     return distinct.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
 
@@ -159,7 +168,9 @@ def fit_logistic(
 
     MLlib minimises ``mean(log loss) + regParam * ||w||^2 / 2``; dividing the
     objective by the row count gives ``regParam = 1 / n``.  Standardisation is off
-    so the penalty applies to the weights of the features as given.
+    so the penalty applies to the weights of the features as given.  Rows with equal
+    features and label go in once, with their number as weight: each of the solver's many
+    passes reads as many rows as there are different ones.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
@@ -168,13 +179,13 @@ def fit_logistic(
         raise TrainingDataError("the training set is empty")
     if spec.positives in (0, spec.rows):
         raise TrainingDataError("the training set holds a single class")
-    data = train.select(
-        array_to_vector(F.array(*feature_columns(spec))).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
+    different = train.groupBy(*spec.numeric, *spec.categorical, F.col(label).cast("double").alias("_label")).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
+    data = different.select(array_to_vector(F.array(*feature_columns(spec))).alias("features"), F.col("_label").alias("label"), F.col("_rows").alias("rows"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="rows",
         maxIter=max_iter,
         tol=tol,
         regParam=1.0 / spec.rows,
@@ -183,7 +194,10 @@ def fit_logistic(
         fitIntercept=True,
         family="binomial",
     )
-    fitted = lr.fit(data)
+    try:
+        fitted = lr.fit(data)
+    finally:
+        data.unpersist()
     weights = [float(w) for w in fitted.coefficients.toArray()]
     model = LinearModel(float(fitted.intercept), model_terms(spec, weights))
     model.fitted = fitted
@@ -297,3 +311,55 @@ def score_requests(requests: DataFrame, model: LinearModel, keep: Sequence[str]
         F.when(ok, F.lit(model.model_dt)).cast("string").alias("model_dt"),
         reason.alias("reject_reason"),
     )
+
+
+def softplus(x: Column) -> Column:
+    """``ln(1 + e**x)`` without overflow: the log loss of a margin."""
+    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
+
+
+def compare_models(rows: DataFrame, models: Sequence[tuple[int, LinearModel, float]], folder: str, day: str = "dt", amount: str = "amount") -> DataFrame:
+    """Test models, given as (id, model, label threshold), on the rows of the days after each one's own.
+
+    Columns: model_id, test_rows, positives, predicted, hits (both), log_loss and auc.  The
+    AUC is the share of (positive, negative) pairs that the margin puts in order, equal
+    margins counting half.  Rows are read once for all models and counted per model and
+    margin; sorted ranges of these counts are added up with what lies before each.
+    ``folder`` takes the counts.
+    """
+    spark = rows.sparkSession
+    tests = []
+    for number, model, threshold in models:
+        label, z = F.col(amount) >= F.lit(threshold), margin(model)
+        test = F.struct(F.lit(number).cast("long").alias("model_id"), z.alias("z"), label.alias("positive"))
+        tests.append(F.when(F.col(day) > F.lit(model.model_dt), test))
+    known = spark.createDataFrame([(n,) for n, _, _ in models], "model_id long")
+    if not tests:
+        return known.selectExpr("model_id", *[f"0L AS {c}" for c in ("test_rows", "positives", "predicted", "hits")], "double(NULL) AS log_loss", "double(NULL) AS auc")
+    margins = rows.select(F.explode(F.array_compact(F.array(*tests))).alias("t")).select("t.*")
+    counts = margins.groupBy("model_id", "z").agg(F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg"))
+    counts.repartitionByRange("model_id", "z").withColumn("range", F.spark_partition_id()).write.parquet(f"{folder}/margins")
+    counts = spark.read.parquet(f"{folder}/margins")
+
+    before = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy("model_id", "range").agg(F.sum("neg").alias("n"))
+    ranges = ranges.select("model_id", "range", (F.sum("n").over(before.partitionBy("model_id").orderBy("range")) - F.col("n")).alias("lower"))
+    inside = F.sum("neg").over(before.partitionBy("model_id", "range").orderBy("z")) - F.col("neg")
+    ranked = counts.withColumn("inside", inside).join(ranges, ["model_id", "range"])
+    whole = lambda c: c.cast("decimal(18,0)")
+    # Twice the pairs in order, so that half a pair is a whole number.
+    ordered = F.sum(whole(F.col("pos")) * whole(2 * (F.col("lower") + F.col("inside")) + F.col("neg")))
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z")))
+    hit = score >= F.lit(DECISION_CUTOFF)
+    loss = F.sum(F.col("pos") * softplus(-F.col("z")) + F.col("neg") * softplus(F.col("z")))
+    sums = ranked.groupBy("model_id").agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("test_rows"), F.sum("pos").alias("positives"),
+        F.sum(F.when(hit, F.col("pos") + F.col("neg")).otherwise(0)).alias("predicted"), F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("hits"),
+        loss.alias("loss"), ordered.alias("ordered"),
+    )
+    negatives = F.col("test_rows") - F.col("positives")
+    pairs = 2.0 * F.col("positives").cast("double") * negatives.cast("double")
+    return known.join(sums, "model_id", "left").select(
+        "model_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("test_rows", "positives", "predicted", "hits")],
+        F.try_divide("loss", "test_rows").alias("log_loss"), F.try_divide(F.col("ordered").cast("double"), pairs).alias("auc"),
+    )

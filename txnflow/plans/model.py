@@ -4,19 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.time import parse_instant, utc_today
 from txnflow.operators import model as M
 from txnflow.operators.publication import training_rows
-from txnflow.schema import (
-    CATEGORICAL_FEATURES,
-    HIGH_VALUE_THRESHOLD,
-    LABEL_COLUMN,
-    NUMERIC_FEATURES,
-    RECORD_FIELDS,
-)
+from txnflow.schema import RECORD_FIELDS
 from txnflow.sinks.lake import write_by_day
 from txnflow.sources.tables import require_rows
 
@@ -47,30 +41,33 @@ def day_training_set(processed: DataFrame, day: str | None) -> DataFrame:
 
 
 def fit_day(
-    processed: DataFrame, day: str | None, threshold: float = HIGH_VALUE_THRESHOLD
+    processed: DataFrame, day: str | None, settings: M.TrainingSettings = M.TrainingSettings()
 ) -> tuple[M.LinearModel, M.FeatureSpec]:
     """Label, learn the features and fit the classifier on one event day (or all days)."""
     from pyspark import StorageLevel
 
+    missing = {*settings.numeric, *settings.categorical} - {*RECORD_FIELDS, "event_ts", "dt"}
+    if missing:
+        raise M.TrainingDataError(f"no such feature column(s): {sorted(missing)}")
     # The rows feed three passes (statistics, categories, the fit): keep them
     # for the duration of the fit instead of recomputing them from the raw zone.
-    train = M.threshold_label(day_training_set(processed, day), threshold).persist(StorageLevel.MEMORY_AND_DISK)
+    train = M.threshold_label(day_training_set(processed, day), settings.threshold, label=settings.label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        spec = M.learn_features(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, label=LABEL_COLUMN)
-        return M.fit_logistic(train, spec), spec
+        spec = M.learn_features(train, settings.numeric, settings.categorical, label=settings.label)
+        return M.fit_logistic(train, spec, settings.label), spec
     finally:
         train.unpersist()
 
 
-def model_meta_row(spark: SparkSession, model: M.LinearModel, day: str, threshold: float, trained_at: str) -> DataFrame:
+def model_meta_row(spark: SparkSession, model: M.LinearModel, day: str, settings: M.TrainingSettings, trained_at: str) -> DataFrame:
     return spark.createDataFrame(
         [
             (
                 day,
-                float(threshold),
-                LABEL_COLUMN,
-                list(NUMERIC_FEATURES),
-                list(CATEGORICAL_FEATURES),
+                float(settings.threshold),
+                settings.label,
+                list(settings.numeric),
+                list(settings.categorical),
                 model.intercept,
                 [(t["column_name"], t["category"], t["scale"], t["weight"]) for t in model.terms],
                 trained_at,
@@ -84,20 +81,22 @@ def train_high_value_model(
     spark: SparkSession,
     processed: DataFrame,
     models_root: str,
-    day: str,
-    threshold: float = HIGH_VALUE_THRESHOLD,
+    day: str | None,
+    settings: M.TrainingSettings = M.TrainingSettings(),
     now: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Fit on one event day and save the model with its lineage; returns the metadata row.
+    """Fit on one event day (all days when None) and save the model with its lineage; returns the metadata row.
 
     The fitted MLlib model and its metadata are written to ``current`` (replacing
     the previous model) and to ``dt=<day>`` (one copy per training day), and the
     metadata row is appended to the ``model_meta`` registry.  Nothing is saved
-    when the day has no rows or one class.
+    when the training set is empty or has one class, or a configured column does not exist.
+    A model of all days is kept under the latest one.
     """
-    model, _ = fit_day(processed, day, threshold)
+    model, _ = fit_day(processed, day, settings)
+    day = day or processed.agg(F.max("dt")).first()[0]
     trained_at = (now or _dt.datetime.now(_dt.timezone.utc)).astimezone(_dt.timezone.utc).replace(microsecond=0).isoformat()
-    meta = model_meta_row(spark, model, day, threshold, trained_at)
+    meta = model_meta_row(spark, model, day, settings, trained_at)
     for where in (f"{models_root}/current", f"{models_root}/dt={day}"):
         model.fitted.write().overwrite().save(f"{where}/model")
         meta.coalesce(1).write.mode("overwrite").json(f"{where}/meta")
@@ -128,6 +127,17 @@ def require_model(model_meta: DataFrame) -> M.LinearModel:
     return model
 
 
+def score_labelled(processed: DataFrame, meta: Row) -> DataFrame:
+    """Every training row with the label and score of a saved model, given its registry row.
+
+    Label, threshold and features are those that the row names, whatever today's defaults are.
+    """
+    rows = M.threshold_label(day_training_set(processed, None), meta["threshold_amount"], label=meta["label_column"])
+    used = dict.fromkeys(["transaction_id", "dt", meta["label_column"], *meta["numeric_columns"], *meta["categorical_columns"]])
+    scored = M.score(rows.select(*used), M.model_from_row(meta))
+    return scored.select("transaction_id", "dt", meta["label_column"], "high_value_score")
+
+
 def score_days(
     processed: DataFrame, model_meta: DataFrame, predictions_root: str | None, day: str | None = None
 ) -> DataFrame:

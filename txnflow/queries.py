@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators import audit, clean, contracts, metrics, publication
+from txnflow.operators import audit, clean, contracts, metrics, publication, schema_drift
 from txnflow.session import configure_session
 from txnflow.sources import tables
 from txnflow.operators import model as M
@@ -28,7 +28,7 @@ from txnflow.plans.model import choose_run_day as choose_day
 from txnflow.plans.model import day_training_set, fit_day, load_latest_model_report, require_model, score_days
 from txnflow.schema import ALLOWED_CURRENCIES, AMOUNT_MAX, AMOUNT_MIN, METRIC_KEYS, RECORD_FIELDS
 from txnflow.session import shared_work_dir
-from txnflow.sinks.lake import LakePaths, OutputFormatError, write_processed
+from txnflow.sinks.lake import LakePaths, OutputFormatError, export_partitioned, read_export, write_processed
 from txnflow.sinks.messages import encode_records
 from txnflow.sources import files, rest
 from txnflow.sources.tables import read_raw_zone
@@ -125,6 +125,20 @@ def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.duplicate_conflicts(_raw(spark, tables_dir))
 
 
+def export_partitioned_history(
+    spark: SparkSession, tables_dir: str, target: str | None = None, partition_by: tuple[str, ...] = ("payment_method", "dt"), mode: str = "append"
+) -> DataFrame:
+    """All clean transactions, exported as Parquet in folders by the given columns and read back."""
+    rows, target = clean.clean_transactions(_raw(spark, tables_dir)), target or f"{shared_work_dir(spark)}/export"
+    export_partitioned(rows, target, partition_by, mode)
+    return read_export(spark, target, rows.schema)
+
+
+def source_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and day: the fields that arrive, the types of their values, and record fields that are missing."""
+    return schema_drift.source_schema_drift(_pulls(spark, tables_dir), _lines(spark, tables_dir), _messages(spark, tables_dir))
+
+
 # --- contracts --------------------------------------------------------------------------
 
 
@@ -402,6 +416,21 @@ def publish_transactions(spark: SparkSession, tables_dir: str, dt: str | None =
     return encode_records(tables.processed_day_scan(processed, day))
 
 
+def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved model tested on the processed event days after its own."""
+    saved = tables.read_table(spark, tables_dir, "model_meta").collect()  # one row per model
+    models = [(m.model_id, M.model_from_row(m), m.threshold_amount) for m in saved]
+    return M.compare_models(day_training_set(_processed(spark, tables_dir), None), models, shared_work_dir(spark))
+
+
+def train_without_amount(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """High-value scores of all training rows by a model that never sees the amount, read back from where it was saved."""
+    settings = M.TrainingSettings(numeric=("item_count",), categorical=("payment_method", "country", "currency"))
+    processed, lake = _processed(spark, tables_dir), _lake(spark, work_dir)
+    P.train_high_value_model(spark, processed, lake.models, None, settings)
+    return P.score_labelled(processed, M.latest_model_row(P.read_model_registry(spark, lake.models)).first())
+
+
 # --- daily jobs ---------------------------------------------------------------------------
 
 
@@ -493,6 +522,11 @@ def stream_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.stream_event_lag(_messages(spark, tables_dir))
 
 
+def stream_late_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event days whose results change on a later arrival day, with the number of changed transactions."""
+    return decode.stream_late_restatement(_messages(spark, tables_dir))
+
+
 def land_stream_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the topic's record messages in a raw zone with a streaming query; read them back."""
     work = work_dir or shared_work_dir(spark)

@@ -10,7 +10,7 @@ over several tasks and files instead of one straggler.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnflow.schema import RECORD_FIELDS
 
@@ -154,6 +155,33 @@ def replace_partitions(df: DataFrame, root: str, cols: list[str], within: Callab
         nothing.write.mode("overwrite").parquet(folder)
 
 
+#: Folder columns of an export: this, then the name of the column they come from.
+FOLDER = "by_"
+
+
+def export_partitioned(df: DataFrame, target: str, partition_by: Sequence[str], mode: str = "append") -> None:
+    """Write a table as Parquet for others to read, in folders by any of its columns, in any order.
+
+    ``mode`` is ``append`` (add to what the target holds) or ``overwrite`` (replace it all).
+    The files hold every column as it is.  Folder names can't: there, empty text and null
+    are one, and other readers take "007" for a number.  So folders only sort the rows, by
+    columns named ``by_<column>``, which a filter can use to skip files.
+    """
+    unknown = [c for c in partition_by if c not in df.columns]
+    if unknown or mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown partition columns {unknown}" if unknown else f"unknown write mode {mode!r}")
+    # File systems limit the length of a folder's name.
+    folders = {FOLDER + c: F.substring(F.col(c).cast("string"), 1, 60) for c in partition_by}
+    out = df.withColumns(folders) if folders else df
+    writer = (out.hint("rebalance", *folders) if folders else out).write.mode(mode).option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*folders) if folders else writer).option("compression", "snappy").parquet(target)
+
+
+def read_export(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """An exported table with just the columns that were given to it."""
+    return spark.read.schema(schema).parquet(target).select(schema.names)
+
+
 def write_by_day(df: DataFrame, root: str, day_col: str = "dt") -> None:
     """Write a table partitioned by day, replacing the days present in ``df`` (metrics, predictions)."""
     _dynamic(df, [day_col]).option("compression", "snappy").parquet(root)

@@ -67,11 +67,15 @@ def _with_cells(df: DataFrame, out: str, width: int) -> DataFrame:
     return parsed.select(*df.columns, F.transform(cells, lambda c: F.coalesce(c, F.lit(""))).alias(out))
 
 
+def jsonl_values(file_lines: DataFrame) -> DataFrame:
+    """Every non-blank JSON-lines line, parsed, as the variant ``_v``."""
+    lines = file_lines.where((F.col("file_format") == "jsonl") & _not_blank())
+    return lines.select(*LINE_KEYS, parse_lenient("line").alias("_v"))
+
+
 def jsonl_checked(file_lines: DataFrame) -> DataFrame:
     """Every non-blank JSON-lines line with its rejection reason (null when accepted) and fields."""
-    lines = file_lines.where((F.col("file_format") == "jsonl") & _not_blank())
-    parsed = lines.select(*LINE_KEYS, parse_lenient("line").alias("_v"))
-    return validate_objects(parsed, "_v", LINE_KEYS)
+    return validate_objects(jsonl_values(file_lines), "_v", LINE_KEYS)
 
 
 def jsonl_source(file_lines: DataFrame) -> DataFrame:
@@ -94,6 +98,16 @@ def coerce_records(file_lines: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("line_id", *RECORD_FIELDS)
 
 
+def csv_line_counts(file_lines: DataFrame) -> DataFrame:
+    """Per CSV file and landing day: the header's ``names`` and the number of non-blank lines after it, ``records``."""
+    csv = file_lines.where(F.col("file_format") == "csv")
+    header_lines = csv.where(F.col("line_no") == 1).select("file_name", "line")
+    width = header_lines.agg(F.max(_field_count())).first()[0] or 1
+    lines = csv.where((F.col("line_no") > 1) & _not_blank()).groupBy("file_name", "landing_dt").agg(F.count(F.lit(1)).alias("records"))
+    headers = _with_cells(header_lines, "names", width).select("file_name", "names")
+    return lines.join(headers, "file_name", "left").withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
+
+
 def csv_checked(file_lines: DataFrame) -> DataFrame:
     """Every non-blank CSV data line with its rejection reason (null when accepted) and fields.
 

@@ -32,7 +32,8 @@ def unwrapped(rest_pulls: DataFrame) -> DataFrame:
     return staged.select("pull_id", "landing_dt", elements.alias("_elements"))
 
 
-def _elements(rest_pulls: DataFrame) -> DataFrame:
+def elements(rest_pulls: DataFrame) -> DataFrame:
+    """Every element of every usable body, as the variant ``_e``."""
     usable = unwrapped(rest_pulls).where(F.col("_elements").isNotNull())
     exploded = usable.select("pull_id", "landing_dt", F.posexplode("_elements").alias("_pos", "_e"))
     return exploded.select(
@@ -42,7 +43,7 @@ def _elements(rest_pulls: DataFrame) -> DataFrame:
 
 def envelope_unwrap(rest_pulls: DataFrame) -> DataFrame:
     """One row per object element of every usable body: pull_id, element_no, transaction_id, element_json."""
-    el = _elements(rest_pulls).where(is_object(F.col("_e")))
+    el = elements(rest_pulls).where(is_object(F.col("_e")))
     return el.select(
         "pull_id",
         "element_no",
@@ -53,7 +54,7 @@ def envelope_unwrap(rest_pulls: DataFrame) -> DataFrame:
 
 def rest_checked(rest_pulls: DataFrame) -> DataFrame:
     """Every object element of every usable body with its rejection reason and coerced fields."""
-    el = _elements(rest_pulls).where(is_object(F.col("_e")))
+    el = elements(rest_pulls).where(is_object(F.col("_e")))
     return validate_objects(el, "_e", PULL_KEYS)
 
 

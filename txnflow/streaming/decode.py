@@ -8,11 +8,12 @@ transformations, valid on a stream and on a table alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.json import is_object, parse_lenient, string_member
 from txnflow.functions.time import parse_event_time, utc_day, utc_today
+from txnflow.operators.clean import DEDUPE_ORDER, row_clean
 from txnflow.sources.records import typed_records
 
 MESSAGE_KEYS = ["kafka_partition", "kafka_offset", "kafka_ts"]
@@ -102,3 +103,18 @@ def stream_event_lag(messages: DataFrame, late_after_seconds: int = 3600) -> Dat
         F.max(lag_us).alias("_max_us"),
     )
     return agg.select("dt", "messages", "late_messages", F.floor(F.col("_max_us") / 1_000_000).cast("bigint").alias("max_lag_seconds"))
+
+
+def stream_late_restatement(messages: DataFrame) -> DataFrame:
+    """Which event days' results change because records arrive after the day: landing_dt, arrival_dt, changed_transactions.
+
+    A day's result holds the best copy of each transaction that has arrived so far.  Copies
+    that arrive on one day are combined first; then each arrival day's best is compared
+    with the best of all days before it.
+    """
+    copies = row_clean(topic_records(messages)).withColumn("arrival_dt", utc_day("kafka_ts"))
+    best = copies.groupBy("dt", "transaction_id", "arrival_dt").agg(F.min(F.struct(*DEDUPE_ORDER)).alias("best"))
+    earlier = Window.partitionBy("dt", "transaction_id").orderBy("arrival_dt").rowsBetween(Window.unboundedPreceding, -1)
+    compared = best.withColumn("before", F.min("best").over(earlier))
+    changed = compared.where((F.col("arrival_dt") > F.col("dt")) & (F.col("before").isNull() | (F.col("best") < F.col("before"))))
+    return changed.groupBy(F.col("dt").alias("landing_dt"), "arrival_dt").agg(F.count(F.lit(1)).alias("changed_transactions"))
