@@ -9,6 +9,7 @@ linear classifier on how often and how densely the words occur.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -40,6 +41,8 @@ ANCHOR = 10
 ALIKE = 0.8
 #: The label model is fitted in so many rounds at most, fewer once its log odds change by less than SETTLED.
 ROUNDS, SETTLED = 60, 0.001
+#: Tasks that add up votes; each sends one small matrix to the driver per round.
+SUM_TASKS = 32
 
 
 def entries_of(column: pa.Array) -> tuple[X.Words, np.ndarray]:
@@ -64,15 +67,22 @@ class Model:
     weights: np.ndarray
 
 
-def counts_of(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
-    """How often each text has each entry of the lexicon; the last column counts all its words."""
+def hits_of(column: pa.Array, lexicon: np.ndarray) -> tuple[X.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Which text has which entry of the sorted lexicon, and how often; only pairs that occur."""
     words, entries = entries_of(column)
-    out = np.zeros((len(column), len(lexicon) + 1), np.int64)
-    document = words.document()
+    document, found = words.document(), [np.zeros(0, np.int64)]
     for hashes in entries if len(lexicon) else []:
         hit = np.flatnonzero(np.isin(hashes, lexicon))
-        np.add.at(out, (document[hit], np.searchsorted(lexicon, hashes[hit])), 1)
-    out[:, -1] = words.counts()
+        found.append(document[hit] * len(lexicon) + np.searchsorted(lexicon, hashes[hit]))
+    pairs, n = np.unique(np.concatenate(found), return_counts=True)
+    return words, pairs // max(1, len(lexicon)), pairs % max(1, len(lexicon)), n
+
+
+def counts_of(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
+    """How often each text has each entry of a small lexicon; the last column counts all its words."""
+    words, text, entry, n = hits_of(column, lexicon)
+    out = np.zeros((len(column), len(lexicon) + 1), np.int64)
+    out[text, entry], out[:, -1] = n, words.counts()
     return out
 
 
@@ -89,8 +99,8 @@ def features_of(counts: np.ndarray, times: np.ndarray) -> np.ndarray:
     return np.column_stack([votes, votes.any(axis=1), np.ones(len(counts))])
 
 
-def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Choose the voters from a bounded number of rows (text, toxic).
+def choose_lexicon(labelled: DataFrame, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Choose the voters from a bounded number of rows (row, text, toxic).
 
     Returns the hashes of their entries, how often each must occur, and the votes
     and labels of the given texts.
@@ -99,58 +109,83 @@ def choose_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
     make its words look telling.  Of entries that mark the same texts, those that
     reach texts with few others come first.  Every entry is kept that finds more than
     its mistakes cost, in either half of the texts and next to the entries before it.
+    Spark counts the texts that each entry marks; the driver gets only the marks of
+    useful entries on toxic texts.
     """
+    spark = labelled.sparkSession
 
     def contexts(batches):
         for batch in batches:
             for rows in X.slices(batch, "text"):
                 words, entries = entries_of(rows.column("text"))
                 toxic = np.repeat(rows.column("toxic").to_numpy(), words.counts()).astype(np.uint64)
-                before = np.append(np.uint64(0), entries[0])[: len(words)] << np.uint64(1) | toxic
+                before = np.append(np.uint64(0), entries[0])[: len(words)]
+                before[words.first[:-1][words.counts() > 0]] = 0  # nothing comes before a text
+                before = before << np.uint64(1) | toxic
                 for hashes in entries:
                     seen = np.unique(X.mix(hashes) ^ before, return_index=True)[1]
                     yield pa.record_batch([pa.array(hashes[seen].view(np.int64)), pa.array(before[seen].view(np.int64)), pa.array(toxic[seen].astype(np.int64))], ["entry", "before", "toxic"])
 
-    seen = labelled.mapInArrow(contexts, "entry long, before long, toxic long").distinct()
+    seen = labelled.select("text", "toxic").mapInArrow(contexts, "entry long, before long, toxic long").distinct()
     entries = seen.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     texts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = texts.get(1, 0) / max(1, texts.get(0, 0))
-    telling = entries.where((F.col("toxic") >= CONTEXTS) & (F.col("toxic") >= RATIO * share * F.col("clean")))
-    found = [r.entry for r in telling.select("entry").collect()]
-    found = np.sort(np.array(found, np.int64).view(np.uint64))
-
-    def count(batches):
+    # How unlikely an entry's contexts are if it is as usual in clean texts (the log of a bound on the chance).
+    # Among so many entries, what is likelier than one in their number would turn up without meaning.
+    total = entries.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") >= CONTEXTS).alias("tested")).first()
+    usual = (total.toxic or 0) / max(1, (total.toxic or 0) + (total.clean or 0))
+    n = F.col("toxic") + F.col("clean")
+    part = lambda c, p: F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * max(p, 1e-9)))).otherwise(0.0)
+    unlikely = part("toxic", usual) + part("clean", 1 - usual) > math.log(max(1, total.tested))
+    telling = entries.where((F.col("toxic") >= CONTEXTS) & (F.col("toxic") >= RATIO * share * F.col("clean")) & unlikely)
+    found = np.sort(telling.select("entry").toArrow().column("entry").to_numpy().view(np.uint64))
+
+    def mark(batches):
         for batch in batches:
             for rows in X.slices(batch, "text"):
-                counts = np.minimum(counts_of(rows.column("text"), found), 255).astype(np.uint8)
-                yield pa.record_batch([pa.array([r.tobytes() for r in counts], pa.binary()), rows.column("toxic")], ["counts", "toxic"])
-
-    rows = labelled.mapInArrow(count, "counts binary, toxic int").collect()
-    counts = np.array([np.frombuffer(r.counts, np.uint8) for r in rows]).reshape(len(rows), len(found) + 1).astype(np.int64)
-    toxic = np.array([r.toxic for r in rows]) == 1
-    marks = np.hstack([counts[:, :-1] >= t for t in TIMES]) if rows else np.zeros((0, 0), bool)
-    cost = MISTAKE * share * marks[~toxic].sum(axis=0)
-    hits = marks[toxic]
-    half = np.random.default_rng(0).random(len(rows)) < 0.5
-    holds = [marks[toxic & part].sum(axis=0) > MISTAKE * share * marks[~toxic & part].sum(axis=0) for part in (half, ~half)]
-    useful = np.flatnonzero(holds[0] & holds[1])
-    hits, cost = hits[:, useful].astype(np.float32), cost[useful]
-    entry_of, size = useful % max(1, len(found)), hits.sum(axis=0)
+                _, text, entry, n = hits_of(rows.column("text"), found)
+                taken = [rows.column(c).take(pa.array(text)) for c in ("row", "half", "toxic")]
+                yield pa.record_batch([*taken, pa.array(entry), pa.array(n)], ["row", "half", "toxic", "entry", "n"])
+
+    halves = labelled.select("row", "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
+    halves.mapInArrow(mark, "row long, half long, toxic int, entry long, n long").write.parquet(f"{folder}/marks")
+    marks = spark.read.parquet(f"{folder}/marks")
+    marks = marks.withColumn("times", F.explode(F.filter(F.array(*map(F.lit, TIMES)), lambda t: t <= F.col("n"))))
+    toxic, clean = ([F.count_if((F.col("toxic") == label) & (F.col("half") == h)) for h in (0, 1)] for label in (1, 0))
+    holds = (toxic[0] > MISTAKE * share * clean[0]) & (toxic[1] > MISTAKE * share * clean[1])
+    sums = marks.groupBy("times", "entry").agg(holds.alias("holds"), (MISTAKE * share * (clean[0] + clean[1])).alias("cost"))
+    useful = sums.where("holds").select("times", "entry", "cost").toArrow().sort_by([("times", "ascending"), ("entry", "ascending")])
+    times_of, entry_of, cost = (useful.column(c).to_numpy() for c in ("times", "entry", "cost"))
+    numbers = spark.createDataFrame(useful.select(["times", "entry"]).append_column("mark", pa.array(np.arange(len(useful)))))
+    pairs = marks.where("toxic = 1").join(numbers, ["times", "entry"]).select("row", "mark").toArrow()
+    rows, text = np.unique(pairs.column("row").to_numpy(), return_inverse=True)
+    hits = np.zeros((len(rows), len(useful)), np.float32)
+    hits[text, pairs.column("mark").to_numpy()] = 1
+
+    size = hits.sum(axis=0)
     need, free, chosen = np.ones(len(hits), np.float32), np.ones(len(useful), bool), []
     while free.any():
         gain = np.where(free, need @ hits - cost, -1)
         best = int(gain.argmax())
         if gain[best] <= 0:
             break
-        chosen.append(useful[best])
+        chosen.append(best)
         new = hits[:, best]
         need[new > 0] /= 2
         both = new @ hits
         free &= (both < ALIKE * (size + size[best] - both)) & (entry_of != entry_of[best])
-    entry = np.array(chosen, int) % max(1, len(found))
-    order = np.argsort(entry)
-    entry, times = entry[order], np.array(TIMES)[(np.array(chosen, int) // max(1, len(found)))[order]]
-    return found[entry], times, votes_of(counts[:, [*entry, -1]] if rows else np.zeros((0, 1), int), times), toxic
+    chosen = np.array(sorted(chosen, key=lambda i: entry_of[i]), int)
+    lexicon, times = found[entry_of[chosen]], times_of[chosen]
+
+    def count(batches):
+        for batch in batches:
+            for rows in X.slices(batch, "text"):
+                votes = votes_of(counts_of(rows.column("text"), lexicon), times)
+                yield pa.record_batch([pa.array([v.tobytes() for v in votes], pa.binary()), rows.column("toxic")], ["votes", "toxic"])
+
+    known = labelled.select("text", "toxic").mapInArrow(count, "votes binary, toxic int").toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    votes = np.frombuffer(b"".join(known.column("votes").to_pylist()), np.int8).reshape(len(known), len(lexicon) + 2)
+    return lexicon, times, votes, known.column("toxic").to_numpy() == 1
 
 
 def chances(votes: np.ndarray, odds: np.ndarray, parent: np.ndarray, prior: float) -> np.ndarray:
@@ -212,7 +247,7 @@ def label_model(sums_of: Callable, known: np.ndarray, labels: np.ndarray) -> Cal
             break
     seen: dict[bytes, np.ndarray] = {}
     for pattern, label in zip(known, labels):
-        seen[pattern.tobytes()] = seen.get(pattern.tobytes(), np.zeros(2)) + ((1, 0) if label else (0, MISTAKE))
+        seen[pattern.tobytes()] = seen.get(pattern.tobytes(), np.zeros(2)) + ((ANCHOR, 0) if label else (0, ANCHOR * MISTAKE))
 
     def chance(votes: np.ndarray) -> np.ndarray:
         """Labelled texts with just the same votes say more than the model."""
@@ -248,8 +283,9 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, doc_id: str = "doc_i
     order = F.xxhash64("doc_id")
     picked = known.where("toxic = 1").orderBy(order).limit(LABELLED).union(known.where("toxic = 0").orderBy(order).limit(LABELLED))
     folder = shared_work_dir(spark)
-    given.join(F.broadcast(picked), "doc_id").select("text", "toxic").write.parquet(f"{folder}/labelled")
-    lexicon, times, known_votes, known_toxic = choose_lexicon(spark.read.schema("text string, toxic int").parquet(f"{folder}/labelled"))
+    texts = given.join(F.broadcast(picked), "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
+    texts.write.parquet(f"{folder}/labelled")
+    lexicon, times, known_votes, known_toxic = choose_lexicon(spark.read.schema(texts.schema).parquet(f"{folder}/labelled"), folder)
     if not len(lexicon):
         return Model(lexicon, times, np.array([0.0, 0.0, 0.0, -5.0]))
 
@@ -272,7 +308,7 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, doc_id: str = "doc_i
                 total += vote_sums(votes, batch.column("n").to_numpy(), chance(votes))
             yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-        return sum((np.frombuffer(r.sums).reshape(2, voters + 1, voters + 1) for r in patterns.mapInArrow(add, "sums binary").collect()), np.zeros((2, voters + 1, voters + 1)))
+        return sum((np.frombuffer(r.sums).reshape(2, voters + 1, voters + 1) for r in patterns.coalesce(SUM_TASKS).mapInArrow(add, "sums binary").collect()), np.zeros((2, voters + 1, voters + 1)))
 
     posterior = label_model(sums_of, known_votes, known_toxic)
 
