@@ -7,11 +7,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table, words
-from txnflow.llm import bpe, common_lines, language_model, licenses, packing, quality, repeats, simhash, top_products, toxicity
+from txnflow.llm import bpe, common_lines, language_model, licenses, packing, quality, repeats, simhash, text_arrays, top_products, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +144,24 @@ def test_ids_match_the_tokenizers_library_and_decode(docs, given):
         assert r.decoded == (r.document.text or "")
 
 
+def test_decoding_in_the_same_pass(docs):
+    long = docs.sparkSession.createDataFrame([(-1, "ab" * 500_000), (-2, None)], "doc_id long, text string")
+    given = docs.select("doc_id", "text").union(long)
+    twice = bpe.decode(bpe.encode(given, vocabulary()), vocabulary()).select("document.doc_id", "ids", "decoded").collect()
+    once = bpe.encode(given, vocabulary(), keep=["doc_id"], and_decode=True)
+    assert once.columns == ["document", "ids", "decoded"] and once.select("document.*").columns == ["doc_id"]
+    assert sorted(map(repr, once.select("document.doc_id", "ids", "decoded").collect())) == sorted(map(repr, twice))
+
+
+def test_long_texts_of_two_letters_have_different_hashes():
+    """Made-up texts that polynomials modulo 2**64 can't tell apart."""
+    for size in (1024, 2048):
+        one = "".join("ab"[i.bit_count() % 2] for i in range(size))
+        texts = text_arrays.texts_of(pa.array([one, one.translate(str.maketrans("ab", "ba")), one]))
+        a, b, c = text_arrays.span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:])
+        assert a == c and a != b
+
+
 def test_packed_pieces_are_whole_and_powers_of_two(docs):
     path = vocabulary()
     ids = {r.document.doc_id: [*r.ids, 1] for r in bpe.encode(docs.dropDuplicates(["doc_id"]), path).collect()}

@@ -18,20 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 512
-#: Texts of at least so many characters get a block of their own.
-LONG_TEXT = 1 << 22
+#: A block holds so many rows, half as many for each time that their texts are twice as long as SHORT_TEXT.
+BLOCK_ROWS, SHORT_TEXT = 512, 1 << 16
 
 ASK_SCHEMA = "block long, bucket int, keys binary, counts binary"
 ANSWER_SCHEMA = "block long, bucket int, keys binary, counts binary"
 
 
 def in_blocks(docs: DataFrame, text: str) -> DataFrame:
-    """Rows of (block, document): every input row, as a struct, in a block of at most BLOCK_ROWS rows."""
+    """Rows of (block, document): every input row, as a struct, in a block of at most BLOCK_ROWS * SHORT_TEXT characters or one row."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    alone = F.coalesce(F.length(F.col("document").getField(text)), F.lit(0)) >= LONG_TEXT
-    block = F.when(alone, -1 - F.col("row_id")).otherwise(F.floor(F.col("row_id") / BLOCK_ROWS))
-    return numbered.select(block.cast("long").alias("block"), "document")
+    size = F.coalesce(F.length(F.col("document").getField(text)), F.lit(0))
+    halvings = F.least(F.ceil(F.log2(F.greatest(size / SHORT_TEXT, F.lit(1.0)))).cast("int"), F.lit(BLOCK_ROWS.bit_length() - 1))
+    place = F.call_function("div", F.col("row_id"), F.call_function("shiftright", F.lit(BLOCK_ROWS), halvings).cast("long"))
+    return numbered.select(F.when(halvings == 0, place).otherwise(F.xxhash64(halvings, place)).alias("block"), "document")
 
 
 def with_text(table: pa.Table, text: str) -> pa.Table:

@@ -12,11 +12,11 @@ import os
 import tempfile
 import unicodedata
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from txnflow.llm import text_arrays as X
 from txnflow.llm.lexicon import Lexicon, compile_lexicon
 
-#: The most words in the lexicon.  It changes speed only.
-LEXICON_WORDS = 1 << 16
+#: The most words in the lexicon, and their most bytes.  Other words are merged, so this changes speed only.
+LEXICON_WORDS, LEXICON_BYTES = 1 << 16, 64
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Endings that are words of their own after a letter, number or line break.
 ENDINGS = (b"'s", b"'t", b"'m", b"'d", b"'re", b"'ve", b"'ll")
@@ -182,7 +182,7 @@ def frequent_words(texts: DataFrame, classes: np.ndarray, limit: int) -> list[by
                 start = word_starts(part.data, part.offsets, classes)
                 end = np.append(start[1:], len(part.data))
                 _, at, n = np.unique(X.span_hashes(part.data, start, end), return_index=True, return_counts=True)
-                often = n * limit >= len(start)
+                often = (n * limit >= len(start)) & (end[at] - start[at] <= LEXICON_BYTES)
                 words = [part.data[a:b].tobytes() for a, b in zip(start[at[often]], end[at[often]])]
                 yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n[often], pa.int64())], ["word", "n"])
 
@@ -220,30 +220,36 @@ def encoder(docs: DataFrame, vocabulary: str, text: str = "text", lexicon_words:
     return ready
 
 
-def with_document(docs: DataFrame, text: str) -> DataFrame:
-    """Each input row as a struct, next to its text."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+def with_document(docs: DataFrame, text: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Each input row as a struct (of the columns in ``keep``, all by default), next to its text."""
+    row = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("document")
     return docs.select(row, F.col(f"`{text}`").cast("string").alias("text"))
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", keep: Sequence[str] | None = None, and_decode: bool = False) -> DataFrame:
     """Each input row as the struct ``document``, with its whole text's token ids as the array ``ids``.
 
+    ``keep`` names the columns that ``document`` holds, all by default.  ``and_decode`` adds
+    ``decoded``, as :func:`decode` does, in the same pass over the texts.
+
     ``vocabulary`` is the path of a tokenizers JSON file with a byte-level BPE model.
     Special tokens spelled out in a text get their own ids; none are added.  A null
     or empty text has no ids.
     """
     ready = encoder(docs, vocabulary, text)
+    speller = spelling(docs.sparkSession, vocabulary) if and_decode else None
 
     def encoded(batches):
         ids_of = ready()
         for batch in batches:
             for rows in X.slices(batch, "text"):
                 ids, first = ids_of(X.texts_of(rows.column("text")))
-                yield pa.record_batch([rows.column("document"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))], ["document", "ids"])
+                columns = {"document": rows.column("document"), "ids": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))}
+                yield pa.record_batch(columns | ({"decoded": spelled(ids, first, *speller.value)} if speller else {}))
 
-    packed = with_document(docs, text)
-    return packed.mapInArrow(encoded, T.StructType([packed.schema["document"]]).add("ids", T.ArrayType(T.IntegerType())))
+    packed = with_document(docs, text, keep)
+    schema = T.StructType([packed.schema["document"]]).add("ids", T.ArrayType(T.IntegerType()))
+    return packed.mapInArrow(encoded, schema.add("decoded", "string") if and_decode else schema)
 
 
 def encode_texts(texts: X.Texts, vocab: Vocabulary, lexicon: Lexicon, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -276,31 +282,38 @@ def encode_texts(texts: X.Texts, vocab: Vocabulary, lexicon: Lexicon, classes: n
     return ids, before[np.searchsorted(start, texts.offsets)]
 
 
+def spelling(spark: SparkSession, vocabulary: str) -> Broadcast:
+    """The bytes of all tokens in a row, and each token's length and place there."""
+    spelled = Vocabulary(vocabulary).spelled
+    tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+    size = np.array([len(t) for t in tokens])
+    return spark.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), size, np.cumsum(size) - size))
+
+
+def spelled(ids: np.ndarray, begins: np.ndarray, letters: np.ndarray, size: np.ndarray, place: np.ndarray) -> pa.Array:
+    """The texts that ids spell; the ids of text i are those from begins[i] to begins[i + 1]."""
+    lengths = size[ids]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    data = letters[np.arange(ends[-1]) + np.repeat(place[ids] - ends[:-1], lengths)].tobytes()
+    edges = ends[begins]
+    return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:])], pa.string())
+
+
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that each row's array of token ids spells.
 
     Bytes that are not UTF-8 become replacement characters; a null array gives an
     empty text.
     """
-    spelled = Vocabulary(vocabulary).spelled
-    tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
-    letters = np.frombuffer(b"".join(tokens), np.uint8)
-    size = np.array([len(t) for t in tokens])
-    sent = encoded.sparkSession.sparkContext.broadcast((letters, size, np.cumsum(size) - size))
+    sent = spelling(encoded.sparkSession, vocabulary)
 
     def spell(batches):
-        letters, size, first = sent.value
         for batch in batches:
             column, out = batch.column(ids), []
             for at in range(0, len(batch), 256):
                 part = column.slice(at, 256)
-                numbers = part.flatten().to_numpy(zero_copy_only=False)
-                lengths = size[numbers]
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                data = letters[np.arange(ends[-1]) + np.repeat(first[numbers] - ends[:-1], lengths)].tobytes()
                 counts = np.array([len(x) if x is not None else 0 for x in part])
-                edges = ends[np.concatenate([[0], np.cumsum(counts)])]
-                out += [data[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.record_batch([*batch.columns, pa.array(out, pa.string())], [*batch.schema.names, "decoded"])
+                out.append(spelled(part.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(counts)]), *sent.value))
+            yield pa.record_batch([*batch.columns, pa.concat_arrays([pa.array([], pa.string()), *out])], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(spell, T.StructType(list(encoded.schema.fields)).add("decoded", "string"))

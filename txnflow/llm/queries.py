@@ -46,7 +46,7 @@ def vocabulary_path() -> str:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text decoded from them."""
-    out = bpe.decode(bpe.encode(_documents(spark, tables_dir), vocabulary_path()), vocabulary_path())
+    out = bpe.encode(_documents(spark, tables_dir), vocabulary_path(), keep=["doc_id"], and_decode=True)
     numbers = F.array_join(F.col("ids").cast("array<string>"), ",")
     return out.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -1,9 +1,9 @@
 """Whole Arrow string columns as numpy arrays: word spans, word hashes and hashes of word runs.
 
 A column's texts lie back to back in one byte buffer, so a few array operations
-find and hash every word of thousands of documents at once.  Hashes are
-polynomials modulo 2**64 followed by a bit mixer; they depend on content alone,
-so every task gives equal words equal hashes.  Working memory is about 40 bytes
+find and hash every word of thousands of documents at once.  The hash of a word adds
+up a random number for each byte at its place; that of a run of words is a polynomial
+modulo 2**64.  Both depend on content alone, so every task gives equal words equal hashes.  Working memory is about 40 bytes
 per byte of text in a slice (see ``slices``).
 """
 
@@ -42,7 +42,9 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+#: What each byte adds to a hash at each of the first PLACES places in a span (place * 256 + byte).
+PLACES = 64
+BYTE_VALUES = mix(np.arange(1, PLACES * 256 + 1, dtype=np.uint64) * np.uint64(BASE))
 
 
 def separators(blanks: bytes) -> np.ndarray:
@@ -126,12 +128,21 @@ def words_of(texts: Texts, is_word: np.ndarray) -> Words:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span."""
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=total[1:])
-    return mix((total[end] - total[start]) * powers(INVERSE, len(data) + 1)[start])
+    """A 64-bit hash of each byte span.
+
+    Every byte counts with its place, so no rearrangement of a text can keep its hash, as
+    with polynomials modulo 2**64, for which some long texts of two letters are all alike.
+    """
+    length = end - start
+    first = np.cumsum(length) - length
+    every = np.arange(length.sum())
+    place = every - np.repeat(first, length)
+    added = BYTE_VALUES[(place % PLACES) << 8 | data[every + np.repeat(start - first, length)]]
+    far = np.flatnonzero(place >= PLACES)
+    added[far] = mix(added[far] + (place[far] // PLACES).astype(np.uint64) * np.uint64(BASE))
+    total = np.zeros(len(every) + 1, np.uint64)
+    np.cumsum(added, out=total[1:])
+    return mix(total[first + length] - total[first] + length.astype(np.uint64))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
