@@ -34,11 +34,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies; rows without an id stay."""
-    near = simhash.near_duplicates(docs)
-    kept = docs.join(near.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("same_id")), "doc_id")
-    once = kept.where("same_id = 1").unionByName(kept.where("same_id > 1").dropDuplicates(["doc_id"]))
-    return once.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """One document, that with the smallest id, of each group of near copies.
+
+    Rows without an id stay.  Of rows that share an id, each different text stays.
+    """
+    first = simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count()
+    kept = [docs.join(first.where(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1")]
+    return kept[0].unionByName(kept[1].dropDuplicates(["doc_id", "text"])).unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
