@@ -15,6 +15,7 @@ from tests.test_model import newton
 from txnflow import queries as q
 from txnflow.operators import model as M
 from txnflow.operators.clean import row_clean
+from txnflow.operators.open_sets import fit_open_sets, score_open_sets
 from txnflow.operators.publication import published_rows
 from txnflow.plans import model as P
 from txnflow.schema import RECORD_FIELDS
@@ -165,3 +166,29 @@ def test_other_labels_and_wrong_settings(spark, scratch_dir):
     P.train_high_value_model(spark, df, f"{scratch_dir}/models", None, settings)
     scored = P.score_labelled(df, P.read_model_registry(spark, f"{scratch_dir}/models").first())
     assert scored.columns[2] == "is_large" and scored.agg(F.sum("is_large")).first()[0] == 10
+
+
+def test_every_customer_has_a_weight(spark, sf0001, scratch_dir):
+    found = {r.customer_id: r for r in q.train_with_customers(spark, sf0001, work_dir=scratch_dir).collect()}
+    train = P.day_training_set(published_rows(spark.read.parquet(f"{sf0001}/txn_raw.parquet")), None).toPandas()
+    columns = {c: sorted(train[c].unique()) for c in ("payment_method", "country", "customer_id")}
+    x = np.column_stack([train["item_count"] / train["item_count"].std(ddof=0), *[train[c] == v for c, values in columns.items() for v in values]]).astype(float)
+    y = (train["amount"] >= 200).to_numpy(float)
+    w = newton(x, y)
+    assert sorted(found) == columns["customer_id"] and sum(r.payments for r in found.values()) == len(train)
+    for customer, weight in zip(columns["customer_id"], w[-len(found) :]):
+        r = found[customer]
+        assert np.log(r.odds_ratio) == pytest.approx(weight, abs=1e-4)
+        assert r.high_value - r.expected_high_value == pytest.approx(weight, abs=1e-4)
+
+
+def test_unseen_and_missing_categories_add_nothing(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1, 1), ("b", 2, 0), (None, 1, 0), ("a", 3, 1), (None, 2, 1)], "who string, item_count int, y int")
+    settings = M.TrainingSettings(numeric=("item_count",), categorical=("who",), label="y")
+    terms = fit_open_sets(rows, settings, f"{scratch_dir}/fit").cache()
+    x = np.array([[1, 1, 0], [2, 0, 1], [1, 0, 0], [3, 1, 0], [2, 0, 0]], float) / [np.std([1, 2, 1, 3, 2]), 1, 1]
+    w = newton(x, np.array([1.0, 0, 0, 1, 1]))
+    new = spark.createDataFrame([("new", 1), (None, 1), ("a", 1)], "who string, item_count int")
+    scores = {r.who: r.high_value_score for r in score_open_sets(new, terms, settings).collect()}
+    base = w[0] + w[1] * x[0, 0]
+    assert scores == pytest.approx({"new": 1 / (1 + np.exp(-base)), None: 1 / (1 + np.exp(-base)), "a": 1 / (1 + np.exp(-base - w[2]))}, abs=1e-5)

@@ -157,6 +157,31 @@ def assemble_features(train: DataFrame, spec: FeatureSpec, id_col: str = "transa
     return train.select(id_col, F.array(*feature_columns(spec)).alias("features"))
 
 
+def require_both_classes(rows: int, positives: int) -> None:
+    if rows == 0:
+        raise TrainingDataError("the training set is empty")
+    if positives in (0, rows):
+        raise TrainingDataError("the training set holds a single class")
+
+
+def solver(rows: int, max_iter: int = 500, tol: float = 1e-12):
+    """MLlib's logistic regression for ``features``, ``label`` and ``rows`` (how often a row occurs), as :func:`fit_logistic` needs it."""
+    from pyspark.ml.classification import LogisticRegression
+
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol="label",
+        weightCol="rows",
+        maxIter=max_iter,
+        tol=tol,
+        regParam=1.0 / rows,
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        family="binomial",
+    )
+
+
 def fit_logistic(
     train: DataFrame,
     spec: FeatureSpec,
@@ -172,30 +197,14 @@ def fit_logistic(
     features and label go in once, with their number as weight: each of the solver's many
     passes reads as many rows as there are different ones.
     """
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    if spec.rows == 0:
-        raise TrainingDataError("the training set is empty")
-    if spec.positives in (0, spec.rows):
-        raise TrainingDataError("the training set holds a single class")
+    require_both_classes(spec.rows, spec.positives)
     different = train.groupBy(*spec.numeric, *spec.categorical, F.col(label).cast("double").alias("_label")).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
     data = different.select(array_to_vector(F.array(*feature_columns(spec))).alias("features"), F.col("_label").alias("label"), F.col("_rows").alias("rows"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="rows",
-        maxIter=max_iter,
-        tol=tol,
-        regParam=1.0 / spec.rows,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        family="binomial",
-    )
     try:
-        fitted = lr.fit(data)
+        fitted = solver(spec.rows, max_iter, tol).fit(data)
     finally:
         data.unpersist()
     weights = [float(w) for w in fitted.coefficients.toArray()]

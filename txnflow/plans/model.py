@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.time import parse_instant, utc_today
 from txnflow.operators import model as M
+from txnflow.operators.open_sets import TERMS_SCHEMA, fit_open_sets
 from txnflow.operators.publication import training_rows
 from txnflow.schema import RECORD_FIELDS
+from txnflow.session import shared_work_dir
 from txnflow.sinks.lake import write_by_day
 from txnflow.sources.tables import require_rows
 
@@ -104,6 +106,25 @@ def train_high_value_model(
     return meta
 
 
+def train_with_open_sets(
+    processed: DataFrame, root: str, settings: M.TrainingSettings, now: _dt.datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Fit on all event days over categories of any number, and save the terms as a table next to their metadata.
+
+    Returns the labelled training rows and the saved terms.  Nothing is saved when the
+    training set is empty or has one class.
+    """
+    train = M.threshold_label(day_training_set(processed, None), settings.threshold, label=settings.label)
+    spark = processed.sparkSession
+    terms = fit_open_sets(train, settings, f"{shared_work_dir(spark)}/categories")
+    trained_at = (now or _dt.datetime.now(_dt.timezone.utc)).astimezone(_dt.timezone.utc).replace(microsecond=0).isoformat()
+    terms.write.mode("overwrite").parquet(f"{root}/terms")
+    meta = [(trained_at, settings.threshold, settings.label, list(settings.numeric), list(settings.categorical))]
+    columns = "trained_at string, threshold_amount double, label_column string, numeric_columns array<string>, categorical_columns array<string>"
+    spark.createDataFrame(meta, columns).write.mode("overwrite").json(f"{root}/meta")
+    return train, spark.read.schema(TERMS_SCHEMA).parquet(f"{root}/terms")
+
+
 def read_model_registry(spark: SparkSession, models_root: str) -> DataFrame:
     return spark.read.schema(META_SCHEMA).parquet(f"{models_root}/model_meta")
 

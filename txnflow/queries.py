@@ -17,6 +17,7 @@ from txnflow.session import configure_session
 from txnflow.sources import tables
 from txnflow.operators import model as M
 from txnflow.operators.model import category_slots, numeric_scales, score_requests, term_rows
+from txnflow.operators.open_sets import score_open_sets
 from txnflow.plans import ingest
 from txnflow.plans import model as P
 from txnflow.plans import salvage
@@ -431,6 +432,17 @@ def train_without_amount(spark: SparkSession, tables_dir: str, work_dir: str | N
     return P.score_labelled(processed, M.latest_model_row(P.read_model_registry(spark, lake.models)).first())
 
 
+def train_with_customers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per customer: payments, high-value ones, how many the model expects, and how much being this customer changes the odds."""
+    settings = M.TrainingSettings(numeric=("item_count",), categorical=("payment_method", "country", "customer_id"))
+    train, terms = P.train_with_open_sets(_processed(spark, tables_dir), f"{_lake(spark, work_dir).models}/customers", settings)
+    customers = score_open_sets(train, terms, settings).groupBy("customer_id").agg(
+        F.count("*").alias("payments"), F.sum("is_high_value").cast("bigint").alias("high_value"), F.sum("high_value_score").alias("expected_high_value"),
+    )
+    weights = terms.where("column_name = 'customer_id'").select(F.col("category").alias("customer_id"), F.exp("weight").alias("odds_ratio"))
+    return customers.join(weights, "customer_id")
+
+
 # --- daily jobs ---------------------------------------------------------------------------
 
 
