@@ -127,8 +127,8 @@ def test_automaton_probabilities_add_up():
     single = (counts + 0.1) / (80 + 0.1 * 4)
     single[0] = 1 - single[1:].sum()  # all other words
     for state in range(5):
-        total = sum(10 ** model.score([w], [math.log10(single[w])], state) for w in range(1, 4)) + 10 ** model.score([-1], [math.log10(single[0])], state)
-        assert math.isclose(total, 1, rel_tol=1e-6)
+        _, chances = model.read(np.full(4, state), np.array([-1, 1, 2, 3]), np.log10(single))
+        assert math.isclose((10**chances).sum(), 1, rel_tol=1e-6)
 
 
 def test_ids_match_the_tokenizers_library_and_decode(docs, given):

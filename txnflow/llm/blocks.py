@@ -63,6 +63,57 @@ def packed(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa
     )
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their bytes of one weight side by side."""
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def expanded(blob: bytes) -> np.ndarray:
+    planes = pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def questions(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, bits: int, buckets: int) -> pa.Table:
+    """A block's sorted distinct keys of ``bits`` bits, one row per range of keys.
+
+    Only the steps between keys are sent, so a key takes fewer bytes the more of them a
+    block has.  Keys of different kinds are counted apart.
+    """
+    edges = np.searchsorted(keys, np.array([(b << bits) // buckets for b in range(1, buckets)], np.uint64))
+    edges = np.concatenate([[0], edges, [len(keys)]]).astype(int)
+    rows = [b for b in range(buckets) if edges[b] < edges[b + 1]]
+    return pa.table(
+        {
+            "block": pa.array([block] * len(rows), pa.int64()),
+            "bucket": pa.array([kind * buckets + b for b in rows], pa.int32()),
+            "keys": pa.array([squeezed(np.diff(keys[edges[b] : edges[b + 1]], prepend=np.uint64(0))) for b in rows], pa.binary()),
+            "counts": pa.array([squeezed(counts[edges[b] : edges[b + 1]]) for b in rows], pa.binary()),
+        }
+    )
+
+
+def answered(asked: DataFrame) -> DataFrame:
+    """For each row of ``questions``, its keys' counts over all blocks, in the order asked."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        parts = [np.cumsum(expanded(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+        counts = np.concatenate([expanded(c) for c in table.column("counts").to_pylist()])
+        _, inverse = np.unique(np.concatenate(parts), return_inverse=True)
+        total = np.bincount(inverse, weights=counts).astype(np.int64)[inverse]
+        totals = np.split(total, np.cumsum([len(k) for k in parts])[:-1])
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "counts": pa.array([squeezed(t) for t in totals], pa.binary())})
+
+    return asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, counts binary")
+
+
+def answers_in_order(answers: pa.Table) -> np.ndarray:
+    """The counts a block was sent: one for each key it asked about, kind by kind."""
+    order = np.argsort(answers.column("bucket").to_numpy())
+    counts = answers.column("counts").to_pylist()
+    return np.concatenate([np.zeros(0, np.int64), *(expanded(counts[i]).astype(np.int64) for i in order)])
+
+
 def unpacked(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys and totals that a block was sent."""
     order = np.argsort(answers.column("bucket").to_numpy())

@@ -5,6 +5,7 @@ No task holds the whole model: each block of documents asks for the counts of it
 own n-grams and builds the part of the automaton that its texts pass through.  Its
 states are n-grams; a word that a state has no arc for follows the failure arc to
 the next shorter n-gram, at a weight, down to the root, which knows single words.
+Texts are read from left to right, many at once, each carrying its state along.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ PRIOR = 8.0
 ADDED = 0.1
 #: A task adds up words until it holds so many, then passes them on.
 HELD = 1 << 20
-#: N-grams take so many times the buckets that words take, as there are more of them.
-SPREAD = 4
+#: A task totals about so many n-grams at once.
+GRAMS_AT_ONCE = 1 << 22
+#: N-gram keys are so many bits longer than their number needs: about one n-gram in 2**SPARE shares its key with another.
+SPARE = 20
+#: Texts are read in pieces of so many words, which don't depend on each other.
+PIECE = 256
 
 START, END = np.uint64(1), np.uint64(2)
 
@@ -120,35 +125,66 @@ class Automaton:
         #: log10 weight of each state's failure arc.
         self.fall = np.log10(share)
         chance = (counts + ADDED) / (tokens + ADDED * (distinct + 1))
-        shorter, chances = np.zeros(size, np.int64), []  # where each n-gram's failure arc leads
+        fail, chances = np.zeros(size + 1, np.int64), np.zeros(0)
+        shorter = fail[:0]
         for keys, (_, n) in zip(arcs, grams):
             state, word = keys // max(1, size), keys % max(1, size)
-            if chances:
-                at = lookup(shorter[state - first] * size + word, self.arcs)
-                lower, shorter = np.concatenate(chances)[at], size + 1 + at
+            if len(fail) > size + 1:
+                at = lookup(fail[state] * size + word, self.arcs)
+                lower, shorter = chances[at], size + 1 + at
             else:
                 lower, shorter = chance[word], 1 + word
-            first = size + 1 + sum(map(len, chances))
-            chances.append((n / PRIOR + lower) * share[state])
-        #: log10 probability of each arc.
-        self.chance = np.log10(np.concatenate([np.zeros(0), *chances]))
-        self.longest = len(grams) + 1
-
-    def score(self, words: np.ndarray, alone: np.ndarray, start: int) -> float:
-        """The log10 probability of a text that begins after the root or the word of state ``start``.
-
-        ``words`` has each token's place among the words, or -1, and ``alone`` its
-        log10 probability at the root.  All tokens are read at once: a text's states of
-        one length follow from those of the length below.
+            fail, chances = np.concatenate([fail, shorter]), np.concatenate([chances, (n / PRIOR + lower) * share[state]])
+        #: Where each state's failure arc leads.
+        self.fail = fail
+        #: log10 probability of each arc, and where it leads: the longest n-grams have no arcs, so to the next shorter one.
+        self.chance = np.log10(chances)
+        self.goal = size + 1 + np.arange(len(self.arcs))
+        self.goal[len(self.goal) - len(shorter) :] = shorter
+        #: A state depends on so many words before it.
+        self.memory = len(grams)
+
+    def read(self, state: np.ndarray, words: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word from each state: the new states, and the words' log10 probabilities.
+
+        ``words`` has each word's place among the words, or -1; ``alone`` its log10
+        probability at the root.
         """
-        words, total = np.asarray(words), np.asarray(alone)
-        state, before = words + 1, start
-        for _ in range(1, self.longest):
-            state = np.concatenate([[before], state[:-1]])
-            at = np.where((state > 0) & (words >= 0), lookup(state * self.size + words, self.arcs), -1)
-            total = np.where(at >= 0, self.chance[at] if len(self.chance) else 0, self.fall[state] + total)
-            state, before = np.where(at >= 0, self.size + 1 + at, 0), 0
-        return float(total.sum())
+        state, goal, gain, at_root = state.copy(), words + 1, np.zeros(len(words)), np.ones(len(words), bool)
+        left = np.flatnonzero(state)
+        while len(left):
+            here, word = state[left], words[left]
+            arc = np.where(word >= 0, lookup(here * self.size + word, self.arcs), -1)
+            found = arc >= 0
+            done, arc = left[found], arc[found]
+            goal[done], at_root[done] = self.goal[arc], False
+            gain[done] += self.chance[arc]
+            left, here = left[~found], here[~found]
+            gain[left] += self.fall[here]
+            state[left] = self.fail[here]
+            left = left[state[left] > 0]
+        return goal, gain + np.where(at_root, alone, 0)
+
+    def score(self, words: np.ndarray, alone: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text; ``first`` tells where texts begin, and their end.
+
+        A piece of a long text starts at the root, a few words early, and is in the right
+        state when its own words begin.
+        """
+        pieces = -(-np.diff(first) // PIECE)
+        text = np.repeat(np.arange(len(pieces)), pieces)
+        begin = first[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        at = np.maximum(begin - self.memory, first[text])
+        length = np.minimum(begin + PIECE, first[text + 1]) - at
+        order = np.argsort(-length, kind="stable")
+        text, begin, at, length = text[order], begin[order], at[order], length[order]
+        state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for step in range(length[0] if len(length) else 0):
+            n = np.searchsorted(-length, -step)  # pieces longer than this, which come first
+            place = at[:n] + step
+            state[:n], gain = self.read(state[:n], words[place], alone[place])
+            total[:n] += np.where(place >= begin[:n], gain, 0)
+        return np.bincount(text, total, minlength=len(pieces))
 
 
 def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFrame:
@@ -164,7 +200,8 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
     tokens, distinct = count_words(docs.where(trains).select(F.col(f"`{text}`").cast("string").alias("text")))
     docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"), F.col(f"`{text}`").cast("string").alias("text"))
     dealt = B.in_blocks(docs, "text")
-    buckets = SPREAD * B.bucket_count(docs)
+    buckets = max(B.bucket_count(docs), tokens * ORDER // GRAMS_AT_ONCE)
+    bits = min(64, (tokens * ORDER).bit_length() + SPARE)
     scale = tokens + ADDED * (distinct + 1)
 
     def parts(table: pa.Table):
@@ -172,43 +209,51 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
             hashes, first = token_hashes(rows.column("text"))
             yield rows, hashes, first
 
-    def ask(table: pa.Table) -> pa.Table:
-        found = []
+    def short(grams: np.ndarray) -> np.ndarray:
+        return grams >> np.uint64(64 - bits)
+
+    def keys_of(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The block's distinct words and its distinct longer n-grams, with their counts in training texts."""
+        found = [(np.zeros(0, np.uint64), np.zeros(0))], [(np.zeros(0, np.uint64), np.zeros(0))]
         for rows, hashes, first in parts(table):
             trains = B.with_text(rows.drop_columns("text"), "trains").column("text").to_numpy()
             trains = np.repeat(trains, np.diff(first))
             for length in range(1, ORDER + 1):
                 grams, last = gram_hashes(hashes, length)
-                keys, inverse = np.unique(grams, return_inverse=True)
-                found.append((keys, np.bincount(inverse, weights=trains[last], minlength=len(keys))))
-        return B.packed(table.column("block")[0].as_py(), *add_up(found), buckets)
+                keys, inverse = np.unique(grams if length == 1 else short(grams), return_inverse=True)
+                found[length > 1].append((keys, np.bincount(inverse, weights=trains[last], minlength=len(keys))))
+        return [add_up(kind) for kind in found]
+
+    def ask(table: pa.Table) -> pa.Table:
+        block, (words, grams) = table.column("block")[0].as_py(), keys_of(table)
+        return pa.concat_tables([B.questions(block, 0, *words, 64, buckets), B.questions(block, 1, *grams, bits, buckets)])
 
     def part_for(hashes: np.ndarray, words: np.ndarray, word: np.ndarray, counts: np.ndarray, count_of) -> Automaton:
         """The part of the automaton that these texts pass through."""
         gram, grams = word, []
         for length in range(2, ORDER + 1):
             keys, last = gram_hashes(hashes, length)
-            fits = gram[last - 1] >= 0
+            fits = (gram[last - 1] >= 0) & (gram[last] >= 0)  # both shorter n-grams are known
             keys, last = keys[fits], last[fits]
             places, one, inverse = np.unique(gram[last - 1] * len(words) + word[last], return_index=True, return_inverse=True)
-            n = count_of(keys[one])
+            n = count_of(short(keys[one]))
             grams.append((places[n > 0], n[n > 0]))
             gram = np.full(len(word), -1)
             gram[last] = np.where(n > 0, np.cumsum(n > 0) - 1, -1)[inverse]
         return Automaton(words, counts, grams, tokens, distinct, np.concatenate([counts, *(n for _, n in grams)]))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known, totals = B.unpacked(answers)
-        count_of = lambda keys: np.where((at := lookup(keys, known)) >= 0, totals[at], 0) if len(known) else np.zeros(len(keys), np.int64)
+        (words, _), (grams, _) = keys_of(table)
+        totals = B.answers_in_order(answers)
+        in_words, in_grams = totals[: len(words)], totals[len(words) :]
         out = []
         for rows, hashes, first in parts(table):
             keys, inverse = np.unique(hashes, return_inverse=True)
-            count = count_of(keys)
-            automaton = part_for(hashes, keys, inverse, count, count_of)
-            start = int(lookup(np.array([START]), keys)[0]) + 1
-            alone = np.log10((count + ADDED) / scale)[inverse]
+            count = in_words[lookup(keys, words)]
+            automaton = part_for(hashes, keys, inverse, count, lambda keys: in_grams[lookup(keys, grams)])
             real = hashes != START
-            sums = np.concatenate([[0], np.cumsum(np.where(real, alone, 0))])
+            alone = np.where(real, np.log10((count + ADDED) / scale)[inverse], 0)
+            sums = np.concatenate([[0], np.cumsum(alone)])
             seen = np.concatenate([[0], np.cumsum(real & (count > 0)[inverse])])
             out.append(
                 pa.table(
@@ -218,13 +263,13 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
                         "n_known": np.diff(seen[first]),
                         "train_tokens": np.full(len(rows), tokens),
                         "base_score": np.diff(sums[first]),
-                        "score": [automaton.score(inverse[a + 1 : b], alone[a + 1 : b], start) for a, b in zip(first[:-1].tolist(), first[1:].tolist())],
+"score": automaton.score(inverse, alone, first),
                     }
                 )
             )
         return pa.concat_tables(out)
 
-    answers = B.totals(dealt.groupBy("block").applyInArrow(ask, B.ASK_SCHEMA), lambda total: total > 0)
+    answers = B.answered(dealt.groupBy("block").applyInArrow(ask, B.ASK_SCHEMA))
     schema = T.StructType([T.StructField("document", docs.schema["row"].dataType)])
     for name in ("n_tokens", "n_known", "train_tokens"):
         schema.add(name, "long")
