@@ -11,6 +11,7 @@ bucket only once per block, and Spark reuses the shuffle that made the blocks.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +19,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A block holds so many rows, half as many for each time that their texts are twice as long as SHORT_TEXT.
-BLOCK_ROWS, SHORT_TEXT = 512, 1 << 16
+#: A block holds at most so many rows, and so many characters unless it is a single row.
+BLOCK_ROWS, BLOCK_TEXT = 512, 1 << 25
 
 ASK_SCHEMA = "block long, bucket int, keys binary, counts binary"
 ANSWER_SCHEMA = "block long, bucket int, keys binary, counts binary"
 
 
-def in_blocks(docs: DataFrame, text: str) -> DataFrame:
-    """Rows of (block, document): every input row, as a struct, in a block of at most BLOCK_ROWS * SHORT_TEXT characters or one row."""
+def in_blocks(docs: DataFrame, *text: str, rows: int = BLOCK_ROWS) -> DataFrame:
+    """Rows of (block, document): every input row, as a struct, in a block of at most ``rows`` rows (a power of two).
+
+    ``text`` leads to the text: a column's name, then those of fields inside it.  Longer
+    texts share blocks of fewer rows, so that a block holds BLOCK_TEXT characters or one row.
+    """
     numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    size = F.coalesce(F.length(F.col("document").getField(text)), F.lit(0))
-    halvings = F.least(F.ceil(F.log2(F.greatest(size / SHORT_TEXT, F.lit(1.0)))).cast("int"), F.lit(BLOCK_ROWS.bit_length() - 1))
-    place = F.call_function("div", F.col("row_id"), F.call_function("shiftright", F.lit(BLOCK_ROWS), halvings).cast("long"))
+    size = F.coalesce(F.length(reduce(lambda column, name: column.getField(name), text, F.col("document"))), F.lit(0))
+    halvings = F.least(F.ceil(F.log2(F.greatest(size / (BLOCK_TEXT // rows), F.lit(1.0)))).cast("int"), F.lit(rows.bit_length() - 1))
+    place = F.call_function("div", F.col("row_id"), F.call_function("shiftright", F.lit(rows), halvings).cast("long"))
     return numbered.select(F.when(halvings == 0, place).otherwise(F.xxhash64(halvings, place)).alias("block"), "document")
 
 
-def with_text(table: pa.Table, text: str) -> pa.Table:
+def with_text(table: pa.Table, *text: str) -> pa.Table:
     """A block's table with the document's text as a column of its own."""
-    return table.append_column("text", pc.struct_field(table.column("document"), text))
+    return table.append_column("text", pc.struct_field(table.column("document"), list(text)).cast(pa.string()))
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -93,11 +98,15 @@ def questions(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, bits:
     )
 
 
+def keys_in(question: bytes) -> np.ndarray:
+    return np.cumsum(expanded(question), dtype=np.uint64)
+
+
 def answered(asked: DataFrame) -> DataFrame:
     """For each row of ``questions``, its keys' counts over all blocks, in the order asked."""
 
     def answer(table: pa.Table) -> pa.Table:
-        parts = [np.cumsum(expanded(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+        parts = [keys_in(k) for k in table.column("keys").to_pylist()]
         counts = np.concatenate([expanded(c) for c in table.column("counts").to_pylist()])
         _, inverse = np.unique(np.concatenate(parts), return_inverse=True)
         total = np.bincount(inverse, weights=counts).astype(np.int64)[inverse]

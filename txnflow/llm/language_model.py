@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ HELD = 1 << 20
 GRAMS_AT_ONCE = 1 << 22
 #: N-gram keys are so many bits longer than their number needs: about one n-gram in 2**SPARE shares its key with another.
 SPARE = 20
+#: Large blocks repeat fewer keys.
+BLOCK_ROWS = 1024
 #: Texts are read in pieces of so many words, which don't depend on each other.
 PIECE = 256
 
@@ -84,10 +87,10 @@ def count_words(texts: DataFrame) -> tuple[int, int]:
 
     def ask(batches):
         for keys, counts in counted(batches, lambda text: (t := token_hashes(text)[0])[t != START]):
-            yield from B.packed(0, keys, counts, buckets).to_batches()
+            yield from B.questions(0, 0, keys, counts, 64, buckets).to_batches()
 
     def total(table: pa.Table) -> pa.Table:
-        keys, counts = add_up([(np.frombuffer(k, np.uint64), np.frombuffer(c, np.uint32)) for k, c in zip(*(table.column(x).to_pylist() for x in ("keys", "counts")))])
+        keys, counts = add_up([(B.keys_in(k), B.expanded(c)) for k, c in zip(*(table.column(x).to_pylist() for x in ("keys", "counts")))])
         return pa.table({"tokens": [counts.sum()], "words": [len(keys)]})
 
     found = texts.mapInArrow(ask, B.ASK_SCHEMA).groupBy("bucket").applyInArrow(total, "tokens long, words long")
@@ -198,14 +201,14 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
     Without training rows, every score is that of unseen words.
     """
     tokens, distinct = count_words(docs.where(trains).select(F.col(f"`{text}`").cast("string").alias("text")))
-    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"), F.col(f"`{text}`").cast("string").alias("text"))
-    dealt = B.in_blocks(docs, "text")
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"))
+    dealt = B.in_blocks(docs, "row", text, rows=BLOCK_ROWS)
     buckets = max(B.bucket_count(docs), tokens * ORDER // GRAMS_AT_ONCE)
     bits = min(64, (tokens * ORDER).bit_length() + SPARE)
     scale = tokens + ADDED * (distinct + 1)
 
     def parts(table: pa.Table):
-        for rows in X.slices(B.with_text(table, "text"), "text"):
+        for rows in X.slices(B.with_text(table, "row", text), "text"):
             hashes, first = token_hashes(rows.column("text"))
             yield rows, hashes, first
 
@@ -216,8 +219,7 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
         """The block's distinct words and its distinct longer n-grams, with their counts in training texts."""
         found = [(np.zeros(0, np.uint64), np.zeros(0))], [(np.zeros(0, np.uint64), np.zeros(0))]
         for rows, hashes, first in parts(table):
-            trains = B.with_text(rows.drop_columns("text"), "trains").column("text").to_numpy()
-            trains = np.repeat(trains, np.diff(first))
+            trains = np.repeat(pc.struct_field(rows.column("document"), "trains").to_numpy(), np.diff(first))
             for length in range(1, ORDER + 1):
                 grams, last = gram_hashes(hashes, length)
                 keys, inverse = np.unique(grams if length == 1 else short(grams), return_inverse=True)
