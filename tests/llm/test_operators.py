@@ -209,6 +209,32 @@ def test_license_templates(spark):
     assert [r.labels for r in licenses.find_licenses(spark.createDataFrame([(None,)], "text string")).collect()] == [""]
 
 
+def test_common_notices_are_told_apart(spark):
+    notice = "/* You can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} either version {} of the License */"
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: {}Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer. {}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+        the following disclaimer in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY"""
+    third = "{}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    isc = "Permission to use, copy, modify, and{} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    cases = {
+        notice.format("", ";", "2"): "gpl,gpl-2.0",
+        notice.format("", ",", "3"): "gpl,gpl-3.0",
+        notice.format("Lesser ", ";", "2.1"): "gpl,lgpl-2.1",
+        notice.format("Lesser ", ",", "3"): "gpl,lgpl-3.0",
+        bsd.format("1. ", "2. ", ""): "bsd-2-clause",
+        bsd.format("* ", "* ", third.format("* ")): "bsd-3-clause",
+        bsd.format("1. ", "2. ", third.format("3. ")): "bsd-3-clause",
+        bsd.format("1. ", "2. ", "").replace("must retain", "may retain"): "",
+        isc.format("/or"): "isc",
+        isc.format(""): "isc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "subject to the terms of the Mozilla Public License, version 1.1": "",
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r.document.text: r.labels for r in licenses.find_licenses(rows).collect()} == cases
+
+
 def test_cutoffs_keep_their_promise(spark):
     assert math.isclose(quality.at_most(1, 10, 0.3), 0.7**10 + 10 * 0.3 * 0.7**9)
     rows = spark.range(4000).select(

@@ -23,6 +23,13 @@ from txnflow.llm.bpe import with_document
 #: Phrases that name a license on their own.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: The conditions that the BSD licenses share.
+BSD_CONDITIONS = """redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: <<optional>> 1. <<end>> redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. <<optional>> 2. <<end>> redistributions in binary form
+        must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution."""
+
 #: Label and template of each notice.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license <<optional>> version <<end>> 2.0"),
@@ -39,6 +46,23 @@ TEMPLATES = [
     ),
     ("gpl-2.0", "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 2"),
     ("gpl-3.0", "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 3"),
+    ("gpl-2.0", "redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation <<optional>> either <<end>> version 2"),
+    ("gpl-3.0", "redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation <<optional>> either <<end>> version 3"),
+    ("lgpl-2.1", "redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free software foundation <<optional>> either <<end>> version 2.1"),
+    ("lgpl-3.0", "redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free software foundation <<optional>> either <<end>> version 3"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license <<optional>> v. <<end>> <<optional>> version <<end>> 2.0"),
+    (
+        "isc",
+        """permission to use, copy, modify, and <<optional>> or <<end>> distribute this software for any purpose with or without
+        fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
+    ),
+    ("bsd-2-clause", BSD_CONDITIONS + " this software is provided by"),
+    (
+        "bsd-3-clause",
+        BSD_CONDITIONS
+        + """ <<optional>> 3. <<end>> neither the name of <<any:12>> nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission""",
+    ),
     ("cc-by-4.0", "licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by 4.0"),
     ("cc-by-sa-4.0", "licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by-sa 4.0"),
     ("cc-by-nc-4.0", "licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by-nc 4.0"),
