@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table, words
-from txnflow.llm import bpe, common_lines, language_model, licenses, packing, quality, repeats, simhash, text_arrays, top_products, toxicity
+from txnflow.llm import blocks, bpe, common_lines, language_model, licenses, packing, quality, repeats, simhash, text_arrays, top_products, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +120,16 @@ def test_rare_word_runs_count_in_a_large_corpus(spark):
         assert math.isclose(r.score, sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(1, len(t))), rel_tol=1e-9)
 
 
+def test_full_blocks_hold_neighbours_up_to_a_limit(spark):
+    sizes = [0, 10, 900, 10, 5000, 10, None, 300, 300, 300, 300]
+    docs = spark.createDataFrame([(i, None if n is None else "x" * n) for i, n in enumerate(sizes)], "doc_id long, text string").coalesce(1)
+    rows = blocks.in_full_blocks(docs, "text", limit=1200).collect()
+    dealt = {}
+    for r in rows:
+        dealt.setdefault(r.block, []).append(r.document.doc_id)
+    assert sorted(dealt.values()) == [[0, 1, 2, 3], [4], [5, 6, 7, 8], [9, 10]]
+
+
 def test_automaton_probabilities_add_up():
     words_, counts = np.array([1, 2, 3, 4], np.uint64), np.array([10, 10, 40, 30])
     pairs = (np.array([0 * 4 + 2, 2 * 4 + 3, 3 * 4 + 2]), np.array([8, 25, 20]))

@@ -16,11 +16,15 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: A block holds at most so many rows, and so many characters unless it is a single row.
 BLOCK_ROWS, BLOCK_TEXT = 512, 1 << 25
+#: Bytes of text in a full block, where each row counts for some bytes more.
+FULL_BLOCK, ROW_BYTES = 1 << 23, 64
 
 ASK_SCHEMA = "block long, bucket int, keys binary, counts binary"
 ANSWER_SCHEMA = "block long, bucket int, keys binary, counts binary"
@@ -39,6 +43,28 @@ def in_blocks(docs: DataFrame, *text: str, rows: int = BLOCK_ROWS) -> DataFrame:
     return numbered.select(F.when(halvings == 0, place).otherwise(F.xxhash64(halvings, place)).alias("block"), "document")
 
 
+def in_full_blocks(docs: DataFrame, *text: str, limit: int = FULL_BLOCK) -> DataFrame:
+    """Rows of (block, document), as ``in_blocks``, with each block filled up to ``limit`` bytes of text.
+
+    Neighbouring rows share a block, whatever their lengths; a longer text has one of its own.
+    """
+    size = F.octet_length(reduce(lambda column, name: column.getField(name), text[1:], F.col(f"`{text[0]}`")).cast("string"))
+    given = docs.select((F.coalesce(size, F.lit(0)) + ROW_BYTES).cast("long").alias("size"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+    def deal(batches):
+        block, held = TaskContext.get().partitionId() << 33, 0
+        for batch in batches:
+            blocks = []
+            for size in batch.column("size").to_pylist():
+                if held and held + size > limit:
+                    block, held = block + 1, 0
+                held += size
+                blocks.append(block)
+            yield pa.record_batch([pa.array(blocks, pa.int64()), batch.column("document")], ["block", "document"])
+
+    return given.mapInArrow(deal, T.StructType([T.StructField("block", T.LongType()), given.schema["document"]]))
+
+
 def with_text(table: pa.Table, *text: str) -> pa.Table:
     """A block's table with the document's text as a column of its own."""
     return table.append_column("text", pc.struct_field(table.column("document"), list(text)).cast(pa.string()))

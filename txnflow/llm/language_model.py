@@ -31,8 +31,6 @@ HELD = 1 << 20
 GRAMS_AT_ONCE = 1 << 22
 #: N-gram keys are so many bits longer than their number needs: about one n-gram in 2**SPARE shares its key with another.
 SPARE = 20
-#: Large blocks repeat fewer keys.
-BLOCK_ROWS = 1024
 #: Texts are read in pieces of so many words, which don't depend on each other.
 PIECE = 256
 
@@ -202,7 +200,7 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
     """
     tokens, distinct = count_words(docs.where(trains).select(F.col(f"`{text}`").cast("string").alias("text")))
     docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"))
-    dealt = B.in_blocks(docs, "row", text, rows=BLOCK_ROWS)
+    dealt = B.in_full_blocks(docs, "row", text)
     buckets = max(B.bucket_count(docs), tokens * ORDER // GRAMS_AT_ONCE)
     bits = min(64, (tokens * ORDER).bit_length() + SPARE)
     scale = tokens + ADDED * (distinct + 1)
@@ -265,7 +263,7 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text") -> DataFram
                         "n_known": np.diff(seen[first]),
                         "train_tokens": np.full(len(rows), tokens),
                         "base_score": np.diff(sums[first]),
-"score": automaton.score(inverse, alone, first),
+                        "score": automaton.score(inverse, alone, first),
                     }
                 )
             )
