@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.time import parse_instant, utc_today
 from txnflow.operators import model as M
+from txnflow.operators.clean import dedupe_by_key
+from txnflow.operators.history import customer_history
 from txnflow.operators.open_sets import TERMS_SCHEMA, fit_open_sets
 from txnflow.operators.publication import training_rows
 from txnflow.schema import RECORD_FIELDS
@@ -96,7 +98,13 @@ def train_high_value_model(
     A model of all days is kept under the latest one.
     """
     model, _ = fit_day(processed, day, settings)
-    day = day or processed.agg(F.max("dt")).first()[0]
+    return save_model(spark, model, models_root, day or processed.agg(F.max("dt")).first()[0], settings, now)
+
+
+def save_model(
+    spark: SparkSession, model: M.LinearModel, models_root: str, day: str, settings: M.TrainingSettings, now: _dt.datetime | None = None
+) -> DataFrame:
+    """Write a fitted model with its metadata as the current one and as that of ``day``, and register it."""
     trained_at = (now or _dt.datetime.now(_dt.timezone.utc)).astimezone(_dt.timezone.utc).replace(microsecond=0).isoformat()
     meta = model_meta_row(spark, model, day, settings, trained_at)
     for where in (f"{models_root}/current", f"{models_root}/dt={day}"):
@@ -106,6 +114,30 @@ def train_high_value_model(
     return meta
 
 
+HISTORY_SETTINGS = M.TrainingSettings(numeric=("item_count", "past_payments", "past_amount", "past_high_value"))
+
+
+def train_on_customer_history(
+    spark: SparkSession, processed: DataFrame, models_root: str, folder: str, test_days: int = 7, settings: M.TrainingSettings = HISTORY_SETTINGS
+) -> DataFrame:
+    """Predict high-value payments from the customer's earlier ones; returns every payment, scored by the saved model.
+
+    The last ``test_days`` event days are left out of training (``fitted`` is false), to test
+    the model on.  ``folder`` takes the payments with their features.
+    """
+    rows = dedupe_by_key(processed.select(*RECORD_FIELDS, "event_ts", "dt"))
+    M.threshold_label(customer_history(rows, threshold=settings.threshold), settings.threshold, label=settings.label).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    latest = rows.agg(F.max("dt")).first()[0]
+    rows = rows.withColumn("fitted", F.date_diff(F.lit(latest).cast("date"), F.col("dt").cast("date")) >= test_days)
+    train = rows.where("fitted")
+    spec = M.learn_features(train, settings.numeric, settings.categorical, label=settings.label)
+    model = M.fit_logistic(train, spec, settings.label)
+    save_model(spark, model, models_root, train.agg(F.max("dt")).first()[0], settings)
+    saved = M.model_from_row(M.latest_model_row(read_model_registry(spark, models_root)).first())
+    return M.score(rows, saved).select("transaction_id", "dt", "past_payments", "past_amount", "past_high_value", settings.label, "fitted", "high_value_score")
+
+
 def train_with_open_sets(
     processed: DataFrame, root: str, settings: M.TrainingSettings, now: _dt.datetime | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators import audit, clean, contracts, metrics, publication, schema_drift
+from txnflow.functions.time import utc_day
+from txnflow.operators import audit, clean, contracts, drift, metrics, publication, revisions, schema_drift
 from txnflow.session import configure_session
 from txnflow.sources import tables
 from txnflow.operators import model as M
@@ -299,6 +300,11 @@ def refresh_daily_metrics(spark: SparkSession, tables_dir: str, work_dir: str |
     return spark.read.parquet(lake.metrics).select(*METRIC_KEYS, "txn_count", "total_amount", "avg_amount", "total_items")
 
 
+def metrics_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily metrics that each landing day added or restated, with their values after it."""
+    return revisions.metrics_revisions(_processed(spark, tables_dir))
+
+
 def label_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows and high-value labels per event day, and whether the day can be trained on."""
     rows = M.threshold_label(day_training_set(_processed(spark, tables_dir), None))
@@ -411,6 +417,14 @@ def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests(tables.read_table(spark, tables_dir, "score_requests"), model)
 
 
+def request_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and feature: how far the scored requests are from the latest model's training rows, 0 to 1."""
+    raw, meta = _raw(spark, tables_dir), tables.read_table(spark, tables_dir, "model_meta")
+    day = require_model(meta).model_dt
+    requests = tables.read_table(spark, tables_dir, "score_requests").where(M.request_reject_reason().isNull()).withColumn("day", utc_day("received_at"))
+    return drift.request_drift(requests, day_training_set(publication.published_on(raw, [day]), day), shared_work_dir(spark))
+
+
 def publish_transactions(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
     """One unkeyed JSON message per processed row of an event day (default: the latest)."""
     processed, day = _latest_processed(spark, tables_dir, dt)
@@ -432,6 +446,12 @@ def train_without_amount(spark: SparkSession, tables_dir: str, work_dir: str | N
     return P.score_labelled(processed, M.latest_model_row(P.read_model_registry(spark, lake.models)).first())
 
 
+def train_on_customer_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """High-value scores of all payments by a saved model that knows the customer's earlier payments, not the amount."""
+    work = work_dir or shared_work_dir(spark)
+    return P.train_on_customer_history(spark, _processed(spark, tables_dir), LakePaths.under(work).models, f"{work}/payments_with_history")
+
+
 def train_with_customers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per customer: payments, high-value ones, how many the model expects, and how much being this customer changes the odds."""
     settings = M.TrainingSettings(numeric=("item_count",), categorical=("payment_method", "country", "customer_id"))
