@@ -73,6 +73,12 @@ def test_near_copies_share_a_component(docs, given):
     assert sorted(map(tuple, simhash.near_duplicates(docs).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_near_copies_are_not_gathered_on_the_driver(spark, docs):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    for found in (simhash.links(prints, 3), simhash.near_duplicates(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("rows_at_once", [16, 4096])
 def test_many_close_fingerprints_form_one_component(spark, monkeypatch, rows_at_once):
     """Also where an anchor has more fingerprints than one task compares at once."""

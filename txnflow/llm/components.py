@@ -11,7 +11,8 @@ def smallest_reachable(links: DataFrame, folder: str) -> DataFrame:
 
     Each turn points every node's larger neighbours, then its smaller ones, at the
     smallest node around it, until only stars are left.  Every turn is written
-    below ``folder``, so a lost executor costs one turn at most.
+    below ``folder``, so a lost executor costs one turn at most.  Both sides of each
+    join grow with the links, so neither is sent through the driver.
     """
     spark = links.sparkSession
     links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().write.parquet(f"{folder}/0")
@@ -20,9 +21,9 @@ def smallest_reachable(links: DataFrame, folder: str) -> DataFrame:
         before = spark.read.parquet(f"{folder}/{turn}")
         both = before.union(before.select("root", "node")).toDF("node", "near")
         smallest = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
-        large = both.where("near > node").join(smallest, "node").select(F.col("near").alias("node"), F.col("least").alias("root")).distinct()
+        large = both.where("near > node").join(smallest.hint("merge"), "node").select(F.col("near").alias("node"), F.col("least").alias("root")).distinct()
         smallest = large.groupBy("node").agg(F.min("root").alias("least"))
-        joined = large.join(smallest, "node")
+        joined = large.join(smallest.hint("merge"), "node")
         after = joined.select(F.col("root").alias("node"), F.col("least").alias("root")).where("node <> root").union(smallest.select("node", "least")).distinct()
         turn += 1
         after.write.parquet(f"{folder}/{turn}")

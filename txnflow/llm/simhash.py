@@ -111,7 +111,8 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces")).cast("int")
     every = F.sequence(F.lit(0), F.col("pieces") - 1)
     # A piece of the fingerprints at home meets each piece of all fingerprints there.
-    met = placed.join(sizes, "anchor").withColumn("pieces", pieces).withColumn("own", own)
+    # Both sides hold many rows per fingerprint, which Spark cannot foresee: neither may go through the driver.
+    met = placed.join(sizes.hint("merge"), "anchor").withColumn("pieces", pieces).withColumn("own", own)
     roles = F.array(F.lit(False), F.lit(True))
     met = met.withColumn("as_home", F.explode(F.when(F.col("at_home"), roles).otherwise(F.slice(roles, 1, 1)))).withColumn("other", F.explode(every))
     cell = F.when(F.col("as_home"), F.col("own") * F.col("pieces") + F.col("other")).otherwise(F.col("other") * F.col("pieces") + F.col("own"))
@@ -163,6 +164,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prints = spark.read.parquet(f"{folder}/prints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     reached = smallest_reachable(links(firsts, max_bits), f"{folder}/links")
-    rooted = firsts.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    # Every side grows with the documents, so all joins are merge joins.
+    rooted = firsts.join(reached.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
