@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows without an id stay.  Of rows that share an id, each different text stays.
     """
     first = simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count()
-    kept = [docs.join(first.where(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1")]
+    kept = [docs.join(first.where(rows).hint("merge"), "doc_id", "left_semi") for rows in ("count = 1", "count > 1")]
     return kept[0].unionByName(kept[1].dropDuplicates(["doc_id", "text"])).unionByName(docs.where("doc_id is null"))
 
 

@@ -32,3 +32,9 @@ def test_stages_keep_clean_documents_and_drop_what_they_should(spark, scratch_di
     whole = len(texts()) - 4
     assert len(ids) == len(set(ids)) and whole in ids and whole + 1 not in ids
     assert {r.doc_id for r in kept["packing"].collect()} == set(ids)
+
+
+def test_ids_of_kept_documents_are_not_gathered_on_the_driver(spark, scratch_dir):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts())], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
