@@ -15,6 +15,7 @@ from tests.test_model import newton
 from txnflow import queries as q
 from txnflow.operators import model as M
 from txnflow.operators.clean import row_clean
+from txnflow.operators import open_sets
 from txnflow.operators.open_sets import fit_open_sets, score_open_sets
 from txnflow.operators.publication import published_rows
 from txnflow.plans import model as P
@@ -192,3 +193,14 @@ def test_unseen_and_missing_categories_add_nothing(spark, scratch_dir):
     scores = {r.who: r.high_value_score for r in score_open_sets(new, terms, settings).collect()}
     base = w[0] + w[1] * x[0, 0]
     assert scores == pytest.approx({"new": 1 / (1 + np.exp(-base)), None: 1 / (1 + np.exp(-base)), "a": 1 / (1 + np.exp(-base - w[2]))}, abs=1e-5)
+
+
+def test_weights_found_by_category_are_those_of_one_fit(spark, scratch_dir, monkeypatch):
+    rows = [(f"c{i % 9}" if i % 10 else None, f"p{i % 3}", i % 5, int(i * i % 7 < 3)) for i in range(120)]
+    df = spark.createDataFrame(rows, "who string, method string, item_count int, y int")
+    settings = M.TrainingSettings(numeric=("item_count",), categorical=("method", "who"), label="y")
+    fits = []
+    for small in (open_sets.SMALL, 0):
+        monkeypatch.setattr(open_sets, "SMALL", small)
+        fits.append({(r.column_name, r.category): r.weight for r in fit_open_sets(df, settings, f"{scratch_dir}/fit{small}").collect()})
+    assert len(fits[0]) == 14 and fits[0] == pytest.approx(fits[1], abs=1e-4)
