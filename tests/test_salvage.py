@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tests.compare import SqlResult, assert_same_rows, duckdb_result
 from txnflow import queries as q
 from txnflow import sql
+from txnflow.functions.json import parse_lenient
 from txnflow.operators.contracts import contract_report, transaction_contract
 from txnflow.plans import daily, ingest, salvage
 from txnflow.schema import RECORD_FIELDS
 from txnflow.sinks.lake import LakePaths
 from txnflow.sources import files, rest
+from txnflow.sources.records import typed_records
 from txnflow.sources.tables import read_raw_zone
 from txnflow.streaming.decode import topic_records
 from txnflow.streaming.sources import table_stream
@@ -122,3 +124,11 @@ def test_resumed_backfill_reports_only_wanted_days(spark, scratch_dir):
     raw = spark.createDataFrame([_record(f"t{d}", day=f"2026-03-0{d}") for d in range(1, 5)], RAW)
     daily.process_landing_days(spark, raw, lake, days=["2026-03-01", "2026-03-02"])
     assert [r.landing_dt for r in daily.process_landing_days(spark, raw, lake, days=["2026-03-04"]).collect()] == ["2026-03-04"]
+
+
+def test_each_received_text_is_parsed_once(spark):
+    texts = spark.range(3).select(F.concat(F.lit('{"amount": '), "id", F.lit("}")).alias("value"))
+    parsed = texts.select(parse_lenient("value").alias("_v"))
+    good = salvage.checked_rows(typed_records(parsed)).where(F.size("failed_checks") == 0)
+    parses = [rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") for rows in (parsed, good)]
+    assert parses[0] == parses[1] > 0

@@ -71,8 +71,12 @@ def land_rest_pulls(
     spark: SparkSession, rest_pulls: DataFrame, lake: LakePaths, batch: str | None = None, days: Sequence[str] | None = None,
     allow_empty: bool = False,
 ) -> None:
-    """Land every accepted REST record under source ``api``."""
+    """Land every accepted REST record under source ``api``.
+
+    A few pulls hold very many records, so they are spread over all tasks before they are parsed.
+    """
     configure_session(spark)
+    rest_pulls = rest_pulls.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "pull_id")
     rejects = rest_rejects(rest_pulls, keep=["landing_dt"])
     _land(rest_source(rest_pulls), rejects, rest_pulls.select("landing_dt"), lake, "api", batch, days, allow_empty)
 

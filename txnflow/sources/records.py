@@ -87,6 +87,9 @@ def typed_records(rec: DataFrame) -> DataFrame:
     A missing key or JSON null gives null; a JSON string where a number is
     expected, or any fraction or string for ``item_count``, gives null for that
     field only; text fields holding other JSON values keep their JSON text.
+
+    The fields come out of a generator, which filters on them do not pass: pushed below it,
+    they would read every field from the JSON again for each of their conditions.
     """
     v = F.col("_v")
     cols = []
@@ -100,4 +103,4 @@ def typed_records(rec: DataFrame) -> DataFrame:
             cols.append(F.when(numeric, F.try_variant_get(m, "$", "double")).alias(name))
         else:
             cols.append(F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(m, "$", "int")).alias(name))
-    return rec.select(*[c for c in rec.columns if not c.startswith("_")], *cols)
+    return rec.select(*[c for c in rec.columns if not c.startswith("_")], F.inline(F.array(F.struct(*cols))))
