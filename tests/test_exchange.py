@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.test_model import newton
 from txnflow import queries as q
-from txnflow.operators import model as M
+from txnflow.operators import model as M, open_sets
 from txnflow.operators.clean import row_clean
-from txnflow.operators import open_sets
 from txnflow.operators.open_sets import fit_open_sets, score_open_sets
 from txnflow.operators.publication import published_rows
 from txnflow.plans import model as P
@@ -204,3 +203,8 @@ def test_weights_found_by_category_are_those_of_one_fit(spark, scratch_dir, monk
         monkeypatch.setattr(open_sets, "SMALL", small)
         fits.append({(r.column_name, r.category): r.weight for r in fit_open_sets(df, settings, f"{scratch_dir}/fit{small}").collect()})
     assert len(fits[0]) == 14 and fits[0] == pytest.approx(fits[1], abs=1e-4)
+
+
+def test_raw_rows_are_cleaned_once_for_training_and_scoring(spark, sf0001, scratch_dir):
+    scores = q.train_without_amount(spark, sf0001, work_dir=scratch_dir)
+    assert not any("txn_raw" in file for file in scores.inputFiles())

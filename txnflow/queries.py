@@ -441,7 +441,9 @@ def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_without_amount(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """High-value scores of all training rows by a model that never sees the amount, read back from where it was saved."""
     settings = M.TrainingSettings(numeric=("item_count",), categorical=("payment_method", "country", "currency"))
-    processed, lake = _processed(spark, tables_dir), _lake(spark, work_dir)
+    lake, folder = _lake(spark, work_dir), f"{shared_work_dir(spark)}/processed"
+    _processed(spark, tables_dir).write.parquet(folder)  # read for training, for the latest day and for scoring
+    processed = spark.read.parquet(folder)
     P.train_high_value_model(spark, processed, lake.models, None, settings)
     return P.score_labelled(processed, M.latest_model_row(P.read_model_registry(spark, lake.models)).first())
 
