@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,18 @@ def test_live_flushes_over_many_micro_batches(spark, scratch_dir):
     kept = [(p, round((t - start).total_seconds() * 1_000_000), o) for p, o, t, _ in rows if o % 10]
     expected = [(a, b, n) for _, a, b, n, _ in plain_flushes(kept, 5, 20)]
     assert sorted((r.ids[0], r.ids[-1], len(r.ids)) for r in landed.collect()) == sorted(expected)
+
+
+def test_folders_do_not_grow_with_the_flushes(spark, scratch_dir):
+    """Made-up messages a minute apart, so that nearly each one is a flush; all belong to two landing days."""
+    second = F.col("id") * 60
+    text = F.format_string('{"transaction_id": "t%d", "event_time": "2026-03-0%dT00:00:00Z"}', "id", F.col("id") % 2 + 1)
+    topic = spark.range(300).select(
+        (F.col("id") % 3).cast("int").alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.timestamp_seconds(second).alias("kafka_ts"), F.encode(text, "utf-8").alias("value")
+    )
+    topic.coalesce(1).write.parquet(f"{scratch_dir}/topic")
+    stream = spark.readStream.schema(topic.schema).parquet(f"{scratch_dir}/topic")
+    run_to_end(land_stream_flushes(stream, f"{scratch_dir}/raw", f"{scratch_dir}/chk"))
+    landed = read_raw_zone(spark, f"{scratch_dir}/raw")
+    assert sorted(r["count"] for r in landed.groupBy("batch").count().collect()) == [1] * 294 + [2] * 3
+    assert len(list(Path(scratch_dir, "raw").glob("*/*/batch=*"))) == 2

@@ -18,12 +18,10 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow.session import shared_work_dir
 
@@ -129,36 +127,48 @@ def replay_flushes(messages: DataFrame, max_records: int = MAX_RECORDS, max_seco
     return dealt.join(starts, "piece").groupBy("piece").applyInArrow(flush, FLUSH_SCHEMA)
 
 
-#: A topic partition's open flush: its number, the time that its wait counts from, and the records it holds.
-BUFFER = "flush long, since long, held array<struct<kafka_offset: long, ts: long, value: string, landing_dt: string>>"
-HELD = ["kafka_offset", "ts", "value", "landing_dt"]
+#: A topic partition's buffer: the flush it fills, the records it holds, and the time that its wait counts from.
+BUFFER = ["flush", "held", "since"]
+BUFFERS = "kafka_partition int, flush long, held long, since long"
 
 
-def in_flushes(records: DataFrame, max_records: int = MAX_RECORDS, max_seconds: float = MAX_SECONDS) -> DataFrame:
-    """Group a stream of records into flushes: kafka_partition, flush, kafka_offset, landing_dt, value.
+def in_flushes(records: DataFrame, buffers: DataFrame, max_records: int = MAX_RECORDS, max_seconds: float = MAX_SECONDS) -> DataFrame:
+    """Add to each record its flush (``in_flush``) and its topic partition's buffer after it (``flush``, ``held``, ``since``).
 
-    Takes kafka_partition, kafka_offset, ts (microseconds), landing_dt and value (text).
-    Each micro-batch gives the flushes it completes and, whole, the one still open in each
-    topic partition.  So write a flush over its earlier form: then everything received has
-    landed at any time, and nothing twice.  The records of one topic partition in one
-    micro-batch are sorted in one task; the live topic's reader can cap them.
+    ``records`` has kafka_partition, kafka_offset, ts (microseconds) and any other columns;
+    ``buffers`` has what earlier records left.  A record's flush is known when it comes,
+    however the flush ends.  A topic partition is read in order, by one task, which
+    holds one Arrow batch at a time.
     """
     max_us = round(max_seconds * 1_000_000)
+    left = F.broadcast(buffers.withColumnRenamed("kafka_partition", "of"))
+    given = records.join(left, F.col("kafka_partition").eqNullSafe(F.col("of")), "left").drop("of")
+    ordered = given.repartition("kafka_partition").sortWithinPartitions("kafka_partition", "ts", "kafka_offset")
 
-    def collect(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        flush, since, held = state.get if state.exists else (0, None, [])
-        held, out = [tuple(r) for r in held], []
-        for record in pd.concat(parts).sort_values(["ts", "kafka_offset"])[HELD].itertuples(index=False, name=None):
-            held.append(record)
-            since = record[1] if since is None else since
-            if len(held) >= max_records or record[1] - since >= max_us:
-                out += [(flush, *r) for r in held]
-                flush, since, held = flush + 1, record[1], []
-        state.update((flush, since, held))
-        out += [(flush, *r) for r in held]
-        rows = pd.DataFrame(out, columns=["flush", *HELD])
-        yield rows.assign(kafka_partition=key[0])[["kafka_partition", "flush", "kafka_offset", "landing_dt", "value"]]
-
-    schema = "kafka_partition int, flush long, kafka_offset long, landing_dt string, value string"
-    given = records.select("kafka_partition", *HELD)
-    return given.groupBy("kafka_partition").applyInPandasWithState(collect, schema, BUFFER, "append", GroupStateTimeout.NoTimeout)
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = flush = held = since = ()
+        for batch in batches:
+            after = []
+            for i, (partition, ts) in enumerate(zip(batch["kafka_partition"].to_pylist(), batch["ts"].to_pylist())):
+                if partition != current:
+                    current = partition
+                    flush, held, since = (batch[c][i].as_py() for c in BUFFER)
+                    if flush is None:
+                        flush, held, since = 0, 0, ts
+                own, held = flush, held + 1
+                if held >= max_records or ts - since >= max_us:
+                    flush, held, since = flush + 1, 0, ts
+                after.append((own, flush, held, since))
+            added = np.array(after, np.int64).reshape(-1, 4).T
+            kept = [c for c in batch.schema.names if c not in BUFFER]
+            yield pa.record_batch([*(batch[c] for c in kept), *map(pa.array, added)], [*kept, "in_flush", *BUFFER])
+
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in records.dtypes)
+    return ordered.mapInArrow(fill, f"{schema}, in_flush long, flush long, held long, since long")
+
+
+def buffers_after(filled: DataFrame, buffers: DataFrame) -> DataFrame:
+    """The buffers that :func:`in_flushes` leaves; those of topic partitions without new records stay."""
+    columns = ["kafka_partition", *BUFFER]
+    last = F.max(F.struct(*BUFFER)).alias("last")  # a buffer's numbers only go up
+    return filled.select(columns).unionByName(buffers.select(columns)).groupBy("kafka_partition").agg(last).select("kafka_partition", "last.*")
